@@ -23,14 +23,17 @@ def _money_sum() -> F.Column:
     return F.sum("money").cast("bigint").alias("money_sum")
 
 
+def windowed_spend_ms(spark: SparkSession, table_dir: str, window_ms: int, delay_ms: int) -> DataFrame:
+    """Spend per user per window (bounds in epoch ms), dropping rows whose window closed before
+    they arrived."""
+    classified = classify_lateness(order_events(spark, table_dir), window_ms, delay_ms)
+    return kept_rows(classified).groupBy("user_id", "window_start_ms", "window_end_ms").agg(_money_sum())
+
+
 def windowed_spend(spark: SparkSession, table_dir: str, window_ms: int, delay_ms: int) -> DataFrame:
     """Spend per user per window, dropping rows whose window closed before they arrived."""
-    classified = classify_lateness(order_events(spark, table_dir), window_ms, delay_ms)
-    return (
-        kept_rows(classified)
-        .groupBy("user_id", "window_start_ms", "window_end_ms")
-        .agg(_money_sum())
-        .select("user_id", *window_bounds(), "money_sum")
+    return windowed_spend_ms(spark, table_dir, window_ms, delay_ms).select(
+        "user_id", *window_bounds(), "money_sum"
     )
 
 
@@ -52,6 +55,7 @@ def _windowed_spend_sql(window_ms: int, delay_ms: int) -> str:
 
 
 EVENT_TIME_WINDOW_SPEND_SQL = _windowed_spend_sql(5000, 5000)
+
 WATERMARK_WINDOW_SPEND_SQL = _windowed_spend_sql(5000, 3000)
 
 
