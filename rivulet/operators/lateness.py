@@ -39,16 +39,20 @@ def watermark_trace(events: DataFrame, delay_ms: int, time_col: str = "event_ms"
 
 def classify_lateness(events: DataFrame, window_ms: int, delay_ms: int, lateness_ms: int = 0,
                       time_col: str = "event_ms", order_col: str = "seq", dedupe: bool = True,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, carry_in_hi: int | None = None) -> DataFrame:
     """Add ``hi_before_ms``, ``window_start_ms``, ``window_end_ms`` and ``class``.
 
     ``events`` must already exclude rows without an event time (and without a key, when the
     caller windows per key); copies of a record (equal ``order_col``) count once.
+    ``carry_in_hi`` is the highest event time of rows that came before ``events`` (a stream's
+    earlier micro-batches).
     """
     scanned = running_aggregates(
         events, [], [order_col], [Running("hi_before_ms", "max", time_col, include_current=False)],
         dedupe_on=[order_col] if dedupe else None, rows_per_bucket=rows_per_bucket,
     )
+    if carry_in_hi is not None:
+        scanned = scanned.withColumn("hi_before_ms", F.greatest(F.lit(carry_in_hi).cast("bigint"), F.col("hi_before_ms")))
     start = floor_to(time_col, window_ms)
     end = start + F.lit(window_ms)
     hi = F.col("hi_before_ms")
