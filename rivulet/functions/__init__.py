@@ -6,6 +6,6 @@ from rivulet.functions.columns import (
     utc_hhmmss,
     space_tokens,
     strict_utc_datetime,
-    sensor_line_fields,
+    parse_sensor_line,
     utf8_text,
 )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -91,38 +91,44 @@ def _decimal_digit_maps() -> tuple[str, str]:
 _DIGITS_FROM, _DIGITS_TO = _decimal_digit_maps()
 
 
-def sensor_line_fields(line) -> Column:
-    """Parse a ``sensorId,count`` line into ``struct<status, sensor_id, car_count>``.
+def parse_sensor_line(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``status``, ``sensor_id`` and ``car_count`` parsed from a ``sensorId,count`` line.
 
     The line splits at commas with trailing empty fields dropped (a tab does not split).
     ``status`` is ``null_line``, ``missing_count`` (fewer than two fields), ``bad_count`` (field 2 is
     not an optional sign followed only by decimal digits, any Unicode decimal digit),
     ``out_of_range`` (outside the 32-bit signed range) or ``ok``; extra fields are ignored.
+    ``sensor_id`` (field 1 as is) and ``car_count`` are NULL unless the line is ok.
+
+    The steps are separate projections: Catalyst keeps an expensive expression that later steps
+    use more than once in its own projection instead of copying it into every use.
     """
-    line = _col(line)
-    fields = F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
-    n_fields = F.when(F.regexp_replace(line, ",+$", "") == "", F.lit(0)).otherwise(F.size(fields))
-    raw = F.element_at(fields, 2)
-    well_formed = raw.rlike(r"^[+-]?\p{Nd}+$")
-    ascii_digits = F.translate(F.regexp_replace(raw, r"^[+-]", ""), _DIGITS_FROM, _DIGITS_TO)
-    significant = F.regexp_replace(ascii_digits, "^0+", "")
-    negative = raw.startswith("-")
-    magnitude = F.when(F.length(significant) <= 10, F.when(significant == "", F.lit("0")).otherwise(significant))
-    value = F.when(negative, -magnitude.cast("bigint")).otherwise(magnitude.cast("bigint"))
-    in_range = magnitude.isNotNull() & value.between(INT32_MIN, INT32_MAX)
+    pattern = r"^([+-]?)(\p{Nd}+)$"
+    line = F.col(line_col)
+    step1 = df.withColumn("_rv_kept", F.regexp_replace(line, ",+$", ""))
+    step2 = step1.withColumn("_rv_fields", F.split("_rv_kept", ",", -1)).withColumn(
+        "_rv_raw", F.try_element_at(F.split("_rv_kept", ",", -1), F.lit(2))
+    )
+    step3 = step2.withColumn("_rv_well", F.col("_rv_raw").rlike(pattern)).withColumn(
+        "_rv_value",
+        F.concat(
+            F.regexp_extract("_rv_raw", pattern, 1),
+            F.translate(F.regexp_extract("_rv_raw", pattern, 2), _DIGITS_FROM, _DIGITS_TO),
+        ).try_cast("bigint"),
+    )
     status = (
         F.when(line.isNull(), F.lit("null_line"))
-        .when(n_fields < 2, F.lit("missing_count"))
-        .when(~well_formed, F.lit("bad_count"))
-        .when(~in_range, F.lit("out_of_range"))
+        .when((F.col("_rv_kept") == "") | (F.size("_rv_fields") < 2), F.lit("missing_count"))
+        .when(~F.col("_rv_well"), F.lit("bad_count"))
+        .when(F.col("_rv_value").isNull() | ~F.col("_rv_value").between(INT32_MIN, INT32_MAX), F.lit("out_of_range"))
         .otherwise(F.lit("ok"))
     )
-    ok = status == "ok"
-    return F.struct(
-        status.alias("status"),
-        F.when(ok, F.element_at(fields, 1)).alias("sensor_id"),
-        F.when(ok, value.cast("int")).alias("car_count"),
+    step4 = step3.withColumn("status", status)
+    ok = F.col("status") == "ok"
+    out = step4.withColumn("sensor_id", F.when(ok, F.try_element_at("_rv_fields", F.lit(1)))).withColumn(
+        "car_count", F.when(ok, F.col("_rv_value").cast("int"))
     )
+    return out.drop("_rv_kept", "_rv_fields", "_rv_raw", "_rv_well", "_rv_value")
 
 
 def utf8_text(binary) -> Column:

@@ -72,7 +72,7 @@ def assign_snapshot(events: DataFrame, time_col: str, validity: DataFrame, out_c
         # Number of load times <= t, searched exactly on the integer times.
         idx = _search_tree_exact([m[0] for m in marks], F.col(time_col), 0, len(marks))
         ids = F.array(*[F.lit(m[1]).cast("bigint") for m in marks])
-        return events.withColumn(out_col, F.when(idx > 0, F.element_at(ids, idx)))
+        return events.withColumn(out_col, F.when(idx > 0, F.try_element_at(ids, idx)))
     return _assign_by_scan(events, time_col, validity, out_col)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import floor_to, sensor_line_fields
+from rivulet.functions.columns import floor_to, parse_sensor_line
 from rivulet.operators.windows import window_bounds
 from rivulet.sources.tables import SENSOR_LINES, read_table
 
@@ -13,9 +13,7 @@ from rivulet.sources.tables import SENSOR_LINES, read_table
 def parsed_sensor_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct sensor lines with ``status``, ``sensor_id`` and ``car_count`` (NULL unless ok)."""
     lines = read_table(spark, table_dir, SENSOR_LINES).dropDuplicates(["seq"])
-    return lines.withColumn("p", sensor_line_fields("line")).select(
-        "seq", "arrival_ms", "line", "p.status", "p.sensor_id", "p.car_count"
-    )
+    return parse_sensor_line(lines.select("seq", "arrival_ms", "line"))
 
 
 def parse_sensor_lines(spark: SparkSession, table_dir: str) -> DataFrame:

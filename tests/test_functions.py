@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import sensor_line_fields, space_tokens, strict_utc_datetime, utc_hhmmss, utf8_text
+from rivulet.functions.columns import parse_sensor_line, space_tokens, strict_utc_datetime, utc_hhmmss, utf8_text
 
 
 def java_split_space(line):
@@ -67,8 +67,7 @@ def test_sensor_parser_matches_model(spark):
              "9,３", "", "   ", None, "7,", "7,,", ",5", "9\t3", "1,2,", "x,-0", "5,00000000000000000012",
              "5,99999999999", "5,-", "5,+"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
-    got = {r.i: (r.p.status, r.p.sensor_id, r.p.car_count)
-           for r in df.select("i", sensor_line_fields("line").alias("p")).collect()}
+    got = {r.i: (r.status, r.sensor_id, r.car_count) for r in parse_sensor_line(df).collect()}
     for i, s in enumerate(lines):
         assert got[i] == model_sensor(s), s
 
