@@ -260,6 +260,10 @@ def short_window_too_late_rows(spark: SparkSession, table_dir: str) -> DataFrame
     )
 
 
+SHORT_WINDOW_TOO_LATE_ROWS_SQL = f"""WITH {duck_classified(3000, 5000, 3000)}
+    SELECT seq, order_id, user_id, money, event_ms, arrival_ms FROM c WHERE class = 'too_late'"""
+
+
 def window_firing_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
     """Repeated firings (5 s windows, 3 s delay, 3 s lateness) as retract-and-add messages."""
     firings = _firings(spark, table_dir, 5 * SECOND, 3 * SECOND, 3 * SECOND)
