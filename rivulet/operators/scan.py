@@ -25,8 +25,13 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Target number of rows per order-column bucket; also the largest group one window task sorts.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+#: Target number of rows per order-column bucket; also about the most rows of one key that one
+#: window task sorts. 10 M narrow rows sort comfortably in one task with spilling.
+DEFAULT_ROWS_PER_BUCKET = 10_000_000
+
+#: Finest relative rank error asked of the quantile sketch (bucket sizes may vary by this much
+#: of all rows; the sketch stays small even for very many buckets).
+MIN_QUANTILE_ERROR = 1e-5
 
 _BUCKET = "_rv_bucket"
 _KEY = "_rv_key"
@@ -49,17 +54,22 @@ class Running:
 def add_order_bucket(df: DataFrame, order_col: str, name: str,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``name``: a bucket number that never decreases with ``order_col``, with about
-    ``rows_per_bucket`` rows per bucket. Costs a count and, for more than one bucket, one
-    approximate-quantile pass over ``order_col`` alone."""
-    n_rows = df.count()
-    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    ``rows_per_bucket`` rows per bucket. Costs one count-and-max pass and, for more than one
+    bucket, one approximate-quantile pass over ``order_col`` alone."""
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.max(order_col).alias("top")).first()
+    n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets))))
+        error = max(MIN_QUANTILE_ERROR, 0.25 / n_buckets)
+        cuts = sorted(set(df.approxQuantile(order_col, probs, error)))
     else:
         cuts = []
     if not cuts:
-        return df.withColumn(name, F.lit(0).cast("int"))
+        # One bucket. A comparison with the largest value keeps the bucket a column, so the
+        # plan keeps its shape (no constant keys folded into a single-partition exchange).
+        top = stats["top"]
+        one = F.lit(0) if top is None else F.when(F.col(order_col) <= F.lit(top), F.lit(0)).otherwise(F.lit(1))
+        return df.withColumn(name, one.cast("int"))
     if len(cuts) <= 64:
         # A balanced comparison tree stays inside generated code.
         return df.withColumn(name, _search_tree(cuts, F.col(order_col).cast("double"), 0, len(cuts)))

@@ -43,49 +43,64 @@ def window_firings(classified: DataFrame, keys: Sequence[str], money_col: str =
                    time_text_col: str | None = None) -> DataFrame:
     """One row per firing: keys, ``window_start_ms``, ``window_end_ms``, ``firing_no`` (from 1),
     ``row_count`` and ``money_sum`` over all rows accepted by then, and, with ``time_text_col``,
-    ``event_times``: that column of those rows in arrival (``seq``) order."""
+    ``event_times``: that column of those rows in arrival (``seq``) order.
+
+    One grouped aggregate per window carries the on-time totals (partially aggregated before
+    the shuffle) and the short list of allowed-late rows; the late firings are exploded from it
+    and numbered by a running window on the aggregate's own partitioning, so the input is
+    classified once and shuffled once.
+    """
     keys = list(keys)
     win = [*keys, "window_start_ms", "window_end_ms"]
-    on_time = classified.filter(F.col("class") == ON_TIME)
-    late = classified.filter(F.col("class") == ALLOWED_LATE)
-
-    first_aggs = [F.count(F.lit(1)).alias("ot_count"), F.sum(money_col).alias("ot_sum")]
+    accepted = classified.filter(F.col("class") != TOO_LATE)
+    on_time = F.col("class") == ON_TIME
+    late_fields = [F.col("seq"), F.col(money_col).alias("money")]
     if time_text_col:
-        first_aggs.append(F.array_sort(F.collect_list(F.struct("seq", time_text_col))).alias("ot_items"))
-    first = on_time.groupBy(*win).agg(*first_aggs)
-
-    w = Window.partitionBy(*win).orderBy("seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    late_cols = [
-        F.row_number().over(w).alias("late_no"),
-        F.count(F.lit(1)).over(upto).alias("late_count"),
-        F.sum(money_col).over(upto).alias("late_sum"),
+        late_fields.append(F.col(time_text_col).alias("t"))
+    aggs = [
+        F.count(F.when(on_time, 1)).alias("ot_count"),
+        F.sum(F.when(on_time, F.col(money_col))).alias("ot_sum"),
+        F.array_sort(F.collect_list(F.when(F.col("class") == ALLOWED_LATE, F.struct(*late_fields)))).alias("late"),
     ]
     if time_text_col:
-        late_cols.append(F.collect_list(F.struct("seq", time_text_col)).over(upto).alias("late_items"))
-    late_runs = late.select(*win, *late_cols)
-    again = late_runs.join(first, on=win, how="left")
-    has_first = F.col("ot_count").isNotNull()
-    money_sum = F.when(F.col("ot_sum").isNull() & F.col("late_sum").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("ot_sum"), F.lit(0)) + F.coalesce(F.col("late_sum"), F.lit(0))
+        ot_items = F.array_sort(F.collect_list(F.when(on_time, F.struct("seq", F.col(time_text_col).alias("t")))))
+        aggs.append(ot_items.alias("ot_items"))
+    per_window = accepted.groupBy(*win).agg(*aggs)
+
+    # Firing 1 (when there are on-time rows) and one firing per allowed-late row, in seq order.
+    return _explode_firings(per_window, win, time_text_col is not None)
+
+
+def _explode_firings(per_window: DataFrame, win: list[str], with_times: bool) -> DataFrame:
+    late_type = per_window.schema["late"].dataType
+    empty = F.array().cast(late_type)
+    first = F.when(F.col("ot_count") > 0, F.array(F.lit(None).cast(late_type.elementType))).otherwise(empty)
+    fired = per_window.select(
+        *win, "ot_count", "ot_sum", *(["ot_items"] if with_times else []), "late",
+        F.posexplode(F.concat(first, F.col("late"))).alias("pos", "item"),
+    )
+    w = Window.partitionBy(*win).orderBy("pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    late_count = F.count(F.col("item.seq")).over(upto)
+    late_sum = F.sum(F.col("item.money")).over(upto)
+    money_sum = F.when(F.col("ot_sum").isNull() & late_sum.isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("ot_sum"), F.lit(0)) + F.coalesce(late_sum, F.lit(0))
     )
-    again_cols = [
+    cols = [
         *win,
-        (F.col("late_no") + F.when(has_first, 1).otherwise(0)).cast("int").alias("firing_no"),
-        (F.coalesce(F.col("ot_count"), F.lit(0)) + F.col("late_count")).cast("bigint").alias("row_count"),
+        (F.col("pos") + 1).cast("int").alias("firing_no"),
+        (F.col("ot_count") + late_count).cast("bigint").alias("row_count"),
         money_sum.cast("bigint").alias("money_sum"),
     ]
-    first_cols = [
-        *win,
-        F.lit(1).cast("int").alias("firing_no"),
-        F.col("ot_count").cast("bigint").alias("row_count"),
-        F.col("ot_sum").cast("bigint").alias("money_sum"),
-    ]
-    if time_text_col:
-        items = F.concat(F.coalesce(F.col("ot_items"), F.slice(F.col("late_items"), 1, 0)), F.col("late_items"))
-        again_cols.append(F.transform(items, lambda x: x[time_text_col]).alias("event_times"))
-        first_cols.append(F.transform(F.col("ot_items"), lambda x: x[time_text_col]).alias("event_times"))
-    return first.select(*first_cols).unionByName(again.select(*again_cols))
+    if with_times:
+        times = F.concat(
+            F.transform("ot_items", lambda x: x["t"]),
+            F.transform(F.slice("late", 1, late_count.cast("int")), lambda x: x["t"]),
+        )
+        # slice needs a positive length; firing 1 has no late rows.
+        times = F.when(late_count == 0, F.transform("ot_items", lambda x: x["t"])).otherwise(times)
+        cols.append(times.alias("event_times"))
+    return fired.select(*cols)
 
 
 def firing_changelog(firings: DataFrame, keys: Sequence[str], value_col: str = "money_sum") -> DataFrame:
@@ -96,7 +111,8 @@ def firing_changelog(firings: DataFrame, keys: Sequence[str], value_col: str = "
     ``change_no`` numbers a window's messages from 1 in emission order.
     """
     keys = list(keys)
-    win = [*keys, "window_start_ms"]
+    # Partitioned like the firings (the end follows from the start), so no new exchange.
+    win = [*keys, "window_start_ms", "window_end_ms"]
     w = Window.partitionBy(*win).orderBy("firing_no")
     prev = F.lag(value_col).over(w)
     cur = F.col(value_col)

@@ -18,7 +18,7 @@ from rivulet.sources.tables import CLICK_LOG, ORDER_EVENTS, USER_SNAPSHOTS, read
 CLICK_COLUMNS = ["seq", "user_id", "event_time", "event_type", "product_id"]
 
 #: Largest current dimension (rows) joined by broadcast; larger ones use a shuffle join.
-BROADCAST_DIMENSION_ROWS = 2_000_000
+BROADCAST_DIMENSION_ROWS = 500_000
 
 
 def _snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def user_dimension_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = snapshot_rows(snaps)
     nxt = validity.select("snapshot_id", "next_snapshot_id")
     older = (
-        rows.join(F.broadcast(nxt), on="snapshot_id")
+        rows.join(nxt, on="snapshot_id")
         .filter(F.col("next_snapshot_id").isNotNull())
         .select(F.col("next_snapshot_id").alias("snapshot_id"), "user_id",
                 F.col("user_name").alias("old_name"), F.col("user_age").alias("old_age"), F.lit(True).alias("_old"))
