@@ -136,19 +136,13 @@ BROADCAST_ENRICH_LATEST_SQL = f"""WITH {_DIM_SQL},
     FROM c LEFT JOIN cur ON c.user_id = cur.user_id"""
 
 
-def _clicks_with_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    snaps = _snapshots(spark, table_dir)
-    clicks = _clicks(spark, table_dir).select(*CLICK_COLUMNS, "arrival_ms")
-    return assign_snapshot(clicks, "arrival_ms", snapshot_validity(snaps)), snapshot_rows(snaps)
-
-
-def enrich_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every distinct click with its snapshot, the matched dimension values and a ``reason``
-    (NULL when enriched, else ``no_snapshot`` or ``unknown_user``). One join feeds both the
-    enriched output and the reject output."""
-    clicks, rows = _clicks_with_snapshot(spark, table_dir)
-    dim = rows.withColumn("_rv_hit", F.lit(True))
-    joined = clicks.join(dim, on=["snapshot_id", "user_id"], how="left")
+def enrich_clicks_with(clicks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each click with its snapshot (the latest read loaded by its arrival), the matched user's
+    name and age, and a ``reason``: NULL when enriched, else ``no_snapshot`` or
+    ``unknown_user``. One join feeds both the enriched output and the reject output."""
+    assigned = assign_snapshot(clicks.select(*CLICK_COLUMNS, "arrival_ms"), "arrival_ms", snapshot_validity(snapshots))
+    dim = snapshot_rows(snapshots).withColumn("_rv_hit", F.lit(True))
+    joined = assigned.join(dim, on=["snapshot_id", "user_id"], how="left")
     reason = (
         F.when(F.col("snapshot_id").isNull(), F.lit("no_snapshot"))
         .when(F.col("_rv_hit").isNull(), F.lit("unknown_user"))
@@ -156,17 +150,31 @@ def enrich_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_rv_hit")
 
 
+def enrich_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """:func:`enrich_clicks_with` over the distinct clicks and all user snapshots."""
+    return enrich_clicks_with(_clicks(spark, table_dir), _snapshots(spark, table_dir))
+
+
+def enriched_output(enriched: DataFrame) -> DataFrame:
+    """The enriched clicks: click fields, name, age (NULL as 0) and the snapshot used."""
+    return enriched.filter(F.col("reason").isNull()).select(
+        *CLICK_COLUMNS, "user_name", F.coalesce("user_age", F.lit(0)).alias("user_age"), "snapshot_id"
+    )
+
+
+def rejected_output(enriched: DataFrame) -> DataFrame:
+    """The clicks that could not be enriched, with the reason."""
+    return enriched.filter(F.col("reason").isNotNull()).select("seq", "user_id", "arrival_ms", "reason")
+
+
 def click_profile_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each click with name and age from the latest snapshot to arrive before it (NULL age as 0)."""
-    enriched = enrich_clicks(spark, table_dir).filter(F.col("reason").isNull())
-    return enriched.select(*CLICK_COLUMNS, "user_name", F.coalesce("user_age", F.lit(0)).alias("user_age"),
-                           "snapshot_id")
+    return enriched_output(enrich_clicks(spark, table_dir))
 
 
 def enrichment_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """Clicks that cannot be enriched: no snapshot yet, or user unknown to the snapshot in force."""
-    rejected = enrich_clicks(spark, table_dir).filter(F.col("reason").isNotNull())
-    return rejected.select("seq", "user_id", "arrival_ms", "reason")
+    return rejected_output(enrich_clicks(spark, table_dir))
 
 
 def write_click_enrichment(spark: SparkSession, table_dir: str, out_dir: str) -> dict[str, str]:

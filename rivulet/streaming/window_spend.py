@@ -34,10 +34,12 @@ def window_spend_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
         try:
             fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
             rows = fresh.filter(F.col("user_id").isNotNull() & F.col("event_ms").isNotNull())
-            stats = rows.agg(F.max("event_ms").alias("hi")).first()
-            seq_top = batch.agg(F.max("seq").alias("s")).first()["s"]
+            usable = F.col("user_id").isNotNull() & F.col("event_ms").isNotNull()
+            if last_seq is not None:
+                usable = usable & (F.col("seq") > F.lit(last_seq))
+            stats = batch.agg(F.max(F.when(usable, F.col("event_ms"))).alias("hi"), F.max("seq").alias("s")).first()
             new_hi = max([v for v in (hi, stats["hi"]) if v is not None], default=None)
-            new_last = max([v for v in (last_seq, seq_top) if v is not None], default=None)
+            new_last = max([v for v in (last_seq, stats["s"]) if v is not None], default=None)
 
             classified = classify_lateness(rows, window_ms, delay_ms, carry_in_hi=hi)
             added = (

@@ -101,3 +101,47 @@ def test_file_ingest_reads_each_file_once(spark, tmp_path):
     run_file_ingest(spark, str(landing), root, ckpt)
     got = sorted(tuple(r) for r in ingested_lines(spark, root).collect())
     assert got == [("d/one.txt", 1, "a b"), ("d/one.txt", 2, ""), ("d/one.txt", 3, "c"), ("two.txt", 1, "x")]
+
+
+def test_keyed_running_max_stream_equals_batch(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.scan import Running
+    from rivulet.plans import orders
+    from rivulet.streaming.running import keyed_running_batch, run_keyed_running, running_rows
+
+    events = spark.read.parquet(os.path.join(odd_dir, "order_events.parquet"))
+    landing = land_in_order(spark, events, "seq", 3, tmp_path, "orders")
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fn = keyed_running_batch(spark, root, ["user_id"], [Running("max_money", "max", "money")],
+                             "user_id int, max_money int", ["seq", "user_id", "money", "max_money"])
+
+    def stream():
+        return (spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+                .filter(F.col("user_id").isNotNull()))
+
+    with pytest.raises(StreamingQueryException):
+        run_keyed_running(spark, stream(), CrashAfter(fn, {1}, str(tmp_path)), ckpt)
+    run_keyed_running(spark, stream(), CrashAfter(fn, {1}, str(tmp_path)), ckpt)
+    got = compare.spark_rows(running_rows(spark, root, "seq bigint, user_id int, money int, max_money int"))[1]
+    want = compare.spark_rows(orders.keyed_running_max(spark, odd_dir))[1]
+    assert compare.same_bag(got, want)
+
+
+def test_click_enrichment_stream_equals_batch(spark, sf001, tmp_path):
+    from rivulet.plans import enrichment
+    from rivulet.streaming.click_enrichment import (click_enrichment_batch, enriched_clicks, rejected_clicks,
+                                                    run_click_enrichment)
+
+    clicks = spark.read.parquet(os.path.join(sf001, "click_log.parquet"))
+    landing = land_in_order(spark, clicks, "seq", 3, tmp_path, "clicks")
+    snaps = os.path.join(sf001, "user_snapshots.parquet")
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fn = CrashAfter(click_enrichment_batch(spark, snaps, root), {1}, str(tmp_path))
+    with pytest.raises(StreamingQueryException):
+        run_click_enrichment(spark, landing, snaps, root, ckpt, batch_fn=fn)
+    run_click_enrichment(spark, landing, snaps, root, ckpt, batch_fn=fn)
+    assert compare.same_bag(compare.spark_rows(enriched_clicks(spark, root))[1],
+                            compare.spark_rows(enrichment.click_profile_enrichment(spark, sf001))[1])
+    assert compare.same_bag(compare.spark_rows(rejected_clicks(spark, root))[1],
+                            compare.spark_rows(enrichment.enrichment_rejects(spark, sf001))[1])
