@@ -25,11 +25,13 @@ def _root_uri(root: str) -> str:
 
 
 def relative_name(path_col: str, root: str):
-    """The file path relative to ``root`` (the landed file name)."""
+    """The file path relative to ``root`` (the landed file name). Scan paths are URIs with
+    percent-encoded characters; they are decoded (a literal ``+`` stays a plus)."""
     prefix = _root_uri(root) + "/"
     if prefix.startswith("file:///"):
         prefix = "file:/" + prefix[len("file:///"):]
-    p = F.regexp_replace(F.col(path_col), "^file:///", "file:/")
+    decoded = F.try_url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
+    p = F.regexp_replace(F.coalesce(decoded, F.col(path_col)), "^file:///", "file:/")
     return F.when(p.startswith(prefix), F.substring(p, len(prefix) + 1, 1 << 30)).otherwise(p)
 
 

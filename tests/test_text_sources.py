@@ -17,6 +17,7 @@ def test_line_numbers_across_blocks(spark, tmp_path):
     lines = [f"line {i} " + "x" * (i % 50) for i in range(3000)] + ["", "  ", "tab\there", "cr at end\r", "mid\rcr"]
     (root / "a" / "b" / "big.txt").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
     (root / "small.txt").write_bytes("один\r\nzwei\n".encode("utf-8"))
+    (root / "odd name+50%.txt").write_bytes(b"q\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:
         got = read_text_files(spark, str(root))
@@ -27,6 +28,7 @@ def test_line_numbers_across_blocks(spark, tmp_path):
     expected = {("a/b/big.txt", i + 1): (s[:-1] if s.endswith("\r") else s) for i, s in enumerate(lines)}
     expected[("small.txt", 1)] = "один"
     expected[("small.txt", 2)] = "zwei"
+    expected[("odd name+50%.txt", 1)] = "q"
     assert rows == expected
 
 
