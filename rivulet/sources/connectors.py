@@ -72,3 +72,12 @@ def jdbc_snapshot(spark: SparkSession, url: str, table: str, columns: list[str],
         F.monotonically_increasing_id().alias("row_no"),
         *columns,
     )
+
+
+def append_jdbc_snapshot(spark: SparkSession, url: str, table: str, columns: list[str], snapshots_path: str,
+                         snapshot_id: int, loaded_ms: int, properties: dict | None = None, **partitioning) -> None:
+    """Take one full read of a JDBC dimension table and append it, at once, to the Parquet
+    snapshots table. A DataFrame over JDBC re-reads the table whenever it is used, so a read
+    must be written when it is taken to stay the snapshot of that moment."""
+    read = jdbc_snapshot(spark, url, table, columns, snapshot_id, loaded_ms, properties, **partitioning)
+    read.write.mode("append").parquet(snapshots_path)
