@@ -42,15 +42,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when none is set.
+    """Return the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is. A local
-    session without one (tests, single-machine runs) gets a fresh folder under the system
-    temporary directory.
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder; without one this raises.
+    Only a local-mode session without one (tests, single-machine runs) gets a fresh private
+    folder under the system temporary directory.
     """
     found = checkpoint_dir(spark)
     if found:
         return found
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="rivulet-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
