@@ -42,12 +42,21 @@ def sensor_processing_time_sum(spark: SparkSession, table_dir: str, window_ms: i
 
 def sensor_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cars and valid lines per sensor over the whole input, plus one row (sensor NULL) with the
-    number of rejected lines."""
+    number of rejected lines, present also when no line was rejected."""
     parsed = parsed_sensor_lines(spark, table_dir)
     ok = F.col("status") == "ok"
+    grouped = parsed.groupBy(F.when(ok, F.col("sensor_id")).alias("sensor_id"), ok.alias("_ok")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("car_count").cast("bigint").alias("car_count")
+    )
+    no_rejects = spark.range(1).select(
+        F.lit(None).cast("string").alias("sensor_id"), F.lit(False).alias("_ok"),
+        F.lit(0).cast("bigint").alias("lines"), F.lit(None).cast("bigint").alias("car_count"),
+    )
+    # The grouped rows are one per sensor; merging the zero row into them is a small aggregate.
     return (
-        parsed.groupBy(F.when(ok, F.col("sensor_id")).alias("sensor_id"), ok.alias("_ok"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("car_count").cast("bigint").alias("car_count"))
+        grouped.unionByName(no_rejects)
+        .groupBy("sensor_id", "_ok")
+        .agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("car_count").cast("bigint").alias("car_count"))
         .select("sensor_id", "lines", F.when(F.col("_ok"), F.col("car_count")).alias("car_count"))
     )
 

@@ -103,3 +103,12 @@ def test_utc_hhmmss_and_utf8(spark):
         assert df.select(utc_hhmmss(F.col("ms")).alias("t")).first().t == "00:00:01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sensor_totals_keep_the_reject_row_without_rejects(spark, tmp_path):
+    from rivulet.plans.sensors import sensor_daily_totals
+
+    clean = spark.createDataFrame([(1, 0, "7,3"), (2, 0, "7,4"), (3, 0, "12,1")], "seq bigint, arrival_ms bigint, line string")
+    clean.write.parquet(str(tmp_path / "sensor_lines.parquet"))
+    got = sorted((r.sensor_id or "", r.lines, r.car_count) for r in sensor_daily_totals(spark, str(tmp_path)).collect())
+    assert got == [("", 0, None), ("12", 1, 1), ("7", 2, 7)]
