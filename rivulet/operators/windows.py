@@ -2,9 +2,9 @@
 
 A window with allowed lateness fires first over its on-time rows (at the latest when input
 ends), then once more for every allowed-late row, each time over all rows accepted so far.
-Firing 1 is an ordinary grouped aggregate (partially aggregated before the shuffle); only the
-allowed-late rows go through a running window, and their firings are joined to the on-time
-totals on the aggregate's own partitioning keys.
+All firings of a window come from one grouped aggregate (on-time totals, partially aggregated
+before the shuffle, plus the list of allowed-late rows); a running window on the aggregate's own
+partitioning numbers them, so no further shuffle or join is needed.
 """
 
 from __future__ import annotations
