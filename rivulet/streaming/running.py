@@ -1,8 +1,9 @@
 """Keyed running aggregates as a stream: one output row per input row, state kept per key.
 
-Each micro-batch computes the running aggregates of its own rows with the skew-safe scan,
-combines them with each key's value from the state written by the previous batch, and writes
-the output rows and the new per-key state under its batch id (overwrite). The per-key state is
+Each micro-batch runs the skew-safe scan over its own rows, seeded with each key's value from
+the state of the previous batch (one extra row per key, ordered first, so a hot key is never
+joined to its state in one task), and writes the output rows and the new per-key state under
+its batch id (overwrite). The per-key state is
 rewritten, not appended, so a retried batch leaves no trace. Rows arrive in ascending ``seq``;
 a ``seq`` not above the last one seen is a redelivered copy and is skipped.
 """
@@ -19,17 +20,16 @@ from rivulet.streaming.ledger import BatchLedger
 
 _META = "last_seq bigint"
 
+#: Order value of the rows carrying each key's earlier value: before every real record.
+SEED_ORDER = -(2**63)
 
-def _combine(func: str, before, within):
-    if func == "max":
-        return F.greatest(before, within)
-    if func == "min":
-        return F.least(before, within)
-    if func == "count":
-        return F.coalesce(before, F.lit(0)) + within
-    return F.when(before.isNull() & within.isNull(), F.lit(None)).otherwise(
-        F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
-    )
+
+def _type_of(schema: str, name: str) -> str:
+    for part in schema.split(","):
+        col, typ = part.strip().split(" ", 1)
+        if col == name:
+            return typ.strip()
+    raise KeyError(name)
 
 
 def keyed_running_batch(spark: SparkSession, root: str, keys: Sequence[str], specs: Sequence[Running],
@@ -44,28 +44,33 @@ def keyed_running_batch(spark: SparkSession, root: str, keys: Sequence[str], spe
         meta = ledger.read(spark, "meta", batch_id - 1, _META).collect()
         last_seq = meta[0]["last_seq"] if meta else None
         rows = batch if last_seq is None else batch.filter(F.col(order_col) > F.lit(last_seq))
-        within = running_aggregates(rows, keys, [order_col], specs, dedupe_on=[order_col]).persist()
+        previous = ledger.read(spark, "state", batch_id - 1, state_schema)
+        # Each key's value so far enters the scan as one row ordered before every record, so the
+        # running aggregates continue from it without joining hot keys to their state. Every
+        # aggregated value gets its own column (a count becomes a sum of ones).
+        def value_of(spec: Running):
+            return F.col(spec.column) if spec.column else F.lit(1).cast("bigint")
+
+        data = rows.withColumn("_rv_seed", F.lit(False))
+        for spec in specs:
+            data = data.withColumn(f"_rv_v_{spec.name}", value_of(spec))
+        seeds = previous.select(
+            *keys, F.lit(SEED_ORDER).cast("bigint").alias(order_col), F.lit(True).alias("_rv_seed"),
+            *[F.col(spec.name).alias(f"_rv_v_{spec.name}") for spec in specs],
+        )
+        merged = data.unionByName(seeds, allowMissingColumns=True)
+        scan_specs = [Running(spec.name, "sum" if spec.func == "count" else spec.func, f"_rv_v_{spec.name}")
+                      for spec in specs]
+        scanned = running_aggregates(merged, keys, [order_col], scan_specs, dedupe_on=[order_col]).persist()
         try:
-            previous = ledger.read(spark, "state", batch_id - 1, state_schema)
-            prev = previous.select(*keys, *[F.col(s.name).alias(f"_rv_prev_{s.name}") for s in specs])
-            joined = within.join(prev, on=keys, how="left")
-            combined = joined.select(
-                *[c for c in within.columns if c not in {s.name for s in specs}],
-                *[_combine(s.func, F.col(f"_rv_prev_{s.name}"), F.col(s.name)).alias(s.name) for s in specs],
-            )
-            ledger.write(combined.select(*out_cols), "rows", batch_id)
-            batch_last = combined.groupBy(*keys).agg(
+            ledger.write(scanned.filter(~F.col("_rv_seed")).select(*out_cols), "rows", batch_id)
+            state = scanned.groupBy(*keys).agg(
                 *[F.max_by(F.col(s.name), F.col(order_col)).alias(s.name) for s in specs]
             )
-            state = previous.join(batch_last.select(*keys, *[F.col(s.name).alias(f"_rv_new_{s.name}") for s in specs]),
-                                  on=keys, how="full_outer")
-            state = state.select(*keys, *[
-                F.when(F.col(f"_rv_new_{s.name}").isNotNull(), F.col(f"_rv_new_{s.name}")).otherwise(F.col(s.name)).alias(s.name)
-                for s in specs
-            ])
-            ledger.write(state, "state", batch_id)
+            ledger.write(state.select(*keys, *[F.col(s.name).cast(_type_of(state_schema, s.name)).alias(s.name)
+                                               for s in specs]), "state", batch_id)
         finally:
-            within.unpersist()
+            scanned.unpersist()
         top = batch.agg(F.max(order_col)).first()[0]
         new_last = max([v for v in (last_seq, top) if v is not None], default=None)
         ledger.write(spark.createDataFrame([(new_last,)], _META), "meta", batch_id)

@@ -1,10 +1,11 @@
 """Running word counts over a stream of text lines, one message per token occurrence.
 
-Each micro-batch tokenizes its lines, numbers every word's occurrences within the batch with
-the skew-safe keyed scan, adds the word's count from the state of the previous batch, and
-writes the messages and the new per-word totals under its batch id. The per-word totals are
-the state; they are rewritten, not appended, so a retried batch leaves no trace. Words are the
-keys of both joins, so a word's state and its new occurrences meet in one partition.
+Each micro-batch tokenizes its lines and numbers every word's occurrences with the skew-safe
+keyed scan, seeded with each word's total from the state of the previous batch (one extra row
+per word, ordered first), so a word as frequent as a third of all tokens is never joined to its
+state in one task. It writes the messages and the new per-word totals under its batch id. The
+per-word totals are the state; they are rewritten, not appended, so a retried batch leaves no
+trace.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from rivulet.operators.scan import Running, running_aggregates
 from rivulet.streaming.ledger import BatchLedger
 
 _COUNTS = "word string, total bigint"
+
+#: Order value of the rows carrying each word's earlier total: before every real record.
+SEED_ORDER = -(2**63)
 _MESSAGES = "seq bigint, token_no int, word string, count bigint, rendered string"
 
 
@@ -31,27 +35,28 @@ def word_count_batch(spark: SparkSession, root: str, line_col: str = "line",
 
     def process(batch: DataFrame, batch_id: int) -> None:
         toks = batch.select(*order_cols, F.posexplode(space_tokens(line_col)).alias("_rv_p", "word")).select(
-            *order_cols, (F.col("_rv_p") + 1).cast("int").alias("token_no"), "word"
+            *order_cols, (F.col("_rv_p") + 1).cast("int").alias("token_no"), "word",
+            F.lit(1).cast("bigint").alias("_rv_w"), F.lit(False).alias("_rv_seed"),
+        )
+        previous = ledger.read(spark, "counts", batch_id - 1, _COUNTS)
+        # Each word's total so far enters the scan as one row ordered before every token, so the
+        # running count continues from it without joining hot words to their state.
+        seeds = previous.select(
+            *[F.lit(SEED_ORDER).cast("bigint").alias(c) for c in order_cols], F.lit(0).cast("int").alias("token_no"),
+            "word", F.col("total").alias("_rv_w"), F.lit(True).alias("_rv_seed"),
         )
-        toks = toks.persist()
+        merged = toks.unionByName(seeds).persist()
         try:
-            within = running_aggregates(toks, ["word"], [*order_cols, "token_no"], [Running("_rv_n", "count")])
-            previous = ledger.read(spark, "counts", batch_id - 1, _COUNTS)
-            counted = within.join(previous, on="word", how="left").withColumn(
-                "count", (F.coalesce(F.col("total"), F.lit(0)) + F.col("_rv_n")).cast("bigint")
-            )
-            messages = counted.select(
-                *order_cols, "token_no", "word", "count",
+            counted = running_aggregates(merged, ["word"], [*order_cols, "token_no"], [Running("count", "sum", "_rv_w")])
+            messages = counted.filter(~F.col("_rv_seed")).select(
+                *order_cols, "token_no", "word", F.col("count").cast("bigint").alias("count"),
                 F.concat("word", F.lit(":"), F.col("count").cast("string")).alias("rendered"),
             )
             ledger.write(messages, "messages", batch_id)
-            added = toks.groupBy("word").agg(F.count(F.lit(1)).alias("_rv_add"))
-            totals = previous.join(added, on="word", how="full_outer").select(
-                "word", (F.coalesce("total", F.lit(0)) + F.coalesce("_rv_add", F.lit(0))).cast("bigint").alias("total")
-            )
+            totals = merged.groupBy("word").agg(F.sum("_rv_w").cast("bigint").alias("total"))
             ledger.write(totals, "counts", batch_id)
         finally:
-            toks.unpersist()
+            merged.unpersist()
 
     return process
 
