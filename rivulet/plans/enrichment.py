@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import millis_to_ts
 from rivulet.operators.enrich import assign_snapshot, snapshot_rows, snapshot_validity
+from rivulet.operators.joins import salted_join
 from rivulet.plans._common import duck_classified
 from rivulet.plans.event_time import SECOND, windowed_spend_ms
 from rivulet.sources.tables import CLICK_LOG, ORDER_EVENTS, USER_SNAPSHOTS, read_table
@@ -123,10 +124,12 @@ def broadcast_enrich_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every click with name and age from the current dimension; clicks of unknown users kept."""
     dim = latest_snapshot_rows(spark, table_dir).select("user_id", "user_name", "user_age")
     n_dim = dim.count()
-    right = F.broadcast(dim) if n_dim <= BROADCAST_DIMENSION_ROWS else dim
-    return _clicks(spark, table_dir).select(*CLICK_COLUMNS).join(right, on="user_id", how="left").select(
-        *CLICK_COLUMNS, "user_name", "user_age"
-    )
+    clicks = _clicks(spark, table_dir).select(*CLICK_COLUMNS)
+    if n_dim <= BROADCAST_DIMENSION_ROWS:
+        joined = clicks.join(F.broadcast(dim), on="user_id", how="left")
+    else:
+        joined = salted_join(clicks, dim, ["user_id"], hot_col="user_id")
+    return joined.select(*CLICK_COLUMNS, "user_name", "user_age")
 
 
 BROADCAST_ENRICH_LATEST_SQL = f"""WITH {_DIM_SQL},
@@ -142,7 +145,7 @@ def enrich_clicks_with(clicks: DataFrame, snapshots: DataFrame) -> DataFrame:
     ``unknown_user``. One join feeds both the enriched output and the reject output."""
     assigned = assign_snapshot(clicks.select(*CLICK_COLUMNS, "arrival_ms"), "arrival_ms", snapshot_validity(snapshots))
     dim = snapshot_rows(snapshots).withColumn("_rv_hit", F.lit(True))
-    joined = assigned.join(dim, on=["snapshot_id", "user_id"], how="left")
+    joined = salted_join(assigned, dim, ["snapshot_id", "user_id"], hot_col="user_id")
     reason = (
         F.when(F.col("snapshot_id").isNull(), F.lit("no_snapshot"))
         .when(F.col("_rv_hit").isNull(), F.lit("unknown_user"))
@@ -213,9 +216,8 @@ def order_profile_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
     orders = assign_snapshot(orders, "arrival_ms", snapshot_validity(snaps))
     dim = snapshot_rows(snaps).withColumnRenamed("user_id", "_rv_user_key")
     keyed = orders.withColumn("_rv_user_key", _user_key("user_id"))
-    return keyed.join(dim, on=["snapshot_id", "_rv_user_key"], how="left").select(
-        "seq", "order_id", "user_id", "money", "event_ms", "snapshot_id", "user_name", "user_age"
-    )
+    joined = salted_join(keyed, dim, ["snapshot_id", "_rv_user_key"], hot_col="_rv_user_key")
+    return joined.select("seq", "order_id", "user_id", "money", "event_ms", "snapshot_id", "user_name", "user_age")
 
 
 ORDER_PROFILE_ENRICHMENT_SQL = f"""WITH {_DIM_SQL},
