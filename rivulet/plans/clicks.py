@@ -59,3 +59,36 @@ CLICK_WINDOW_COUNTS_SQL = """WITH c AS (SELECT DISTINCT * FROM click_log),
     SELECT date_trunc('minute', ts) AS window_start, event_type, count(*) AS clicks,
            count(DISTINCT user_id) AS users, count(DISTINCT product_id) AS products
     FROM p WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+
+def click_window_lateness(spark: SparkSession, table_dir: str, window_ms: int = 60_000, delay_ms: int = 5_000) -> DataFrame:
+    """Clicks per event type per one-minute event-time window under a 5 s watermark delay, with
+    the clicks that arrived after their window closed counted separately instead of dropped.
+
+    Clicks with a valid event time are taken in arrival (``seq``) order; a click is late when the
+    highest event time among earlier clicks (all types) has reached its window end plus the delay.
+    """
+    from rivulet.operators.lateness import ON_TIME, classify_lateness
+
+    parsed = _clicks(spark, table_dir).withColumn("ts", strict_utc_datetime("event_time")).filter(F.col("ts").isNotNull())
+    timed = parsed.select("seq", "event_type", F.unix_millis("ts").alias("event_ms"))
+    classified = classify_lateness(timed, window_ms, delay_ms)
+    on_time = F.col("class") == ON_TIME
+    return (
+        classified.groupBy("window_start_ms", "event_type")
+        .agg(F.count(F.when(on_time, 1)).alias("clicks"), F.count(F.when(~on_time, 1)).alias("late_clicks"))
+        .select(F.timestamp_millis("window_start_ms").alias("window_start"), "event_type", "clicks", "late_clicks")
+    )
+
+
+CLICK_WINDOW_LATENESS_SQL = """WITH c AS (SELECT DISTINCT * FROM click_log),
+    p AS (SELECT seq, event_type,
+                 CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                      THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END AS ts FROM c),
+    t AS (SELECT seq, event_type, epoch_ms(ts) AS event_ms FROM p WHERE ts IS NOT NULL),
+    s AS (SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi,
+                 event_ms - (((event_ms % 60000) + 60000) % 60000) AS ws FROM t)
+    SELECT epoch_ms(ws) AS window_start, event_type,
+           count(*) FILTER (WHERE hi IS NULL OR hi < ws + 60000 + 5000) AS clicks,
+           count(*) FILTER (WHERE NOT (hi IS NULL OR hi < ws + 60000 + 5000)) AS late_clicks
+    FROM s GROUP BY ws, event_type"""

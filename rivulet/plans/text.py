@@ -138,3 +138,23 @@ def write_topic_quarantine(spark: SparkSession, table_dir: str, out_path: str) -
     decoded = decode_records(distinct_records(read_table(spark, table_dir, TOPIC_MESSAGES)))
     decoded.filter(F.col("status") == "invalid").select("topic", "partition", "offset", "key", "value", "timestamp") \
         .write.mode("overwrite").parquet(out_path)
+
+
+def word_counts_per_arrival_window(spark: SparkSession, table_dir: str, window_ms: int = 5000) -> DataFrame:
+    """Word counts per 5 s window of arrival time: the windowed streaming word count, with the
+    arrival time taken from the stored column rather than the wall clock."""
+    from rivulet.functions.columns import floor_to
+
+    lines = _text_lines(spark, table_dir).withColumn("window_start_ms", floor_to("arrival_ms", window_ms))
+    counts = word_counts(lines, by=("window_start_ms",))
+    return counts.select(
+        F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("window_start_ms") + F.lit(window_ms)).alias("window_end"),
+        "word", "count",
+    )
+
+
+WORD_COUNTS_PER_ARRIVAL_WINDOW_SQL = f"""WITH w AS (
+      SELECT arrival_ms - (((arrival_ms % 5000) + 5000) % 5000) AS ws, unnest({_DUCK_TOKENS}) AS word FROM text_lines)
+    SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end, word, count(*) AS count
+    FROM w GROUP BY ws, word"""

@@ -44,6 +44,7 @@ JOBS = [
     (enrichment.window_spend_with_profile, enrichment.WINDOW_SPEND_WITH_PROFILE_SQL),
     (clicks.click_time_validation, clicks.CLICK_TIME_VALIDATION_SQL),
     (clicks.click_window_counts, clicks.CLICK_WINDOW_COUNTS_SQL),
+    (clicks.click_window_lateness, clicks.CLICK_WINDOW_LATENESS_SQL),
     (sensors.parse_sensor_lines, sensors.PARSE_SENSOR_LINES_SQL),
     (sensors.sensor_processing_time_sum, sensors.SENSOR_PROCESSING_TIME_SUM_SQL),
     (sensors.sensor_daily_totals, sensors.SENSOR_DAILY_TOTALS_SQL),
@@ -56,6 +57,7 @@ JOBS = [
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.batch_word_count, text.BATCH_WORD_COUNT_SQL),
     (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL),
+    (text.word_counts_per_arrival_window, text.WORD_COUNTS_PER_ARRIVAL_WINDOW_SQL),
     (text.stream_word_count, text.STREAM_WORD_COUNT_SQL),
     (text.decode_topic_lines, text.DECODE_TOPIC_LINES_SQL),
 ]
