@@ -150,7 +150,9 @@ def running_aggregates(
         data = add_order_bucket(df, order_by[0], _BUCKET, rows_per_bucket)
     if keys:
         # One non-NULL struct key: NULL keys group together and the join stays a plain equi-join.
-        data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        # The key columns travel only inside it, so the range summaries need the same columns as
+        # the rows themselves and Spark can reuse one exchange for both.
+        data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).drop(*keys)
         part_cols = [_KEY, _BUCKET]
     else:
         part_cols = [_BUCKET]
@@ -184,5 +186,5 @@ def running_aggregates(
         frame = within.rowsBetween(Window.unboundedPreceding, 0 if s.include_current else -1)
         inner = _bucket_total(s).over(frame)
         out_cols.append(_combine(s, F.col(f"_rv_c{i}"), inner).alias(s.name))
-    result = joined.select(*df.columns, *out_cols)
-    return result
+    restored = [F.col(f"{_KEY}.{c}").alias(c) if c in keys else F.col(c) for c in df.columns]
+    return joined.select(*restored, *out_cols)
