@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs: the order events with their contract-level cleaning."""
+"""Inputs shared by the jobs: the order events with the cleaning every windowed job applies."""
 
 from __future__ import annotations
 

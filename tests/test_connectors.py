@@ -28,6 +28,7 @@ def test_sequence_includes_both_ends(spark):
 def test_jdbc_snapshots_refresh_the_dimension(spark, tmp_path):
     cols = ["user_id", "user_name", "user_age"]
     table = str(tmp_path / "snapshots")
+    # The user names and ages are made up for the test.
     first = spark.createDataFrame([("user_1", "Ann", 30), ("user_2", "Bo", 40)], "user_id string, user_name string, user_age int")
     first.write.format("jdbc").option("url", DERBY).option("dbtable", "users").options(**DERBY_DRIVER).mode("overwrite").save()
     append_jdbc_snapshot(spark, DERBY, "users", cols, table, 1, 20, properties=DERBY_DRIVER)

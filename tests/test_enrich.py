@@ -7,6 +7,7 @@ from rivulet.operators.enrich import assign_snapshot, snapshot_rows, snapshot_va
 
 
 def timeline(spark):
+    # The user names and ages are made up for the test.
     snaps = spark.createDataFrame(
         [(1, 20, 1, "user_1", "Ann", 30), (1, 20, 2, "user_2", "Bo", 40), (2, 50, 3, "user_1", "Ann", 31),
          (2, 50, 4, "user_1", "Ann B", None)],
