@@ -145,3 +145,25 @@ def test_click_enrichment_stream_equals_batch(spark, sf001, tmp_path):
                             compare.spark_rows(enrichment.click_profile_enrichment(spark, sf001))[1])
     assert compare.same_bag(compare.spark_rows(rejected_clicks(spark, root))[1],
                             compare.spark_rows(enrichment.enrichment_rejects(spark, sf001))[1])
+
+
+def test_native_watermark_windows(spark, tmp_path):
+    """Spark's own watermark on the hand-worked timed orders, one row per micro-batch."""
+    from rivulet.streaming.native_windows import run_native_window_spend
+
+    base = 1704067200000
+    rows = [(1, 0, 1000, 10), (2, 1, 2000, 20), (3, 0, 4999, 30), (4, 0, 5000, 40), (5, 1, 7999, 5), (6, 0, 3000, 1),
+            (7, 1, 8000, 50), (8, 0, 2000, 2), (9, 0, 11000, 60), (10, 0, 4000, 3), (11, 1, 6000, 7), (12, 0, 1000, 4),
+            (13, 2, 100000, 1)]
+    schema = "seq bigint, order_id string, user_id int, money int, event_ms bigint, arrival_ms bigint"
+    df = spark.createDataFrame([(s, f"o{s}", u, m, base + off, base + off) for s, u, off, m in rows], schema)
+    landing = land_in_order(spark, df, "seq", len(rows), tmp_path, "orders")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    run_native_window_spend(spark, stream, out, ckpt)
+    import calendar
+
+    got = {(r.user_id, calendar.timegm(r.window_start.timetuple()) * 1000 - base): r.money_sum
+           for r in spark.read.parquet(out).collect()}
+    # Row 8 reaches window [0, 5) before Spark evicts it (43); the exact rule with no lateness gives 41.
+    assert got == {(0, 0): 43, (1, 0): 20, (0, 5000): 40, (1, 5000): 62, (0, 10000): 60}
