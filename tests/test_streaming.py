@@ -167,3 +167,26 @@ def test_native_watermark_windows(spark, tmp_path):
            for r in spark.read.parquet(out).collect()}
     # Row 8 reaches window [0, 5) before Spark evicts it (43); the exact rule with no lateness gives 41.
     assert got == {(0, 0): 43, (1, 0): 20, (0, 5000): 40, (1, 5000): 62, (0, 10000): 60}
+
+
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_late_firings_stream_equals_batch(spark, sf001, tmp_path, n_files):
+    from rivulet.streaming.late_firings import (late_firing_results, late_firings_batch, late_rows,
+                                                run_late_firings_stream)
+
+    events = spark.read.parquet(os.path.join(sf001, "order_events.parquet"))
+    landing = land_in_order(spark, events, "seq", n_files, tmp_path, "orders")
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fn = CrashAfter(late_firings_batch(spark, root, 5000, 3000, 3000), {min(2, n_files - 1)}, str(tmp_path))
+    with pytest.raises(StreamingQueryException):
+        run_late_firings_stream(spark, landing, root, ckpt, batch_fn=fn)
+    run_late_firings_stream(spark, landing, root, ckpt, batch_fn=fn)
+    from pyspark.sql import functions as F
+
+    got = late_firing_results(spark, root).select(
+        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"), "firing_no", "row_count", "money_sum")
+    want = event_time.allowed_lateness_spend(spark, sf001)
+    assert compare.same_bag(compare.spark_rows(got)[1], compare.spark_rows(want)[1])
+    assert compare.same_bag(compare.spark_rows(late_rows(spark, root))[1],
+                            compare.spark_rows(event_time.late_order_rows(spark, sf001))[1])
