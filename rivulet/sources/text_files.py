@@ -2,9 +2,10 @@
 
 Spark's text reader splits large files into blocks read in parallel, but it does not number
 lines. The number of a line is its position inside its block plus the number of lines in the
-file's earlier blocks: the position comes from the row order within the block (a block is
-always read whole, in order, by one task), and the earlier-block counts from a running sum
-over the small table of per-block counts. No file is ever read by a single task as a whole.
+file's earlier blocks: the position comes from the row id within the block (a block is always
+read whole, in order, by one task, so its ids are consecutive), and the earlier-block counts
+from a running sum over the small table of per-block counts. No file is ever read by a single
+task as a whole, and the lines are never shuffled.
 """
 
 from __future__ import annotations
@@ -46,18 +47,32 @@ def with_file_position(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Largest number of file blocks whose line offsets are broadcast; beyond it they are joined
+#: by shuffle.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+
 def number_lines(positioned: DataFrame) -> DataFrame:
     """``(_rv_path, line_no, line)`` from :func:`with_file_position` rows; a carriage return
-    right before the line feed is part of the line ending and is removed."""
-    in_block = Window.partitionBy("_rv_path", "_rv_block").orderBy("_rv_pos")
-    local = positioned.withColumn("_rv_local", F.row_number().over(in_block))
-    blocks = positioned.groupBy("_rv_path", "_rv_block").agg(F.count(F.lit(1)).alias("_rv_n"))
+    right before the line feed is part of the line ending and is removed.
+
+    Row ids are consecutive inside a block, so a line's number is the block's offset (lines in
+    the file's earlier blocks) plus its id minus the block's first id, plus one. Only the small
+    per-block table is aggregated; the lines themselves are not shuffled.
+    """
+    blocks = positioned.groupBy("_rv_path", "_rv_block").agg(
+        F.count(F.lit(1)).alias("_rv_n"), F.min("_rv_pos").alias("_rv_first")
+    )
     earlier = Window.partitionBy("_rv_path").orderBy("_rv_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_rv_path", "_rv_block", F.coalesce(F.sum("_rv_n").over(earlier), F.lit(0)).alias("_rv_off"))
-    numbered = local.join(offsets, on=["_rv_path", "_rv_block"])
+    offsets = blocks.select(
+        "_rv_path", "_rv_block", "_rv_first", F.coalesce(F.sum("_rv_n").over(earlier), F.lit(0)).alias("_rv_off")
+    )
+    n_blocks = offsets.count()
+    right = F.broadcast(offsets) if n_blocks <= MAX_BROADCAST_BLOCKS else offsets
+    numbered = positioned.join(right, on=["_rv_path", "_rv_block"])
     return numbered.select(
         "_rv_path",
-        (F.col("_rv_off") + F.col("_rv_local")).cast("int").alias("line_no"),
+        (F.col("_rv_off") + F.col("_rv_pos") - F.col("_rv_first") + 1).cast("int").alias("line_no"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
 
