@@ -41,12 +41,17 @@ def write_click_time_quarantine(spark: SparkSession, table_dir: str, out_path: s
 
 
 def click_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Clicks, distinct users and distinct products per event type per one-minute window."""
-    clicks = _clicks(spark, table_dir).withColumn("ts", strict_utc_datetime("event_time")).filter(F.col("ts").isNotNull())
+    """Clicks, distinct users and distinct products per event type per one-minute window.
+
+    A redelivered click repeats its ``seq``, so counting distinct ``seq`` counts each click once
+    and no separate de-duplication shuffle is needed (the other two counts ignore copies anyway).
+    """
+    clicks = read_table(spark, table_dir, CLICK_LOG).withColumn("ts", strict_utc_datetime("event_time"))
     return (
-        clicks.groupBy(F.date_trunc("minute", "ts").alias("window_start"), "event_type")
+        clicks.filter(F.col("ts").isNotNull())
+        .groupBy(F.date_trunc("minute", "ts").alias("window_start"), "event_type")
         .agg(
-            F.count(F.lit(1)).alias("clicks"),
+            F.count_distinct("seq").alias("clicks"),
             F.count_distinct("user_id").alias("users"),
             F.count_distinct("product_id").alias("products"),
         )
