@@ -29,6 +29,12 @@ from pyspark.sql import functions as F
 #: window task sorts. 10 M narrow rows sort comfortably in one task with spilling.
 DEFAULT_ROWS_PER_BUCKET = 10_000_000
 
+#: Below this many rows per range, splitting further costs more than it parallelizes.
+MIN_ROWS_PER_BUCKET = 200_000
+
+#: Ranges per core of the session, once there are enough rows to fill them.
+BUCKETS_PER_CORE = 4
+
 #: Finest relative rank error asked of the quantile sketch (bucket sizes may vary by this much
 #: of all rows; the sketch stays small even for very many buckets).
 MIN_QUANTILE_ERROR = 1e-5
@@ -52,12 +58,19 @@ class Running:
 
 
 def add_order_bucket(df: DataFrame, order_col: str, name: str,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``name``: a bucket number that never decreases with ``order_col``, with about
-    ``rows_per_bucket`` rows per bucket. Costs one count-and-max pass and, for more than one
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, spread: bool = True) -> DataFrame:
+    """Add ``name``: a bucket number that never decreases with ``order_col``, with at most about
+    ``rows_per_bucket`` rows per bucket and, with ``spread`` and a large input, a few buckets per
+    core. Costs one count-and-max pass and, for more than one
     bucket, one approximate-quantile pass over ``order_col`` alone."""
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.max(order_col).alias("top")).first()
-    n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
+    n_rows = stats["n"]
+    # Enough ranges to bound each one and, with ``spread`` (one global order, nothing else to
+    # parallelize on), to keep every core busy once the input is large.
+    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_buckets = max(n_buckets, min(BUCKETS_PER_CORE * cores, math.ceil(n_rows / MIN_ROWS_PER_BUCKET)))
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         error = max(MIN_QUANTILE_ERROR, 0.25 / n_buckets)
@@ -147,7 +160,7 @@ def running_aggregates(
     if bucket is not None:
         data = df.withColumn(_BUCKET, F.col(bucket))
     else:
-        data = add_order_bucket(df, order_by[0], _BUCKET, rows_per_bucket)
+        data = add_order_bucket(df, order_by[0], _BUCKET, rows_per_bucket, spread=not keys)
     if keys:
         # One non-NULL struct key: NULL keys group together and the join stays a plain equi-join.
         # The key columns travel only inside it, so the range summaries need the same columns as
