@@ -75,8 +75,10 @@ def _explode_firings(per_window: DataFrame, win: list[str], with_times: bool) ->
     late_type = per_window.schema["late"].dataType
     empty = F.array().cast(late_type)
     first = F.when(F.col("ot_count") > 0, F.array(F.lit(None).cast(late_type.elementType))).otherwise(empty)
+    # The lists travel with each firing only when the firings list event times (the output then
+    # holds them anyway); sums need just the exploded item.
     fired = per_window.select(
-        *win, "ot_count", "ot_sum", *(["ot_items"] if with_times else []), "late",
+        *win, "ot_count", "ot_sum", *(["ot_items", "late"] if with_times else []),
         F.posexplode(F.concat(first, F.col("late"))).alias("pos", "item"),
     )
     w = Window.partitionBy(*win).orderBy("pos")
@@ -97,7 +99,7 @@ def _explode_firings(per_window: DataFrame, win: list[str], with_times: bool) ->
             F.transform("ot_items", lambda x: x["t"]),
             F.transform(F.slice("late", 1, late_count.cast("int")), lambda x: x["t"]),
         )
-        # slice needs a positive length; firing 1 has no late rows.
+        # Firing 1 has no late rows.
         times = F.when(late_count == 0, F.transform("ot_items", lambda x: x["t"])).otherwise(times)
         cols.append(times.alias("event_times"))
     return fired.select(*cols)
