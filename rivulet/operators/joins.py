@@ -26,11 +26,16 @@ def hot_values(df: DataFrame, column: str, support: float = 0.01) -> list:
 
 
 def salted_join(events: DataFrame, dim: DataFrame, keys: Sequence[str], hot_col: str, how: str = "left",
-                support: float = 0.01, salts: int = 16) -> DataFrame:
+                support: float = 0.01, salts: int = 16, hot_source: DataFrame | None = None) -> DataFrame:
     """``events.join(dim, keys, how)`` with hot values of ``hot_col`` (one of ``keys``) spread
-    over ``salts`` partitions. ``dim`` must hold at most one row per value of ``keys``."""
+    over ``salts`` partitions. ``dim`` must hold at most one row per value of ``keys``.
+
+    ``hot_source`` (a DataFrame with a ``hot_col`` column, typically a pruned scan of the raw
+    table) is where the hot values are looked up; it defaults to ``events`` itself, which
+    recomputes everything upstream of the join once more.
+    """
     keys = list(keys)
-    hot = hot_values(events, hot_col, support)
+    hot = hot_values(hot_source if hot_source is not None else events, hot_col, support)
     if not hot:
         return events.join(dim, on=keys, how=how)
     is_hot = F.col(hot_col).isin(hot)
