@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALT = "_rv_salt"
@@ -26,21 +26,31 @@ def hot_values(df: DataFrame, column: str, support: float = 0.01) -> list:
 
 
 def salted_join(events: DataFrame, dim: DataFrame, keys: Sequence[str], hot_col: str, how: str = "left",
-                support: float = 0.01, salts: int = 16, hot_source: DataFrame | None = None) -> DataFrame:
+                support: float = 0.01, salts: int = 16, hot_source: DataFrame | None = None,
+                dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """``events.join(dim, keys, how)`` with hot values of ``hot_col`` (one of ``keys``) spread
     over ``salts`` partitions. ``dim`` must hold at most one row per value of ``keys``.
 
     ``hot_source`` (a DataFrame with a ``hot_col`` column, typically a pruned scan of the raw
     table) is where the hot values are looked up; it defaults to ``events`` itself, which
     recomputes everything upstream of the join once more.
+
+    With ``dedupe_on``, event rows equal in those columns are copies (equal in every column) and
+    one of each is kept. Copies share keys and salt, so they meet in one partition of the join
+    and are dropped there, without a separate shuffle of the events.
     """
     keys = list(keys)
     hot = hot_values(hot_source if hot_source is not None else events, hot_col, support)
-    if not hot:
-        return events.join(dim, on=keys, how=how)
-    is_hot = F.col(hot_col).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(salts))).otherwise(F.lit(0))
+    if hot:
+        is_hot = F.col(hot_col).isin(hot)
+        salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(salts))).otherwise(F.lit(0))
+        copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    else:
+        salt, copies = F.lit(0), F.array(F.lit(0))
     salted_events = events.withColumn(_SALT, salt.cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn(_SALT, F.explode(copies))
-    return salted_events.join(salted_dim, on=[*keys, _SALT], how=how).drop(_SALT)
+    joined = salted_events.join(salted_dim, on=[*keys, _SALT], how=how)
+    if dedupe_on:
+        copy_rank = F.row_number().over(Window.partitionBy(*keys, _SALT, *dedupe_on).orderBy(*dedupe_on))
+        joined = joined.withColumn("_rv_copy", copy_rank).filter(F.col("_rv_copy") == 1).drop("_rv_copy")
+    return joined.drop(_SALT)

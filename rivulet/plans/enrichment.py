@@ -124,12 +124,12 @@ def broadcast_enrich_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every click with name and age from the current dimension; clicks of unknown users kept."""
     dim = latest_snapshot_rows(spark, table_dir).select("user_id", "user_name", "user_age")
     n_dim = dim.count()
-    clicks = _clicks(spark, table_dir).select(*CLICK_COLUMNS)
     if n_dim <= BROADCAST_DIMENSION_ROWS:
-        joined = clicks.join(F.broadcast(dim), on="user_id", how="left")
+        joined = _clicks(spark, table_dir).select(*CLICK_COLUMNS).join(F.broadcast(dim), on="user_id", how="left")
     else:
-        joined = salted_join(clicks, dim, ["user_id"], hot_col="user_id",
-                             hot_source=read_table(spark, table_dir, CLICK_LOG).select("user_id"))
+        raw = read_table(spark, table_dir, CLICK_LOG).select(*CLICK_COLUMNS)
+        joined = salted_join(raw, dim, ["user_id"], hot_col="user_id", hot_source=raw.select("user_id"),
+                             dedupe_on=["seq"])
     return joined.select(*CLICK_COLUMNS, "user_name", "user_age")
 
 
@@ -140,15 +140,16 @@ BROADCAST_ENRICH_LATEST_SQL = f"""WITH {_DIM_SQL},
     FROM c LEFT JOIN cur ON c.user_id = cur.user_id"""
 
 
-def enrich_clicks_with(clicks: DataFrame, snapshots: DataFrame, raw_clicks: DataFrame | None = None) -> DataFrame:
-    """Each click with its snapshot (the latest read loaded by its arrival), the matched user's
-    name and age, and a ``reason``: NULL when enriched, else ``no_snapshot`` or
-    ``unknown_user``. One join feeds both the enriched output and the reject output.
-    ``raw_clicks`` (the clicks before de-duplication) is scanned for hot users."""
-    assigned = assign_snapshot(clicks.select(*CLICK_COLUMNS, "arrival_ms"), "arrival_ms", snapshot_validity(snapshots))
+def enrich_clicks_with(clicks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each distinct click with its snapshot (the latest read loaded by its arrival), the
+    matched user's name and age, and a ``reason``: NULL when enriched, else ``no_snapshot`` or
+    ``unknown_user``. One join feeds both the enriched output and the reject output; redelivered
+    copies of a click (same ``seq``) are dropped inside that join's shuffle."""
+    raw = clicks.select(*CLICK_COLUMNS, "arrival_ms")
+    assigned = assign_snapshot(raw, "arrival_ms", snapshot_validity(snapshots))
     dim = snapshot_rows(snapshots).withColumn("_rv_hit", F.lit(True))
-    hot_source = raw_clicks.select("user_id") if raw_clicks is not None else None
-    joined = salted_join(assigned, dim, ["snapshot_id", "user_id"], hot_col="user_id", hot_source=hot_source)
+    joined = salted_join(assigned, dim, ["snapshot_id", "user_id"], hot_col="user_id",
+                         hot_source=raw.select("user_id"), dedupe_on=["seq"])
     reason = (
         F.when(F.col("snapshot_id").isNull(), F.lit("no_snapshot"))
         .when(F.col("_rv_hit").isNull(), F.lit("unknown_user"))
@@ -158,8 +159,7 @@ def enrich_clicks_with(clicks: DataFrame, snapshots: DataFrame, raw_clicks: Data
 
 def enrich_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
     """:func:`enrich_clicks_with` over the distinct clicks and all user snapshots."""
-    return enrich_clicks_with(_clicks(spark, table_dir), _snapshots(spark, table_dir),
-                              raw_clicks=read_table(spark, table_dir, CLICK_LOG))
+    return enrich_clicks_with(read_table(spark, table_dir, CLICK_LOG), _snapshots(spark, table_dir))
 
 
 def enriched_output(enriched: DataFrame) -> DataFrame:
@@ -216,12 +216,13 @@ def _user_key(user_id_col: str):
 def order_profile_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each order with the user's name and age from the snapshot in force when it arrived."""
     snaps = _snapshots(spark, table_dir)
-    orders = read_table(spark, table_dir, ORDER_EVENTS).dropDuplicates(["seq"])
+    orders = read_table(spark, table_dir, ORDER_EVENTS)
     orders = assign_snapshot(orders, "arrival_ms", snapshot_validity(snaps))
     dim = snapshot_rows(snaps).withColumnRenamed("user_id", "_rv_user_key")
     keyed = orders.withColumn("_rv_user_key", _user_key("user_id"))
-    raw_keys = read_table(spark, table_dir, ORDER_EVENTS).select(_user_key("user_id").alias("_rv_user_key"))
-    joined = salted_join(keyed, dim, ["snapshot_id", "_rv_user_key"], hot_col="_rv_user_key", hot_source=raw_keys)
+    # Redelivered copies (same seq) are dropped inside the join's shuffle.
+    joined = salted_join(keyed, dim, ["snapshot_id", "_rv_user_key"], hot_col="_rv_user_key",
+                         hot_source=keyed.select("_rv_user_key"), dedupe_on=["seq"])
     return joined.select("seq", "order_id", "user_id", "money", "event_ms", "snapshot_id", "user_name", "user_age")
 
 

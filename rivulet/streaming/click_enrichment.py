@@ -30,9 +30,8 @@ def click_enrichment_batch(spark: SparkSession, snapshots_path: str, root: str):
         meta = ledger.read(spark, "meta", batch_id - 1, _META).collect()
         last_seq = meta[0]["last_seq"] if meta else None
         fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
-        clicks = fresh.dropDuplicates(["seq"])
         snapshots = spark.read.parquet(snapshots_path)
-        enriched = enrich_clicks_with(clicks, snapshots, raw_clicks=batch).persist()
+        enriched = enrich_clicks_with(fresh, snapshots).persist()
         try:
             ledger.write(enriched_output(enriched), "enriched", batch_id)
             ledger.write(rejected_output(enriched), "rejected", batch_id)
