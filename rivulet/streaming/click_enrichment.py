@@ -18,9 +18,6 @@ from rivulet.streaming.ledger import BatchLedger
 
 CLICK_SCHEMA = "seq bigint, user_id string, event_time string, event_type string, product_id int, arrival_ms bigint"
 _META = "last_seq bigint"
-_ENRICHED = ("seq bigint, user_id string, event_time string, event_type string, product_id int, "
-             "user_name string, user_age int, snapshot_id bigint")
-_REJECTED = "seq bigint, user_id string, arrival_ms bigint, reason string"
 
 
 def click_enrichment_batch(spark: SparkSession, snapshots_path: str, root: str):
@@ -31,12 +28,10 @@ def click_enrichment_batch(spark: SparkSession, snapshots_path: str, root: str):
         last_seq = meta[0]["last_seq"] if meta else None
         fresh = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
         snapshots = spark.read.parquet(snapshots_path)
-        enriched = enrich_clicks_with(fresh, snapshots).persist()
-        try:
-            ledger.write(enriched_output(enriched), "enriched", batch_id)
-            ledger.write(rejected_output(enriched), "rejected", batch_id)
-        finally:
-            enriched.unpersist()
+        enriched = enrich_clicks_with(fresh, snapshots)
+        # One write: enriched and rejected clicks under their labels.
+        ledger.write(enriched.withColumn("label", F.when(F.col("reason").isNull(), "enriched").otherwise("rejected")),
+                     "clicks", batch_id)
         top = batch.agg(F.max("seq")).first()[0]
         new_last = max([v for v in (last_seq, top) if v is not None], default=None)
         ledger.write(spark.createDataFrame([(new_last,)], _META), "meta", batch_id)
@@ -53,9 +48,13 @@ def run_click_enrichment(spark: SparkSession, clicks_dir: str, snapshots_path: s
     query.awaitTermination()
 
 
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(BatchLedger(root).path("clicks"))
+
+
 def enriched_clicks(spark: SparkSession, root: str) -> DataFrame:
-    return BatchLedger(root).read_all(spark, "enriched", _ENRICHED).drop("batch_id")
+    return enriched_output(_labelled(spark, root).filter(F.col("label") == "enriched"))
 
 
 def rejected_clicks(spark: SparkSession, root: str) -> DataFrame:
-    return BatchLedger(root).read_all(spark, "rejected", _REJECTED).drop("batch_id")
+    return rejected_output(_labelled(spark, root).filter(F.col("label") == "rejected"))

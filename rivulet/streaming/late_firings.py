@@ -30,6 +30,9 @@ _STATE = ("user_id int, window_start_ms bigint, window_end_ms bigint, ot_count b
           "fired boolean, late_count bigint, late_sum bigint")
 _FIRINGS = "user_id int, window_start_ms bigint, window_end_ms bigint, firing_no int, row_count bigint, money_sum bigint"
 _WIN = ["user_id", "window_start_ms", "window_end_ms"]
+_CLASSIFIED = f"{ORDER_SCHEMA}, window_start_ms bigint, window_end_ms bigint, class string"
+_MERGED = ("user_id int, window_start_ms bigint, window_end_ms bigint, ot_count bigint, ot_sum bigint, fired boolean, "
+           "late_count bigint, late_sum bigint, b_late_count bigint, b_late_sum bigint")
 
 
 def _add(a, b):
@@ -51,64 +54,66 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
         new_last = max([v for v in (last_seq, stats["s"]) if v is not None], default=None)
 
         rows = batch.filter(usable)
-        classified = classify_lateness(rows, window_ms, delay_ms, lateness_ms, carry_in_hi=hi).persist()
-        try:
-            ledger.write(classified.filter(F.col("class") == TOO_LATE).select(*ORDER_SCHEMA_COLS), "late", batch_id)
-
-            previous = ledger.read(spark, "state", batch_id - 1, _STATE)
-            on_time = classified.filter(F.col("class") == ON_TIME).groupBy(*_WIN).agg(
-                F.count(F.lit(1)).alias("ot_count"), F.sum("money").cast("bigint").alias("ot_sum"),
-            )
-            late = classified.filter(F.col("class") == ALLOWED_LATE).select(*_WIN, "seq", "money")
-            late_totals = late.groupBy(*_WIN).agg(F.count(F.lit(1)).alias("b_late_count"),
-                                                   F.sum("money").cast("bigint").alias("b_late_sum"))
-            merged = (
-                previous.unionByName(on_time, allowMissingColumns=True)
-                .groupBy(*_WIN)
-                .agg(
-                    F.sum("ot_count").cast("bigint").alias("ot_count"),
-                    F.sum("ot_sum").cast("bigint").alias("ot_sum"),
-                    F.max(F.coalesce("fired", F.lit(False))).alias("fired"),
-                    F.coalesce(F.sum("late_count"), F.lit(0)).cast("bigint").alias("late_count"),
-                    F.sum("late_sum").cast("bigint").alias("late_sum"),
-                )
-                .join(late_totals, on=_WIN, how="full_outer")
-                .select(
-                    *_WIN, F.coalesce("ot_count", F.lit(0)).cast("bigint").alias("ot_count"), "ot_sum",
-                    F.coalesce("fired", F.lit(False)).alias("fired"), "late_count", "late_sum",
-                    "b_late_count", "b_late_sum",
-                )
-                .persist()
-            )
-            due = F.lit(False) if new_hi is None else F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms)
-            first = merged.filter(~F.col("fired") & (F.col("ot_count") > 0) & due).select(
-                *_WIN, F.lit(1).alias("firing_no"), F.col("ot_count").alias("row_count"), F.col("ot_sum").alias("money_sum"),
-            )
-            w = Window.partitionBy(*_WIN).orderBy("seq")
-            upto = w.rowsBetween(Window.unboundedPreceding, 0)
-            again = late.join(merged.select(*_WIN, "ot_count", "ot_sum", "late_count", "late_sum"), on=_WIN).select(
-                *_WIN,
-                (F.when(F.col("ot_count") > 0, 1).otherwise(0) + F.coalesce("late_count", F.lit(0))
-                 + F.row_number().over(w)).alias("firing_no"),
-                (F.col("ot_count") + F.coalesce("late_count", F.lit(0)) + F.count(F.lit(1)).over(upto)).alias("row_count"),
-                _add(_add(F.col("ot_sum"), F.col("late_sum")), F.sum("money").over(upto)).alias("money_sum"),
-            )
-            firings = first.unionByName(again).select(
-                *_WIN, F.col("firing_no").cast("int"), F.col("row_count").cast("bigint"), F.col("money_sum").cast("bigint"),
+        # The classified rows feed three outputs; they are written once as a table of this batch
+        # and read back (a written table also survives the loss of an executor).
+        labelled = classify_lateness(rows, window_ms, delay_ms, lateness_ms, carry_in_hi=hi)
+        ledger.write(labelled.select(*ORDER_SCHEMA_COLS, "window_start_ms", "window_end_ms", "class"), "classified",
+                     batch_id)
+        classified = ledger.read(spark, "classified", batch_id, _CLASSIFIED)
+        ledger.write(classified.filter(F.col("class") == TOO_LATE).select(*ORDER_SCHEMA_COLS), "late", batch_id)
+
+        previous = ledger.read(spark, "state", batch_id - 1, _STATE)
+        on_time = classified.filter(F.col("class") == ON_TIME).groupBy(*_WIN).agg(
+            F.count(F.lit(1)).alias("ot_count"), F.sum("money").cast("bigint").alias("ot_sum"),
+        )
+        late = classified.filter(F.col("class") == ALLOWED_LATE).select(*_WIN, "seq", "money")
+        late_totals = late.groupBy(*_WIN).agg(F.count(F.lit(1)).alias("b_late_count"),
+                                               F.sum("money").cast("bigint").alias("b_late_sum"))
+        merged = (
+            previous.unionByName(on_time, allowMissingColumns=True)
+            .groupBy(*_WIN)
+            .agg(
+                F.sum("ot_count").cast("bigint").alias("ot_count"),
+                F.sum("ot_sum").cast("bigint").alias("ot_sum"),
+                F.max(F.coalesce("fired", F.lit(False))).alias("fired"),
+                F.coalesce(F.sum("late_count"), F.lit(0)).cast("bigint").alias("late_count"),
+                F.sum("late_sum").cast("bigint").alias("late_sum"),
             )
-            ledger.write(firings, "firings", batch_id)
-
-            expired = F.lit(False) if new_hi is None else (
-                F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms + lateness_ms))
-            state = merged.filter(~expired).select(
-                *_WIN, "ot_count", "ot_sum", (F.col("fired") | ((F.col("ot_count") > 0) & due)).alias("fired"),
-                (F.coalesce("late_count", F.lit(0)) + F.coalesce("b_late_count", F.lit(0))).cast("bigint").alias("late_count"),
-                _add(F.col("late_sum"), F.col("b_late_sum")).cast("bigint").alias("late_sum"),
+            .join(late_totals, on=_WIN, how="full_outer")
+            .select(
+                *_WIN, F.coalesce("ot_count", F.lit(0)).cast("bigint").alias("ot_count"), "ot_sum",
+                F.coalesce("fired", F.lit(False)).alias("fired"), "late_count", "late_sum",
+                "b_late_count", "b_late_sum",
             )
-            ledger.write(state, "state", batch_id)
-            merged.unpersist()
-        finally:
-            classified.unpersist()
+        )
+        ledger.write(merged, "merged", batch_id)
+        merged = ledger.read(spark, "merged", batch_id, _MERGED)
+        due = F.lit(False) if new_hi is None else F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms)
+        first = merged.filter(~F.col("fired") & (F.col("ot_count") > 0) & due).select(
+            *_WIN, F.lit(1).alias("firing_no"), F.col("ot_count").alias("row_count"), F.col("ot_sum").alias("money_sum"),
+        )
+        w = Window.partitionBy(*_WIN).orderBy("seq")
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        again = late.join(merged.select(*_WIN, "ot_count", "ot_sum", "late_count", "late_sum"), on=_WIN).select(
+            *_WIN,
+            (F.when(F.col("ot_count") > 0, 1).otherwise(0) + F.coalesce("late_count", F.lit(0))
+             + F.row_number().over(w)).alias("firing_no"),
+            (F.col("ot_count") + F.coalesce("late_count", F.lit(0)) + F.count(F.lit(1)).over(upto)).alias("row_count"),
+            _add(_add(F.col("ot_sum"), F.col("late_sum")), F.sum("money").over(upto)).alias("money_sum"),
+        )
+        firings = first.unionByName(again).select(
+            *_WIN, F.col("firing_no").cast("int"), F.col("row_count").cast("bigint"), F.col("money_sum").cast("bigint"),
+        )
+        ledger.write(firings, "firings", batch_id)
+
+        expired = F.lit(False) if new_hi is None else (
+            F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms + lateness_ms))
+        state = merged.filter(~expired).select(
+            *_WIN, "ot_count", "ot_sum", (F.col("fired") | ((F.col("ot_count") > 0) & due)).alias("fired"),
+            (F.coalesce("late_count", F.lit(0)) + F.coalesce("b_late_count", F.lit(0))).cast("bigint").alias("late_count"),
+            _add(F.col("late_sum"), F.col("b_late_sum")).cast("bigint").alias("late_sum"),
+        )
+        ledger.write(state, "state", batch_id)
         ledger.write(spark.createDataFrame([(new_hi, new_last)], _META), "meta", batch_id)
 
     return process

@@ -29,6 +29,10 @@ class BatchLedger:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path(name, batch_id))
 
+    def read_batch(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame:
+        """The table ``name`` as written by ``batch_id`` (its schema read from the files)."""
+        return spark.read.parquet(self.path(name, batch_id))
+
     def read_all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """All batches of ``name`` with their ``batch_id`` (empty when none was written)."""
         try:

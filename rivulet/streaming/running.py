@@ -61,16 +61,19 @@ def keyed_running_batch(spark: SparkSession, root: str, keys: Sequence[str], spe
         merged = data.unionByName(seeds, allowMissingColumns=True)
         scan_specs = [Running(spec.name, "sum" if spec.func == "count" else spec.func, f"_rv_v_{spec.name}")
                       for spec in specs]
-        scanned = running_aggregates(merged, keys, [order_col], scan_specs, dedupe_on=[order_col]).persist()
-        try:
-            ledger.write(scanned.filter(~F.col("_rv_seed")).select(*out_cols), "rows", batch_id)
-            state = scanned.groupBy(*keys).agg(
-                *[F.max_by(F.col(s.name), F.col(order_col)).alias(s.name) for s in specs]
-            )
-            ledger.write(state.select(*keys, *[F.col(s.name).cast(_type_of(state_schema, s.name)).alias(s.name)
-                                               for s in specs]), "state", batch_id)
-        finally:
-            scanned.unpersist()
+        scanned = running_aggregates(merged, keys, [order_col], scan_specs, dedupe_on=[order_col])
+        # The output rows are written once and the new state is read from them (plus the keys
+        # this batch did not touch), so nothing is cached.
+        kept = list(dict.fromkeys([*out_cols, *keys, order_col, *[spec.name for spec in specs]]))
+        ledger.write(scanned.filter(~F.col("_rv_seed")).select(*kept), "rows", batch_id)
+        written = ledger.read_batch(spark, "rows", batch_id).select(*keys, order_col, *[spec.name for spec in specs])
+        carried = previous.select(*keys, F.lit(SEED_ORDER).cast("bigint").alias(order_col),
+                                  *[spec.name for spec in specs])
+        state = written.unionByName(carried).groupBy(*keys).agg(
+            *[F.max_by(F.col(spec.name), F.col(order_col)).alias(spec.name) for spec in specs]
+        )
+        ledger.write(state.select(*keys, *[F.col(spec.name).cast(_type_of(state_schema, spec.name)).alias(spec.name)
+                                           for spec in specs]), "state", batch_id)
         top = batch.agg(F.max(order_col)).first()[0]
         new_last = max([v for v in (last_seq, top) if v is not None], default=None)
         ledger.write(spark.createDataFrame([(new_last,)], _META), "meta", batch_id)

@@ -21,6 +21,7 @@ from rivulet.streaming.ledger import BatchLedger
 ORDER_SCHEMA = "seq bigint, order_id string, user_id int, money int, event_ms bigint, arrival_ms bigint"
 _WINDOWS = "user_id int, window_start_ms bigint, window_end_ms bigint, money_sum bigint"
 _META = "hi_ms bigint, last_seq bigint"
+_STATE = f"{_WINDOWS}, closed boolean"
 
 
 def window_spend_batch(spark: SparkSession, root: str, window_ms: int, delay_ms: int):
@@ -47,21 +48,19 @@ def window_spend_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
                 .groupBy("user_id", "window_start_ms", "window_end_ms")
                 .agg(F.sum("money").cast("bigint").alias("money_sum"))
             )
-            previous = ledger.read(spark, "open", batch_id - 1, _WINDOWS)
+            previous = ledger.read(spark, "windows", batch_id - 1, _STATE).filter(~F.col("closed")).drop("closed")
             merged = (
                 previous.unionByName(added)
                 .groupBy("user_id", "window_start_ms", "window_end_ms")
                 .agg(F.sum("money_sum").cast("bigint").alias("money_sum"))
             )
             if new_hi is None:
-                closed_cond = F.lit(False)
+                closed = F.lit(False)
             else:
-                closed_cond = F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms)
-            merged = merged.persist()
-            ledger.write(merged.filter(closed_cond), "fired", batch_id)
-            ledger.write(merged.filter(~closed_cond), "open", batch_id)
+                closed = F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms)
+            # One table per batch: windows closed in this batch are final, the others stay open.
+            ledger.write(merged.withColumn("closed", closed), "windows", batch_id)
             ledger.write(spark.createDataFrame([(new_hi, new_last)], _META), "meta", batch_id)
-            merged.unpersist()
         finally:
             batch.unpersist()
 
@@ -88,6 +87,7 @@ def run_window_spend_stream(spark: SparkSession, source_dir: str, root: str, che
 def window_spend_results(spark: SparkSession, root: str) -> DataFrame:
     """Emitted windows plus the windows still open after the last batch (fired at end of input)."""
     ledger = BatchLedger(root)
-    fired = ledger.read_all(spark, "fired", _WINDOWS).drop("batch_id")
-    still_open = ledger.latest(spark, "open", _WINDOWS)
+    everything = ledger.read_all(spark, "windows", _STATE)
+    fired = everything.filter(F.col("closed")).drop("batch_id", "closed")
+    still_open = ledger.latest(spark, "windows", _STATE).filter(~F.col("closed")).drop("closed")
     return fired.unionByName(still_open).select("user_id", *window_bounds(), "money_sum")
