@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.columns import utc_hhmmss
 from rivulet.operators.lateness import classify_lateness
 from rivulet.operators.windows import kept_rows, window_bounds
 from rivulet.streaming.ledger import BatchLedger
@@ -22,11 +23,15 @@ ORDER_SCHEMA = "seq bigint, order_id string, user_id int, money int, event_ms bi
 _WINDOWS = "user_id int, window_start_ms bigint, window_end_ms bigint, money_sum bigint"
 _META = "hi_ms bigint, last_seq bigint"
 _STATE = f"{_WINDOWS}, closed boolean"
+_ITEMS = "items array<struct<seq:bigint,t:string>>"
+_STATE_WITH_TIMES = f"{_WINDOWS}, {_ITEMS}, closed boolean"
 
 
-def window_spend_batch(spark: SparkSession, root: str, window_ms: int, delay_ms: int):
-    """The ``foreachBatch`` function of the job, writing under ``root``."""
+def window_spend_batch(spark: SparkSession, root: str, window_ms: int, delay_ms: int, with_times: bool = False):
+    """The ``foreachBatch`` function of the job, writing under ``root``. With ``with_times`` each
+    window also keeps the ``(seq, HH:mm:ss)`` of its rows, for :func:`window_times_results`."""
     ledger = BatchLedger(root)
+    state_schema = _STATE_WITH_TIMES if with_times else _STATE
 
     def process(batch: DataFrame, batch_id: int) -> None:
         meta = ledger.read(spark, "meta", batch_id - 1, _META).collect()
@@ -43,17 +48,14 @@ def window_spend_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
             new_last = max([v for v in (last_seq, stats["s"]) if v is not None], default=None)
 
             classified = classify_lateness(rows, window_ms, delay_ms, carry_in_hi=hi)
-            added = (
-                kept_rows(classified)
-                .groupBy("user_id", "window_start_ms", "window_end_ms")
-                .agg(F.sum("money").cast("bigint").alias("money_sum"))
-            )
-            previous = ledger.read(spark, "windows", batch_id - 1, _STATE).filter(~F.col("closed")).drop("closed")
-            merged = (
-                previous.unionByName(added)
-                .groupBy("user_id", "window_start_ms", "window_end_ms")
-                .agg(F.sum("money_sum").cast("bigint").alias("money_sum"))
-            )
+            sums = [F.sum("money").cast("bigint").alias("money_sum")]
+            merges = [F.sum("money_sum").cast("bigint").alias("money_sum")]
+            if with_times:
+                sums.append(F.collect_list(F.struct("seq", utc_hhmmss("event_ms").alias("t"))).alias("items"))
+                merges.append(F.flatten(F.collect_list("items")).alias("items"))
+            added = kept_rows(classified).groupBy("user_id", "window_start_ms", "window_end_ms").agg(*sums)
+            previous = ledger.read(spark, "windows", batch_id - 1, state_schema).filter(~F.col("closed")).drop("closed")
+            merged = previous.unionByName(added).groupBy("user_id", "window_start_ms", "window_end_ms").agg(*merges)
             if new_hi is None:
                 closed = F.lit(False)
             else:
@@ -84,10 +86,23 @@ def run_window_spend_stream(spark: SparkSession, source_dir: str, root: str, che
     query.awaitTermination()
 
 
-def window_spend_results(spark: SparkSession, root: str) -> DataFrame:
+def _final_windows(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Emitted windows plus the windows still open after the last batch (fired at end of input)."""
     ledger = BatchLedger(root)
-    everything = ledger.read_all(spark, "windows", _STATE)
-    fired = everything.filter(F.col("closed")).drop("batch_id", "closed")
-    still_open = ledger.latest(spark, "windows", _STATE).filter(~F.col("closed")).drop("closed")
-    return fired.unionByName(still_open).select("user_id", *window_bounds(), "money_sum")
+    fired = ledger.read_all(spark, "windows", schema).filter(F.col("closed")).drop("batch_id", "closed")
+    still_open = ledger.latest(spark, "windows", schema).filter(~F.col("closed")).drop("closed")
+    return fired.unionByName(still_open)
+
+
+def window_spend_results(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per user and window: the emitted windows plus those still open."""
+    return _final_windows(spark, root, _STATE).select("user_id", *window_bounds(), "money_sum")
+
+
+def window_times_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and window, ``[HH:mm:ss~HH:mm:ss)`` and the event times of its rows in arrival
+    order, from a run with ``with_times``."""
+    windows = _final_windows(spark, root, _STATE_WITH_TIMES)
+    label = F.concat(F.lit("["), utc_hhmmss("window_start_ms"), F.lit("~"), utc_hhmmss("window_end_ms"), F.lit(")"))
+    return windows.select("user_id", *window_bounds(), label.alias("window_label"),
+                          F.transform(F.array_sort("items"), lambda x: x["t"]).alias("event_times"))
