@@ -234,10 +234,22 @@ LATE_WINDOW_REPORT_SQL = f"""SELECT user_id, window_start, window_end, firing_no
 
 def write_late_window_report(spark: SparkSession, table_dir: str, out_dir: str) -> dict[str, str]:
     """Write the main output (firings) and the late output (too-late rows, unchanged) as two
-    Parquet tables under their labels. Returns label -> path."""
+    Parquet tables under their labels. Returns label -> path.
+
+    Rows are classified once; the classified rows are checkpointed to the session's checkpoint
+    folder (lineage cut, safe against lost executors) and both outputs are built from them.
+    """
+    from rivulet.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    classified = classify_lateness(order_events(spark, table_dir), 5 * SECOND, 3 * SECOND, 3 * SECOND)
+    classified = classified.withColumn("t", utc_hhmmss("event_ms")).checkpoint()
     paths = {"main": f"{out_dir.rstrip('/')}/label=main", "late": f"{out_dir.rstrip('/')}/label=late"}
-    late_window_report(spark, table_dir).write.mode("overwrite").parquet(paths["main"])
-    late_order_rows(spark, table_dir).write.mode("overwrite").parquet(paths["late"])
+    firings = window_firings(classified, ["user_id"], time_text_col="t")
+    firings.select("user_id", *window_bounds(), "firing_no", "row_count", "event_times") \
+        .write.mode("overwrite").parquet(paths["main"])
+    classified.filter(F.col("class") == TOO_LATE).select("seq", "order_id", "user_id", "money", "event_ms", "arrival_ms") \
+        .write.mode("overwrite").parquet(paths["late"])
     return paths
 
 
