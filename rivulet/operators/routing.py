@@ -42,11 +42,15 @@ def tagged_union(sides: Sequence[tuple[str, DataFrame, str]], tag_col: str = "si
     return out
 
 
-def partition_profile(df: DataFrame, phase: str) -> DataFrame:
-    """Rows per partition (parallel task) of ``df``: ``phase``, ``task``, ``rows``."""
-    return (
+def partition_profile(df: DataFrame, phase: str, tasks: int | None = None) -> DataFrame:
+    """Rows per partition (parallel task) of ``df``: ``phase``, ``task``, ``rows``. With ``tasks``
+    (the partition count), tasks that received no row are listed with 0 rows."""
+    counts = (
         df.select(F.spark_partition_id().alias("task"))
         .groupBy("task")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(phase).alias("phase"), "task", "rows")
     )
+    if tasks is not None:
+        every = df.sparkSession.range(tasks).select(F.col("id").cast("int").alias("task"))
+        counts = every.join(counts, on="task", how="left").select("task", F.coalesce("rows", F.lit(0)).alias("rows"))
+    return counts.select(F.lit(phase).alias("phase"), "task", "rows")

@@ -144,7 +144,7 @@ def rebalance_partition_profile(spark: SparkSession, table_dir: str, tasks: int
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = events.repartition(n, "user_id")
     spread = keyed.repartition(n)
-    return partition_profile(keyed, "by_key").unionByName(partition_profile(spread, "rebalanced"))
+    return partition_profile(keyed, "by_key", n).unionByName(partition_profile(spread, "rebalanced", n))
 
 
 def dedupe_order_replays(spark: SparkSession, table_dir: str) -> DataFrame:
