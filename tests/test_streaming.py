@@ -190,3 +190,23 @@ def test_late_firings_stream_equals_batch(spark, sf001, tmp_path, n_files):
     assert compare.same_bag(compare.spark_rows(got)[1], compare.spark_rows(want)[1])
     assert compare.same_bag(compare.spark_rows(late_rows(spark, root))[1],
                             compare.spark_rows(event_time.late_order_rows(spark, sf001))[1])
+
+
+def test_sensor_arrival_windows_stream(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.plans import sensors
+    from rivulet.streaming.sensor_windows import run_sensor_windows
+
+    lines = spark.read.parquet(os.path.join(odd_dir, "sensor_lines.parquet")).dropDuplicates(["seq"])
+    landing = land_in_order(spark, lines, "arrival_ms", 3, tmp_path, "sensors")
+    out, bad, ckpt = str(tmp_path / "sums"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
+    run_sensor_windows(spark, landing, out, bad, ckpt)
+    got = compare.spark_rows(spark.read.parquet(out))[1]
+    want = sensors.sensor_processing_time_sum(spark, odd_dir)
+    # Windows still open when input stops are not emitted yet; every emitted one is final.
+    last_end = spark.read.parquet(out).agg(F.max("window_end")).first()[0]
+    closed = compare.spark_rows(want.filter(F.col("window_end") <= F.lit(last_end)))[1]
+    assert got and compare.same_bag(got, closed)
+    rejected = spark.read.parquet(bad).count()
+    assert rejected == sensors.parse_sensor_lines(spark, odd_dir).filter(F.col("status") != "ok").count()
