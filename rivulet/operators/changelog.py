@@ -37,6 +37,13 @@ def running_changelog(df: DataFrame, keys: Sequence[str], value_col: str, out_co
         dedupe_on=[order_col] if dedupe else None,
         rows_per_bucket=rows_per_bucket,
     )
+    return changelog_messages(scanned, keys, order_col, out_col)
+
+
+def changelog_messages(scanned: DataFrame, keys: Sequence[str], order_col: str, out_col: str) -> DataFrame:
+    """Messages from rows carrying ``_rv_old`` (value before the row), ``_rv_new`` (value after
+    it) and ``_rv_prior`` (the key's earlier rows): ``(order_col, is_add, *keys, out_col)``."""
+    keys = list(keys)
     old, new = F.col("_rv_old").cast("bigint"), F.col("_rv_new").cast("bigint")
     empty = F.array().cast("array<struct<is_add:boolean,v:bigint>>")
     msgs = (

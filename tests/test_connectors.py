@@ -11,8 +11,7 @@ from rivulet.operators.enrich import assign_snapshot, snapshot_rows, snapshot_va
 from rivulet.operators.scan import Running
 from rivulet.sources.connectors import append_jdbc_snapshot, sequence
 from rivulet.streaming.offset_ingest import ingested_records, landed_records, offset_ingest_batch, run_offset_ingest
-from rivulet.streaming.running import keyed_running_batch, run_keyed_running
-from rivulet.streaming.ledger import BatchLedger
+from rivulet.streaming.running import keyed_running_batch, run_keyed_running, running_state
 from test_streaming import CrashAfter
 
 DERBY = "jdbc:derby:memory:rivulet_dim;create=true"
@@ -74,8 +73,8 @@ def test_running_totals_resume_to_count_15_sum_120(spark, tmp_path):
     landing = _offset_files(spark, tmp_path)
     root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     specs = [Running("rows", "count"), Running("total", "sum", "offset")]
-    fn = CrashAfter(keyed_running_batch(spark, root, ["topic"], specs, "topic string, rows bigint, total bigint",
-                                        ["offset", "topic", "rows", "total"], order_col="offset"), {0, 1}, str(tmp_path))
+    fn = CrashAfter(keyed_running_batch(spark, root, ["topic"], specs, ["offset", "topic", "rows", "total"],
+                                        order_col="offset"), {0, 1}, str(tmp_path))
 
     def stream():
         return landed_records(spark, landing)
@@ -84,5 +83,5 @@ def test_running_totals_resume_to_count_15_sum_120(spark, tmp_path):
         with pytest.raises(StreamingQueryException):
             run_keyed_running(spark, stream(), fn, ckpt)
     run_keyed_running(spark, stream(), fn, ckpt)
-    final = BatchLedger(root).latest(spark, "state", "topic string, rows bigint, total bigint").collect()
+    final = running_state(spark, root).collect()
     assert [(r.rows, r.total) for r in final] == [(15, 120)]

@@ -114,7 +114,7 @@ def test_keyed_running_max_stream_equals_batch(spark, odd_dir, tmp_path):
     landing = land_in_order(spark, events, "seq", 3, tmp_path, "orders")
     root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     fn = keyed_running_batch(spark, root, ["user_id"], [Running("max_money", "max", "money")],
-                             "user_id int, max_money int", ["seq", "user_id", "money", "max_money"])
+                             ["seq", "user_id", "money", "max_money"])
 
     def stream():
         return (spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(landing)
@@ -210,3 +210,35 @@ def test_sensor_arrival_windows_stream(spark, odd_dir, tmp_path):
     assert got and compare.same_bag(got, closed)
     rejected = spark.read.parquet(bad).count()
     assert rejected == sensors.parse_sensor_lines(spark, odd_dir).filter(F.col("status") != "ok").count()
+
+
+@pytest.mark.parametrize("table,keys,value,out,target", [
+    ("order_events", ["user_id"], "money", "money_sum", None),
+    ("order_events", ["user_id"], "money", "money_sum", 2),
+    ("word_freq", ["word"], "frequency", "frequency", None),
+])
+def test_changelog_stream_equals_batch(spark, odd_dir, tmp_path, table, keys, value, out, target):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.changelog import having_equal, running_changelog
+    from rivulet.streaming.running import changelog_batch, run_keyed_running, running_rows
+
+    src = spark.read.parquet(os.path.join(odd_dir, f"{table}.parquet"))
+    if table == "order_events":
+        src = src.filter(F.col("user_id").isNotNull())
+    landing = land_in_order(spark, src, "seq", 3, tmp_path, table)
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fn = CrashAfter(changelog_batch(spark, root, keys, value, out, target=target), {1}, str(tmp_path))
+
+    def stream():
+        return spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    with pytest.raises(StreamingQueryException):
+        run_keyed_running(spark, stream(), fn, ckpt)
+    run_keyed_running(spark, stream(), fn, ckpt)
+    key_types = ", ".join(f"{k} {src.schema[k].dataType.simpleString()}" for k in keys)
+    got = running_rows(spark, root, f"seq bigint, is_add boolean, {key_types}, {out} bigint")
+    want = running_changelog(src, keys, value, out, dedupe=True)
+    if target is not None:
+        want = having_equal(want, out, target)
+    assert compare.same_bag(compare.spark_rows(got)[1], compare.spark_rows(want)[1])
