@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ class BatchLedger:
         """All batches of ``name`` with their ``batch_id`` (empty when none was written)."""
         try:
             return spark.read.schema(f"{schema}, batch_id bigint").parquet(self.path(name))
-        except Exception as err:  # the folder does not exist before the first batch
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            # The folder does not exist before the first batch has written it.
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return spark.createDataFrame([], f"{schema}, batch_id bigint")
             raise
 
