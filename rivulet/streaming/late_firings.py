@@ -145,3 +145,11 @@ def late_firing_results(spark: SparkSession, root: str) -> DataFrame:
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """The late output: too-late rows, unchanged."""
     return BatchLedger(root).read_all(spark, "late", ORDER_SCHEMA).drop("batch_id")
+
+
+def late_firing_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """The firings so far as retract-and-add messages per window (see
+    :func:`rivulet.operators.windows.firing_changelog`)."""
+    from rivulet.operators.windows import firing_changelog
+
+    return firing_changelog(late_firing_results(spark, root), ["user_id"])

@@ -190,6 +190,12 @@ def test_late_firings_stream_equals_batch(spark, sf001, tmp_path, n_files):
     assert compare.same_bag(compare.spark_rows(got)[1], compare.spark_rows(want)[1])
     assert compare.same_bag(compare.spark_rows(late_rows(spark, root))[1],
                             compare.spark_rows(event_time.late_order_rows(spark, sf001))[1])
+    from rivulet.streaming.late_firings import late_firing_changelog
+
+    log = late_firing_changelog(spark, root).select(
+        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "change_no", "is_add", "money_sum")
+    assert compare.same_bag(compare.spark_rows(log)[1],
+                            compare.spark_rows(event_time.window_firing_changelog(spark, sf001))[1])
 
 
 def test_sensor_arrival_windows_stream(spark, odd_dir, tmp_path):
