@@ -53,3 +53,12 @@ def test_plan_has_one_exchange_of_the_input_and_a_bounded_broadcast(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_running_max_and_sum_per_city(spark):
+    rows = [(1, "北京", 1), (2, "上海", 3), (3, "上海", 2), (4, "上海", 5), (5, "北京", 8), (6, "北京", 3)]
+    df = spark.createDataFrame(rows, "seq bigint, city string, value bigint")
+    out = running_aggregates(df, ["city"], ["seq"], [Running("max", "max", "value"), Running("sum", "sum", "value")],
+                             rows_per_bucket=2)
+    got = [(r.max, r.sum) for r in out.orderBy("seq").collect()]
+    assert got == [(1, 1), (3, 3), (3, 5), (5, 10), (8, 9), (8, 12)]
