@@ -49,3 +49,13 @@ def test_kafka_messages_are_one_to_total_per_word(spark, odd_dir):
     model = Counter(w for line in _topic_lines(odd_dir) for w in java_split_space(line))
     got = sorted((r.word, r["count"], r.value) for r in text.kafka_word_count(spark, odd_dir).collect())
     assert got == sorted((w, n, f"{w}:{n}") for w, k in model.items() for n in range(1, k + 1))
+
+
+def test_word_counts_on_three_lines(spark, tmp_path):
+    lines = [(1, "f.txt", 1, "hello java", 0), (2, "f.txt", 2, "hello jvm", 0), (3, "f.txt", 3, "hello you", 0)]
+    spark.createDataFrame(lines, "seq bigint, file_name string, line_no int, line string, arrival_ms bigint") \
+        .write.parquet(str(tmp_path / "text_lines.parquet"))
+    totals = {r.word: r["count"] for r in text.batch_word_count(spark, str(tmp_path)).collect()}
+    assert totals == {"hello": 3, "java": 1, "jvm": 1, "you": 1}
+    running = [r.rendered for r in text.stream_word_count(spark, str(tmp_path)).orderBy("seq", "token_no").collect()]
+    assert running == ["hello:1", "java:1", "hello:2", "jvm:1", "hello:3", "you:1"]
