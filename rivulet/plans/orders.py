@@ -11,6 +11,7 @@ from rivulet.operators.scan import Running, running_aggregates
 from rivulet.plans._common import ORDER_COLUMNS, order_events
 from rivulet.sources.tables import CLICK_LOG, ORDER_EVENTS, read_table
 
+# The ASCII letters, upper and lower case: order ids are compared with only these lower-cased.
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
