@@ -248,3 +248,24 @@ def test_changelog_stream_equals_batch(spark, odd_dir, tmp_path, table, keys, va
     if target is not None:
         want = having_equal(want, out, target)
     assert compare.same_bag(compare.spark_rows(got)[1], compare.spark_rows(want)[1])
+
+
+def test_topic_decode_stream_equals_batch(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.plans import text
+    from rivulet.streaming.offset_ingest import landed_records
+    from rivulet.streaming.topic_decode import run_topic_decode
+
+    records = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet"))
+    # One record with bytes that are not UTF-8, made up for the test.
+    broken = spark.createDataFrame([("lines.raw", 99, 0, None, b"ab\xff\xfecd", None)], records.schema)
+    records = records.unionByName(broken)
+    records.write.parquet(str(tmp_path / "tables" / "topic_messages.parquet"))
+    landing = land_in_order(spark, records, "offset", 3, tmp_path, "records")
+    lines, bad, ckpt = str(tmp_path / "lines"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
+    run_topic_decode(spark, landed_records(spark, landing), lines, bad, ckpt)
+    batch = text.decode_topic_lines(spark, str(tmp_path / "tables"))
+    assert compare.same_bag(compare.spark_rows(spark.read.parquet(lines))[1],
+                            compare.spark_rows(batch.filter(F.col("status") != "invalid"))[1])
+    assert spark.read.parquet(bad).count() == batch.filter(F.col("status") == "invalid").count() > 0
