@@ -48,3 +48,16 @@ def test_assign_plan_has_no_join_for_few_snapshots(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
     assert out.filter(F.col("snapshot_id").isNull()).count() == 1
+
+
+def test_both_lookups_agree_on_all_clicks(spark, sf001):
+    import os
+
+    import compare
+
+    snaps = spark.read.parquet(os.path.join(sf001, "user_snapshots.parquet"))
+    clicks = spark.read.parquet(os.path.join(sf001, "click_log.parquet")).select("seq", "arrival_ms")
+    validity = snapshot_validity(snaps)
+    tree = assign_snapshot(clicks, "arrival_ms", validity)
+    scan = assign_snapshot(clicks, "arrival_ms", validity, max_inline=0)
+    assert compare.same_bag(compare.spark_rows(tree)[1], compare.spark_rows(scan)[1])
