@@ -1,12 +1,13 @@
 """Tumbling event-time windows with Spark's own watermark (``withWatermark`` + ``window``).
 
-This is the cheapest streaming form: the state is one partial sum per open window, evicted when
-Spark's watermark (the highest event time of earlier micro-batches minus the delay) passes the
-window end, and results are appended once per window. It decides lateness per micro-batch and
-per window rather than per record, so it can accept rows that the exact per-record rule of
-:mod:`rivulet.operators.lateness` drops (a row for a window that has not been evicted yet is
-kept). Windows still open when input stops are not emitted until later data moves the
-watermark. Use :mod:`rivulet.streaming.window_spend` when results must equal the batch job.
+This is the cheapest streaming form: the state is one partial sum per open window (and the
+recent record ids for de-duplication), evicted when Spark's watermark (the highest event time
+of earlier micro-batches minus the delay) passes, and results are appended once per window.
+Spark decides lateness per micro-batch against that watermark: a record whose event time is
+behind it is dropped, even when the exact per-record rule of :mod:`rivulet.operators.lateness`
+(which compares the window end, not the record's time) would keep it. Windows still open when
+input stops are not emitted until later data moves the watermark. Use
+:mod:`rivulet.streaming.window_spend` when results must equal the batch job.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 
 
 def native_window_spend(orders: DataFrame, window: str = "5 seconds", delay: str = "3 seconds") -> DataFrame:
-    """Spend per user per tumbling event-time window, with Spark's watermark."""
+    """Spend per user per tumbling event-time window, with Spark's watermark; redelivered copies
+    (same ``seq``) count once."""
     timed = orders.filter(F.col("user_id").isNotNull() & F.col("event_ms").isNotNull()).withColumn(
         "event_time", F.timestamp_millis("event_ms")
     )
+    # Copies share seq and event time, so de-duplicating on both drops them exactly while the
+    # watermark lets Spark evict the de-duplication state.
     return (
         timed.withWatermark("event_time", delay)
+        .dropDuplicates(["seq", "event_time"])
         .groupBy("user_id", F.window("event_time", window))
         .agg(F.sum("money").cast("bigint").alias("money_sum"))
         .select("user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -165,8 +165,9 @@ def test_native_watermark_windows(spark, tmp_path):
 
     got = {(r.user_id, calendar.timegm(r.window_start.timetuple()) * 1000 - base): r.money_sum
            for r in spark.read.parquet(out).collect()}
-    # Row 8 reaches window [0, 5) before Spark evicts it (43); the exact rule with no lateness gives 41.
-    assert got == {(0, 0): 43, (1, 0): 20, (0, 5000): 40, (1, 5000): 62, (0, 10000): 60}
+    # Spark drops records behind its watermark: rows 8, 10, 11 and 12. The exact rule with no
+    # lateness also drops 8, 10 and 12 (41 for user 0's first window) but keeps row 11 (62, not 55).
+    assert got == {(0, 0): 41, (1, 0): 20, (0, 5000): 40, (1, 5000): 55, (0, 10000): 60}
 
 
 @pytest.mark.parametrize("n_files", [1, 6])
