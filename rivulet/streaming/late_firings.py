@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.columns import utc_hhmmss
 from rivulet.operators.lateness import ALLOWED_LATE, ON_TIME, TOO_LATE, classify_lateness
 from rivulet.streaming.ledger import BatchLedger
 from rivulet.streaming.window_spend import ORDER_SCHEMA
@@ -30,9 +31,22 @@ _STATE = ("user_id int, window_start_ms bigint, window_end_ms bigint, ot_count b
           "fired boolean, late_count bigint, late_sum bigint")
 _FIRINGS = "user_id int, window_start_ms bigint, window_end_ms bigint, firing_no int, row_count bigint, money_sum bigint"
 _WIN = ["user_id", "window_start_ms", "window_end_ms"]
-_CLASSIFIED = f"{ORDER_SCHEMA}, window_start_ms bigint, window_end_ms bigint, class string"
+_CLASSIFIED = f"{ORDER_SCHEMA}, window_start_ms bigint, window_end_ms bigint, class string, t string"
+_ITEMS = "array<struct<seq:bigint,t:string>>"
 _MERGED = ("user_id int, window_start_ms bigint, window_end_ms bigint, ot_count bigint, ot_sum bigint, fired boolean, "
            "late_count bigint, late_sum bigint, b_late_count bigint, b_late_sum bigint")
+_STATE_T = f"{_STATE}, ot_items {_ITEMS}, late_items {_ITEMS}"
+_MERGED_T = f"{_MERGED}, ot_items {_ITEMS}, late_items {_ITEMS}, b_late_items {_ITEMS}"
+_FIRINGS_T = f"{_FIRINGS}, event_times array<string>"
+
+
+def _items_or_empty(name: str):
+    return F.coalesce(F.col(name), F.array().cast(_ITEMS)).alias(name)
+
+
+def _times(items):
+    """The times of ``(seq, t)`` items in arrival order."""
+    return F.transform(F.array_sort(items), lambda x: x["t"])
 
 
 def _add(a, b):
@@ -40,8 +54,14 @@ def _add(a, b):
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
-def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms: int, lateness_ms: int):
+def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms: int, lateness_ms: int,
+                       with_times: bool = False):
+    """The ``foreachBatch`` function. With ``with_times`` every firing also lists the HH:mm:ss
+    event times of all rows accepted by then, in arrival order (the window's items are kept in
+    its state until it expires)."""
     ledger = BatchLedger(root)
+    state_schema = _STATE_T if with_times else _STATE
+    merged_schema = _MERGED_T if with_times else _MERGED
 
     def process(batch: DataFrame, batch_id: int) -> None:
         meta = ledger.read(spark, "meta", batch_id - 1, _META).collect()
@@ -57,18 +77,21 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
         # The classified rows feed three outputs; they are written once as a table of this batch
         # and read back (a written table also survives the loss of an executor).
         labelled = classify_lateness(rows, window_ms, delay_ms, lateness_ms, carry_in_hi=hi)
-        ledger.write(labelled.select(*ORDER_SCHEMA_COLS, "window_start_ms", "window_end_ms", "class"), "classified",
-                     batch_id)
+        ledger.write(labelled.select(*ORDER_SCHEMA_COLS, "window_start_ms", "window_end_ms", "class",
+                                     utc_hhmmss("event_ms").alias("t")), "classified", batch_id)
         classified = ledger.read(spark, "classified", batch_id, _CLASSIFIED)
         ledger.write(classified.filter(F.col("class") == TOO_LATE).select(*ORDER_SCHEMA_COLS), "late", batch_id)
 
-        previous = ledger.read(spark, "state", batch_id - 1, _STATE)
-        on_time = classified.filter(F.col("class") == ON_TIME).groupBy(*_WIN).agg(
-            F.count(F.lit(1)).alias("ot_count"), F.sum("money").cast("bigint").alias("ot_sum"),
-        )
-        late = classified.filter(F.col("class") == ALLOWED_LATE).select(*_WIN, "seq", "money")
-        late_totals = late.groupBy(*_WIN).agg(F.count(F.lit(1)).alias("b_late_count"),
-                                               F.sum("money").cast("bigint").alias("b_late_sum"))
+        previous = ledger.read(spark, "state", batch_id - 1, state_schema)
+        item = F.struct("seq", "t")
+        ot_aggs = [F.count(F.lit(1)).alias("ot_count"), F.sum("money").cast("bigint").alias("ot_sum")]
+        late_aggs = [F.count(F.lit(1)).alias("b_late_count"), F.sum("money").cast("bigint").alias("b_late_sum")]
+        if with_times:
+            ot_aggs.append(F.collect_list(item).alias("ot_items"))
+            late_aggs.append(F.collect_list(item).alias("b_late_items"))
+        on_time = classified.filter(F.col("class") == ON_TIME).groupBy(*_WIN).agg(*ot_aggs)
+        late = classified.filter(F.col("class") == ALLOWED_LATE).select(*_WIN, "seq", "money", "t")
+        late_totals = late.groupBy(*_WIN).agg(*late_aggs)
         merged = (
             previous.unionByName(on_time, allowMissingColumns=True)
             .groupBy(*_WIN)
@@ -78,31 +101,40 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
                 F.max(F.coalesce("fired", F.lit(False))).alias("fired"),
                 F.coalesce(F.sum("late_count"), F.lit(0)).cast("bigint").alias("late_count"),
                 F.sum("late_sum").cast("bigint").alias("late_sum"),
+                *([F.flatten(F.collect_list("ot_items")).alias("ot_items"),
+                   F.flatten(F.collect_list("late_items")).alias("late_items")] if with_times else []),
             )
             .join(late_totals, on=_WIN, how="full_outer")
             .select(
                 *_WIN, F.coalesce("ot_count", F.lit(0)).cast("bigint").alias("ot_count"), "ot_sum",
                 F.coalesce("fired", F.lit(False)).alias("fired"), "late_count", "late_sum",
                 "b_late_count", "b_late_sum",
+                *([_items_or_empty("ot_items"), _items_or_empty("late_items"), _items_or_empty("b_late_items")]
+                  if with_times else []),
             )
         )
         ledger.write(merged, "merged", batch_id)
-        merged = ledger.read(spark, "merged", batch_id, _MERGED)
+        merged = ledger.read(spark, "merged", batch_id, merged_schema)
         due = F.lit(False) if new_hi is None else F.lit(new_hi) >= F.col("window_end_ms") + F.lit(delay_ms)
         first = merged.filter(~F.col("fired") & (F.col("ot_count") > 0) & due).select(
             *_WIN, F.lit(1).alias("firing_no"), F.col("ot_count").alias("row_count"), F.col("ot_sum").alias("money_sum"),
+            *([_times(F.col("ot_items")).alias("event_times")] if with_times else []),
         )
         w = Window.partitionBy(*_WIN).orderBy("seq")
         upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        again = late.join(merged.select(*_WIN, "ot_count", "ot_sum", "late_count", "late_sum"), on=_WIN).select(
+        carried = ["ot_count", "ot_sum", "late_count", "late_sum", *(["ot_items", "late_items"] if with_times else [])]
+        again = late.join(merged.select(*_WIN, *carried), on=_WIN).select(
             *_WIN,
             (F.when(F.col("ot_count") > 0, 1).otherwise(0) + F.coalesce("late_count", F.lit(0))
              + F.row_number().over(w)).alias("firing_no"),
             (F.col("ot_count") + F.coalesce("late_count", F.lit(0)) + F.count(F.lit(1)).over(upto)).alias("row_count"),
             _add(_add(F.col("ot_sum"), F.col("late_sum")), F.sum("money").over(upto)).alias("money_sum"),
+            *([_times(F.concat("ot_items", "late_items", F.collect_list(F.struct("seq", "t")).over(upto)))
+               .alias("event_times")] if with_times else []),
         )
         firings = first.unionByName(again).select(
             *_WIN, F.col("firing_no").cast("int"), F.col("row_count").cast("bigint"), F.col("money_sum").cast("bigint"),
+            *(["event_times"] if with_times else []),
         )
         ledger.write(firings, "firings", batch_id)
 
@@ -112,6 +144,7 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
             *_WIN, "ot_count", "ot_sum", (F.col("fired") | ((F.col("ot_count") > 0) & due)).alias("fired"),
             (F.coalesce("late_count", F.lit(0)) + F.coalesce("b_late_count", F.lit(0))).cast("bigint").alias("late_count"),
             _add(F.col("late_sum"), F.col("b_late_sum")).cast("bigint").alias("late_sum"),
+            *([F.col("ot_items"), F.concat("late_items", "b_late_items").alias("late_items")] if with_times else []),
         )
         ledger.write(state, "state", batch_id)
         ledger.write(spark.createDataFrame([(new_hi, new_last)], _META), "meta", batch_id)
@@ -124,8 +157,8 @@ ORDER_SCHEMA_COLS = [part.strip().split(" ")[0] for part in ORDER_SCHEMA.split("
 
 def run_late_firings_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str, window_ms: int = 5000,
                             delay_ms: int = 3000, lateness_ms: int = 3000, files_per_batch: int = 1,
-                            batch_fn=None) -> None:
-    fn = batch_fn or late_firings_batch(spark, root, window_ms, delay_ms, lateness_ms)
+                            batch_fn=None, with_times: bool = False) -> None:
+    fn = batch_fn or late_firings_batch(spark, root, window_ms, delay_ms, lateness_ms, with_times)
     stream = spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -142,6 +175,18 @@ def late_firing_results(spark: SparkSession, root: str) -> DataFrame:
     return fired.unionByName(pending)
 
 
+def late_report_results(spark: SparkSession, root: str) -> DataFrame:
+    """Firings with the event times of their rows, from a run with ``with_times``: the emitted
+    firings plus the first firings still due when input stopped."""
+    ledger = BatchLedger(root)
+    fired = ledger.read_all(spark, "firings", _FIRINGS_T).drop("batch_id")
+    pending = ledger.latest(spark, "state", _STATE_T).filter(~F.col("fired") & (F.col("ot_count") > 0)).select(
+        *_WIN, F.lit(1).cast("int").alias("firing_no"), F.col("ot_count").alias("row_count"),
+        F.col("ot_sum").alias("money_sum"), _times(F.col("ot_items")).alias("event_times"),
+    )
+    return fired.unionByName(pending)
+
+
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """The late output: too-late rows, unchanged."""
     return BatchLedger(root).read_all(spark, "late", ORDER_SCHEMA).drop("batch_id")

@@ -270,3 +270,22 @@ def test_topic_decode_stream_equals_batch(spark, sf001, tmp_path):
     assert compare.same_bag(compare.spark_rows(spark.read.parquet(lines))[1],
                             compare.spark_rows(batch.filter(F.col("status") != "invalid"))[1])
     assert spark.read.parquet(bad).count() == batch.filter(F.col("status") == "invalid").count() > 0
+
+
+def test_late_report_stream_equals_batch(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.streaming.late_firings import late_firings_batch, late_report_results, run_late_firings_stream
+
+    events = spark.read.parquet(os.path.join(sf001, "order_events.parquet"))
+    landing = land_in_order(spark, events, "seq", 5, tmp_path, "orders")
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fn = CrashAfter(late_firings_batch(spark, root, 5000, 3000, 3000, with_times=True), {2}, str(tmp_path))
+    with pytest.raises(StreamingQueryException):
+        run_late_firings_stream(spark, landing, root, ckpt, batch_fn=fn)
+    run_late_firings_stream(spark, landing, root, ckpt, batch_fn=fn)
+    got = late_report_results(spark, root).select(
+        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"), "firing_no", "row_count", "event_times")
+    want = event_time.late_window_report(spark, sf001)
+    assert compare.same_bag(compare.spark_rows(got)[1], compare.spark_rows(want)[1])
