@@ -95,3 +95,31 @@ SENSOR_DAILY_TOTALS_SQL = f"""WITH {_parsed_sensor_sql()}
     SELECT sensor_id, count(*) AS lines, CAST(sum(car_count) AS BIGINT) AS car_count FROM parsed
     WHERE status = 'ok' GROUP BY sensor_id
     UNION ALL SELECT NULL, count(*), NULL FROM parsed WHERE status <> 'ok'"""
+
+
+def sensor_health_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per sensor and arrival hour: lines received, lines rejected (with a sensor id in field 1)
+    and cars counted, to watch a sensor feed degrade. Lines without a usable sensor id (NULL or
+    fewer than two fields) are grouped under a NULL sensor."""
+    parsed = parsed_sensor_lines(spark, table_dir)
+    field1 = F.when(F.col("status").isin("ok", "bad_count", "out_of_range"),
+                    F.try_element_at(F.split(F.regexp_replace("line", ",+$", ""), ",", -1), F.lit(1)))
+    return (
+        parsed.withColumn("hour_ms", floor_to("arrival_ms", 3_600_000))
+        .groupBy(field1.alias("sensor_id"), "hour_ms")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("status") != "ok", 1)).alias("rejected"),
+            F.coalesce(F.sum("car_count"), F.lit(0)).cast("bigint").alias("car_count"),
+        )
+        .select("sensor_id", F.timestamp_millis("hour_ms").alias("hour_start"), "lines", "rejected", "car_count")
+    )
+
+
+SENSOR_HEALTH_HOURLY_SQL = f"""WITH {_parsed_sensor_sql()}
+    SELECT CASE WHEN status IN ('ok', 'bad_count', 'out_of_range')
+                THEN string_split(regexp_replace(line, ',+$', ''), ',')[1] END AS sensor_id,
+           epoch_ms(arrival_ms - (((arrival_ms % 3600000) + 3600000) % 3600000)) AS hour_start,
+           count(*) AS lines, count(*) FILTER (WHERE status <> 'ok') AS rejected,
+           CAST(coalesce(sum(car_count), 0) AS BIGINT) AS car_count
+    FROM parsed GROUP BY 1, 2"""

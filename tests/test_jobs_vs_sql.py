@@ -48,6 +48,7 @@ JOBS = [
     (sensors.parse_sensor_lines, sensors.PARSE_SENSOR_LINES_SQL),
     (sensors.sensor_processing_time_sum, sensors.SENSOR_PROCESSING_TIME_SUM_SQL),
     (sensors.sensor_daily_totals, sensors.SENSOR_DAILY_TOTALS_SQL),
+    (sensors.sensor_health_hourly, sensors.SENSOR_HEALTH_HOURLY_SQL),
     (products.product_order_union_sql, products.PRODUCT_ORDER_UNION_SQL_SQL),
     (products.product_order_union_all, products.PRODUCT_ORDER_UNION_ALL_SQL),
     (products.sql_product_amounts, products.SQL_PRODUCT_AMOUNTS_SQL),
