@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied to sessions built here. Times are computed in UTC by the jobs themselves,
 # so the session zone only affects how timestamps are displayed.
@@ -65,7 +66,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" in base:
-        import uuid
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def scratch_uri(spark: SparkSession, name: str) -> str:
+    """A unique, not yet existing path under the session's checkpoint folder, in any file system
+    Spark can write to. Only the name is made here; the writer creates the folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back: computed
+    once, lineage cut, and still there when an executor is lost."""
+    path = scratch_uri(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
