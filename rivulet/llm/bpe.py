@@ -67,16 +67,21 @@ def _character_end(text: bytes, at: int) -> int:
     return at
 
 
+def byte_characters() -> dict[int, str]:
+    """The characters that stand for the 256 bytes in a vocabulary file: printable ones for
+    themselves, the others for code points from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary in the ``tokenizer.json`` format."""
 
     def __init__(self, definition: str) -> None:
         given = json.loads(definition)
         vocab, merges = given["model"]["vocab"], given["model"]["merges"]
-        # Printable bytes stand for themselves in the file, the others for code points from 256 on.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in set(shown)]
-        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        byte = {c: b for b, c in byte_characters().items()}
         special = {t["content"]: t["id"] for t in given["added_tokens"]}
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in vocab.items() if t not in special}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
