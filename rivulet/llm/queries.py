@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, exact_dedup, mixing, quality, simhash
+from rivulet.llm import (
+    bpe, exact_dedup, html_text, mixing, ngram_quality, quality, simhash, token_files, toxicity, warc,
+)
+from rivulet.session import scratch_uri
 from rivulet.sources.tables import read_table
 
 DOCUMENTS, PAGES, LABELS = "documents", "pages", "labels"
@@ -53,3 +56,43 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """For every document the copy that stays, and the size of its group of equal texts."""
     return exact_dedup.duplicate_groups(read_table(spark, table_dir, DOCUMENTS))
+
+
+def document_token_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the corpus as flat token files and return, read back from them, where each document
+    starts, its number of ids and their CRC-32."""
+    root = scratch_uri(spark, "token-files")
+    manifest = token_files.write_token_files(
+        read_table(spark, table_dir, DOCUMENTS), root, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    found = token_files.read_token_files(manifest, root, vocabulary_size=49_408)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archive(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write all pages as web archives and return what the archives say of each."""
+    root = scratch_uri(spark, "page-archive")
+    manifest = warc.write_archive(read_table(spark, table_dir, PAGES), root)
+    return warc.read_archive(manifest, root).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_text(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read_table(spark, table_dir, PAGES))
+
+
+def document_perplexity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled as good, and whether it is
+    within the limit of its language."""
+    trusted = read_table(spark, table_dir, LABELS).filter("quality = 1").select("doc_id")
+    return ngram_quality.classify(read_table(spark, table_dir, DOCUMENTS), trusted)
+
+
+def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids is held out: their labels are never seen."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, table_dir, LABELS).filter(~held_out)
+    scores = toxicity.toxicity_scores(read_table(spark, table_dir, DOCUMENTS), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "evidence")
