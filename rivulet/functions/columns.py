@@ -52,7 +52,7 @@ def space_tokens(line) -> Column:
     white space do not split. NULL gives NULL.
     """
     line = _col(line)
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -64,7 +64,7 @@ def strict_utc_datetime(text) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (exactly 19 characters, ASCII digits, a real date and time)
     as a UTC timestamp; anything else gives NULL. The zone is fixed, not the session's."""
     s = _col(text)
-    shaped = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shaped = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
 
     def part(pos: int, n: int) -> Column:
         return F.substring(s, pos, n).cast("int")
@@ -103,9 +103,9 @@ def parse_sensor_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     The steps are separate projections: Catalyst keeps an expensive expression that later steps
     use more than once in its own projection instead of copying it into every use.
     """
-    pattern = r"^([+-]?)(\p{Nd}+)$"
+    pattern = r"^([+-]?)(\p{Nd}+)\z"
     line = F.col(line_col)
-    step1 = df.withColumn("_rv_kept", F.regexp_replace(line, ",+$", ""))
+    step1 = df.withColumn("_rv_kept", F.rtrim(line, F.lit(",")))
     step2 = step1.withColumn("_rv_fields", F.split("_rv_kept", ",", -1)).withColumn(
         "_rv_raw", F.try_element_at(F.split("_rv_kept", ",", -1), F.lit(2))
     )

@@ -103,7 +103,7 @@ def sensor_health_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
     fewer than two fields) are grouped under a NULL sensor."""
     parsed = parsed_sensor_lines(spark, table_dir)
     field1 = F.when(F.col("status").isin("ok", "bad_count", "out_of_range"),
-                    F.try_element_at(F.split(F.regexp_replace("line", ",+$", ""), ",", -1), F.lit(1)))
+                    F.try_element_at(F.split(F.rtrim("line", F.lit(",")), ",", -1), F.lit(1)))
     return (
         parsed.withColumn("hour_ms", floor_to("arrival_ms", 3_600_000))
         .groupBy(field1.alias("sensor_id"), "hour_ms")

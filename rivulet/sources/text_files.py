@@ -47,11 +47,6 @@ def with_file_position(lines: DataFrame) -> DataFrame:
     )
 
 
-#: Largest number of file blocks whose line offsets are broadcast; beyond it they are joined
-#: by shuffle.
-MAX_BROADCAST_BLOCKS = 1_000_000
-
-
 def number_lines(positioned: DataFrame) -> DataFrame:
     """``(_rv_path, line_no, line)`` from :func:`with_file_position` rows; a carriage return
     right before the line feed is part of the line ending and is removed.
@@ -67,13 +62,12 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     offsets = blocks.select(
         "_rv_path", "_rv_block", "_rv_first", F.coalesce(F.sum("_rv_n").over(earlier), F.lit(0)).alias("_rv_off")
     )
-    n_blocks = offsets.count()
-    right = F.broadcast(offsets) if n_blocks <= MAX_BROADCAST_BLOCKS else offsets
-    numbered = positioned.join(right, on=["_rv_path", "_rv_block"])
+    # Spark broadcasts the offsets when their measured size allows.
+    numbered = positioned.join(offsets, on=["_rv_path", "_rv_block"])
     return numbered.select(
         "_rv_path",
         (F.col("_rv_off") + F.col("_rv_pos") - F.col("_rv_first") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 

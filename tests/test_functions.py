@@ -112,3 +112,25 @@ def test_sensor_totals_keep_the_reject_row_without_rejects(spark, tmp_path):
     clean.write.parquet(str(tmp_path / "sensor_lines.parquet"))
     got = sorted((r.sensor_id or "", r.lines, r.car_count) for r in sensor_daily_totals(spark, str(tmp_path)).collect())
     assert got == [("", 0, None), ("12", 1, 1), ("7", 2, 7)]
+
+
+def test_line_ends_inside_values(spark):
+    """Carriage returns and line feeds are ordinary characters wherever a line has been cut already."""
+    def first(column, text):
+        return spark.createDataFrame([(text,)], "line string").select(column.alias("v")).first()["v"]
+
+    assert first(space_tokens("line"), "foo \r") == ["foo", "\r"]
+    assert first(space_tokens("line"), "foo \n") == ["foo", "\n"]
+    for text in ("2024-03-04 10:00:59\n", "2024-03-04 10:00:59\r", "2024-03-04 10:00:60", "2024-03-04 23:59:60"):
+        assert first(strict_utc_datetime("line"), text) is None
+    assert first(strict_utc_datetime("line"), "2024-03-04 23:59:59") is not None
+    lines = spark.createDataFrame([("7,5\r",), ("7,5\n",), ("7,5,\r",), ("7,5,,",)], "line string")
+    assert [(r["status"], r["car_count"]) for r in parse_sensor_line(lines).collect()] == [
+        ("bad_count", None), ("bad_count", None), ("ok", 5), ("ok", 5)]
+
+
+def test_one_carriage_return_belongs_to_the_line_end(spark, tmp_path):
+    from rivulet.sources.text_files import read_text_files
+
+    (tmp_path / "a.txt").write_bytes(b"x\r\r\ny\r\nz")
+    assert [r["line"] for r in read_text_files(spark, str(tmp_path)).orderBy("line_no").collect()] == ["x\r", "y", "z"]
