@@ -9,22 +9,16 @@ users a later read removed). The steps are:
 3. :func:`snapshot_rows` - one dimension row per ``(snapshot_id, key)``;
 4. an equi-join on ``(snapshot_id, key)``.
 
-The as-of lookup never joins events against intervals. When the number of snapshots is small
-(checked), their load times are searched in a balanced comparison tree compiled into the plan;
-otherwise snapshot markers are merged into the event order and the latest one is carried
-forward with the distributed running-maximum scan.
+The as-of lookup never joins events against intervals: the load times of the reads (one number
+per full read of the dimension) are searched by bisection for each event, whatever their number.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import Running, running_aggregates
-
-#: Largest number of snapshots searched inside the plan; beyond it the scan-based lookup is used.
-MAX_INLINE_SNAPSHOTS = 64
-
 
 def snapshot_validity(snapshots: DataFrame, id_col: str = "snapshot_id", loaded_col: str = "loaded_ms",
                       key_col: str = "user_id") -> DataFrame:
@@ -60,50 +54,17 @@ def snapshot_rows(snapshots: DataFrame, key_col: str = "user_id", order_col: str
     )
 
 
-def assign_snapshot(events: DataFrame, time_col: str, validity: DataFrame, out_col: str = "snapshot_id",
-                    max_inline: int = MAX_INLINE_SNAPSHOTS) -> DataFrame:
-    """Add ``out_col``: the snapshot with the highest ``loaded_ms`` not after ``time_col`` (NULL
-    when the event precedes every snapshot)."""
-    marks = validity.select("loaded_ms", "snapshot_id").limit(max_inline + 1).collect()
-    if len(marks) <= max_inline:
-        marks = sorted((int(r["loaded_ms"]), int(r["snapshot_id"])) for r in marks)
-        if not marks:
-            return events.withColumn(out_col, F.lit(None).cast("bigint"))
-        # Number of load times <= t, searched exactly on the integer times.
-        idx = _search_tree_exact([m[0] for m in marks], F.col(time_col), 0, len(marks))
-        ids = F.array(*[F.lit(m[1]).cast("bigint") for m in marks])
-        return events.withColumn(out_col, F.when(idx > 0, F.try_element_at(ids, idx)))
-    return _assign_by_scan(events, time_col, validity, out_col)
-
-
-def _search_tree_exact(cuts: list[int], t, lo: int, hi: int):
-    """Number of cut points <= t, knowing it lies in [lo, hi]; integer comparisons."""
-    if lo == hi:
-        return F.lit(lo).cast("int")
-    mid = (lo + hi) // 2
-    return F.when(t < F.lit(cuts[mid]).cast("bigint"), _search_tree_exact(cuts, t, lo, mid)).otherwise(
-        _search_tree_exact(cuts, t, mid + 1, hi)
-    )
-
-
-def _assign_by_scan(events: DataFrame, time_col: str, validity: DataFrame, out_col: str) -> DataFrame:
-    """As-of lookup for many snapshots: merge load markers into the event order (a marker at the
-    same millisecond comes first) and carry the latest load time forward. Events sharing a
-    millisecond carry no marker, so their relative order does not matter."""
-    ev = events.select(
-        *events.columns,
-        (F.col(time_col) * 2 + 1).alias("_rv_pos"),
-        F.lit(None).cast("bigint").alias("_rv_mark"),
-        F.lit(True).alias("_rv_event"),
-    )
-    marks = validity.select(
-        (F.col("loaded_ms") * 2).alias("_rv_pos"),
-        F.col("loaded_ms").alias("_rv_mark"),
-        F.lit(False).alias("_rv_event"),
-    )
-    merged = ev.unionByName(marks, allowMissingColumns=True)
-    scanned = running_aggregates(merged, [], ["_rv_pos"], [Running("_rv_latest", "max", "_rv_mark")])
-    found = scanned.filter(F.col("_rv_event"))
-    lookup = validity.select(F.col("loaded_ms").alias("_rv_latest"), F.col("snapshot_id").alias(out_col))
-    # One row per snapshot on the right; Spark broadcasts it when its measured size allows.
-    return found.join(lookup, on="_rv_latest", how="left").select(*events.columns, out_col)
+def assign_snapshot(events: DataFrame, time_col: str, validity: DataFrame, out_col: str = "snapshot_id") -> DataFrame:
+    """Add ``out_col``: the snapshot with the highest ``loaded_ms`` not after ``time_col`` (NULL when the
+    event precedes every snapshot or has no time). Of snapshots loaded in the same millisecond, the
+    one with the highest id is in force."""
+    marks = dict(sorted((r["loaded_ms"], r["snapshot_id"]) for r in validity.select("loaded_ms", "snapshot_id").collect()))
+    if not marks:
+        return events.withColumn(out_col, F.lit(None).cast("bigint"))
+    # Milliseconds since the epoch are exact as doubles.
+    search = Bucketizer(splits=[float("-inf"), *map(float, marks), float("inf")], inputCol="_rv_time", outputCol="_rv_read",
+                        handleInvalid="keep")
+    placed = search.transform(events.withColumn("_rv_time", F.col(time_col).cast("double")))
+    ids = F.array(F.lit(None).cast("bigint"), *[F.lit(i).cast("bigint") for i in marks.values()])
+    # Events without a time come behind the last read and so get NULL.
+    return placed.withColumn(out_col, F.get(ids, F.col("_rv_read").cast("int"))).drop("_rv_time", "_rv_read")

@@ -18,9 +18,6 @@ from rivulet.sources.tables import CLICK_LOG, ORDER_EVENTS, USER_SNAPSHOTS, read
 
 CLICK_COLUMNS = ["seq", "user_id", "event_time", "event_type", "product_id"]
 
-#: Largest current dimension (rows) joined by broadcast; larger ones use a shuffle join.
-BROADCAST_DIMENSION_ROWS = 500_000
-
 
 def _snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, USER_SNAPSHOTS)
@@ -123,13 +120,8 @@ USER_DIMENSION_CHANGES_SQL = f"""WITH {_DIM_SQL},
 def broadcast_enrich_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every click with name and age from the current dimension; clicks of unknown users kept."""
     dim = latest_snapshot_rows(spark, table_dir).select("user_id", "user_name", "user_age")
-    n_dim = dim.count()
-    if n_dim <= BROADCAST_DIMENSION_ROWS:
-        joined = _clicks(spark, table_dir).select(*CLICK_COLUMNS).join(F.broadcast(dim), on="user_id", how="left")
-    else:
-        raw = read_table(spark, table_dir, CLICK_LOG).select(*CLICK_COLUMNS)
-        joined = salted_join(raw, dim, ["user_id"], hot_col="user_id", hot_source=raw.select("user_id"),
-                             dedupe_on=["seq"])
+    # Spark broadcasts the dimension when its measured size allows, else it splits hot users.
+    joined = _clicks(spark, table_dir).select(*CLICK_COLUMNS).join(dim, on="user_id", how="left")
     return joined.select(*CLICK_COLUMNS, "user_name", "user_age")
 
 

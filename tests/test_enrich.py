@@ -1,6 +1,5 @@
-"""Snapshot enrichment on a hand-worked timeline, with both as-of lookups."""
+"""Snapshot enrichment on a hand-worked timeline, and the as-of lookup with many reads."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.enrich import assign_snapshot, snapshot_rows, snapshot_validity
@@ -20,10 +19,9 @@ def timeline(spark):
     return snaps, clicks
 
 
-@pytest.mark.parametrize("max_inline", [64, 0])
-def test_assign_and_join(spark, max_inline):
+def test_assign_and_join(spark):
     snaps, clicks = timeline(spark)
-    assigned = assign_snapshot(clicks, "arrival_ms", snapshot_validity(snaps), max_inline=max_inline)
+    assigned = assign_snapshot(clicks, "arrival_ms", snapshot_validity(snaps))
     joined = assigned.join(snapshot_rows(snaps), on=["snapshot_id", "user_id"], how="left")
     got = {r.seq: (r.snapshot_id, r.user_name, r.user_age) for r in joined.collect()}
     assert got == {
@@ -50,14 +48,12 @@ def test_assign_plan_has_no_join_for_few_snapshots(spark):
     assert out.filter(F.col("snapshot_id").isNull()).count() == 1
 
 
-def test_both_lookups_agree_on_all_clicks(spark, sf001):
-    import os
-
-    import compare
-
-    snaps = spark.read.parquet(os.path.join(sf001, "user_snapshots.parquet"))
-    clicks = spark.read.parquet(os.path.join(sf001, "click_log.parquet")).select("seq", "arrival_ms")
-    validity = snapshot_validity(snaps)
-    tree = assign_snapshot(clicks, "arrival_ms", validity)
-    scan = assign_snapshot(clicks, "arrival_ms", validity, max_inline=0)
-    assert compare.same_bag(compare.spark_rows(tree)[1], compare.spark_rows(scan)[1])
+def test_many_reads_with_equal_load_times(spark):
+    """150 reads, of which every third is loaded together with the one before."""
+    loads = {i: 10 * (i - (i % 3 == 2)) for i in range(150)}
+    validity = spark.createDataFrame([(t, i) for i, t in loads.items()], "loaded_ms bigint, snapshot_id bigint")
+    times = [None, -1, *range(0, 1600, 7)]
+    events = spark.createDataFrame(list(enumerate(times)), "seq int, arrival_ms bigint")
+    got = {r["seq"]: r["snapshot_id"] for r in assign_snapshot(events, "arrival_ms", validity).collect()}
+    assert got == {n: max(((at, i) for i, at in loads.items() if t is not None and at <= t), default=(0, None))[1]
+                   for n, t in enumerate(times)}
