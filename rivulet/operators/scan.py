@@ -12,7 +12,8 @@ bounded size and computes the aggregate in two levels:
 
 The buckets are ranges of the first order column taken from its approximate quantiles, so a
 key holding a third of all rows is spread over many tasks, and without a key the carry-in table
-has one row per bucket and is broadcast with a known bound. Copies of a record (rows equal in
+has one row per bucket and is broadcast with a known bound. Keys whose rows fit in one task keep
+a single bucket, so the summaries stay far smaller than the input however many keys there are. Copies of a record (rows equal in
 ``dedupe_on``) can be dropped inside the same exchange, which avoids a separate shuffle.
 """
 
@@ -105,6 +106,16 @@ def _search_tree(cuts: list[float], c: Column, lo: int, hi: int) -> Column:
     )
 
 
+def _whole_small_keys(data: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Put all rows of a key into bucket 0 unless it has more than ``rows_per_bucket``. At most one key
+    per ``rows_per_bucket`` input rows is that large, so their list may be broadcast."""
+    if data.select(F.max(_BUCKET)).first()[0] in (None, 0):
+        return data
+    large = data.groupBy(_KEY).count().filter(F.col("count") > rows_per_bucket).select(_KEY, F.lit(True).alias("_rv_large"))
+    marked = data.join(F.broadcast(large), _KEY, "left")
+    return marked.withColumn(_BUCKET, F.when(F.col("_rv_large"), F.col(_BUCKET)).otherwise(F.lit(0))).drop("_rv_large")
+
+
 def _bucket_total(spec: Running) -> Column:
     if spec.func == "sum":
         return F.sum(spec.column)
@@ -166,6 +177,8 @@ def running_aggregates(
         # The key columns travel only inside it, so the range summaries need the same columns as
         # the rows themselves and Spark can reuse one exchange for both.
         data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).drop(*keys)
+        if bucket is None:
+            data = _whole_small_keys(data, rows_per_bucket)
         part_cols = [_KEY, _BUCKET]
     else:
         part_cols = [_BUCKET]

@@ -62,3 +62,16 @@ def test_running_max_and_sum_per_city(spark):
                              rows_per_bucket=2)
     got = [(r.max, r.sum) for r in out.orderBy("seq").collect()]
     assert got == [(1, 1), (3, 3), (3, 5), (5, 10), (8, 9), (8, 12)]
+
+
+def test_only_keys_beyond_one_task_are_split(spark):
+    """One key with half of the rows and 500 small ones."""
+    from pyspark.sql import functions as F
+
+    from rivulet.operators import scan
+
+    rows = spark.range(4000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000).alias("k"))
+    keyed = scan.add_order_bucket(rows, "seq", scan._BUCKET, 200).withColumn(scan._KEY, F.struct("k"))
+    pieces = scan._whole_small_keys(keyed, 200).groupBy("k").agg(F.count_distinct(scan._BUCKET).alias("n")).collect()
+    assert {r["k"]: r["n"] for r in pieces if r["n"] > 1}.keys() == {-1}
+    assert sum(r["n"] for r in pieces) < 4000 / 4
