@@ -2,9 +2,8 @@
 
 A window with allowed lateness fires first over its on-time rows (at the latest when input
 ends), then once more for every allowed-late row, each time over all rows accepted so far.
-All firings of a window come from one grouped aggregate (on-time totals, partially aggregated
-before the shuffle, plus the list of allowed-late rows); a running window on the aggregate's own
-partitioning numbers them, so no further shuffle or join is needed.
+Counts and sums are running totals over one row for a window's on-time rows together and one for
+each late row. Lists of rows are built only where a report asks for the contents of its windows.
 """
 
 from __future__ import annotations
@@ -45,64 +44,51 @@ def window_firings(classified: DataFrame, keys: Sequence[str], money_col: str =
     ``row_count`` and ``money_sum`` over all rows accepted by then, and, with ``time_text_col``,
     ``event_times``: that column of those rows in arrival (``seq``) order.
 
-    One grouped aggregate per window carries the on-time totals (partially aggregated before
-    the shuffle) and the short list of allowed-late rows; the late firings are exploded from it
-    and numbered by a running window on the aggregate's own partitioning, so the input is
-    classified once and shuffled once.
+    The on-time rows of a window are merged before the shuffle, so a hot user costs one row per window
+    and task, and one for each late row.
     """
-    keys = list(keys)
     win = [*keys, "window_start_ms", "window_end_ms"]
     accepted = classified.filter(F.col("class") != TOO_LATE)
-    on_time = F.col("class") == ON_TIME
-    late_fields = [F.col("seq"), F.col(money_col).alias("money")]
     if time_text_col:
-        late_fields.append(F.col(time_text_col).alias("t"))
+        return _firings_with_contents(accepted, win, money_col, time_text_col)
+    late_seq = F.when(F.col("class") == ALLOWED_LATE, F.col("seq"))
+    steps = accepted.groupBy(*win, late_seq.alias("late_seq")).agg(F.count(F.lit(1)).alias("n"), F.sum(money_col).alias("money"))
+    # The on-time rows have no late_seq and so come first.
+    order = Window.partitionBy(*win).orderBy(F.col("late_seq").asc_nulls_first())
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(
+        *win, F.row_number().over(order).alias("firing_no"), F.sum("n").over(upto).alias("row_count"),
+        F.sum("money").over(upto).cast("bigint").alias("money_sum"))
+
+
+def _firings_with_contents(accepted: DataFrame, win: list[str], money_col: str, time_text_col: str) -> DataFrame:
+    """Firings that list the ``time_text_col`` of their rows: the lists are part of the result, so one
+    grouped aggregate collects them, and the late firings are exploded from it."""
+    on_time = F.col("class") == ON_TIME
+    late_fields = [F.col("seq"), F.col(money_col).alias("money"), F.col(time_text_col).alias("t")]
     aggs = [
         F.count(F.when(on_time, 1)).alias("ot_count"),
         F.sum(F.when(on_time, F.col(money_col))).alias("ot_sum"),
         F.array_sort(F.collect_list(F.when(F.col("class") == ALLOWED_LATE, F.struct(*late_fields)))).alias("late"),
     ]
-    if time_text_col:
-        ot_items = F.array_sort(F.collect_list(F.when(on_time, F.struct("seq", F.col(time_text_col).alias("t")))))
-        aggs.append(ot_items.alias("ot_items"))
-    per_window = accepted.groupBy(*win).agg(*aggs)
-
-    # Firing 1 (when there are on-time rows) and one firing per allowed-late row, in seq order.
-    return _explode_firings(per_window, win, time_text_col is not None)
-
-
-def _explode_firings(per_window: DataFrame, win: list[str], with_times: bool) -> DataFrame:
+    ot_items = F.array_sort(F.collect_list(F.when(on_time, F.struct("seq", F.col(time_text_col).alias("t")))))
+    per_window = accepted.groupBy(*win).agg(*aggs, ot_items.alias("ot_items"))
     late_type = per_window.schema["late"].dataType
     empty = F.array().cast(late_type)
     first = F.when(F.col("ot_count") > 0, F.array(F.lit(None).cast(late_type.elementType))).otherwise(empty)
-    # The lists travel with each firing only when the firings list event times (the output then
-    # holds them anyway); sums need just the exploded item.
     fired = per_window.select(
-        *win, "ot_count", "ot_sum", *(["ot_items", "late"] if with_times else []),
-        F.posexplode(F.concat(first, F.col("late"))).alias("pos", "item"),
-    )
-    w = Window.partitionBy(*win).orderBy("pos")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        *win, "ot_count", "ot_sum", "ot_items", "late", F.posexplode(F.concat(first, F.col("late"))).alias("pos", "item"))
+    upto = Window.partitionBy(*win).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     late_count = F.count(F.col("item.seq")).over(upto)
     late_sum = F.sum(F.col("item.money")).over(upto)
     money_sum = F.when(F.col("ot_sum").isNull() & late_sum.isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("ot_sum"), F.lit(0)) + F.coalesce(late_sum, F.lit(0))
-    )
-    cols = [
-        *win,
-        (F.col("pos") + 1).cast("int").alias("firing_no"),
-        (F.col("ot_count") + late_count).cast("bigint").alias("row_count"),
-        money_sum.cast("bigint").alias("money_sum"),
-    ]
-    if with_times:
-        times = F.concat(
-            F.transform("ot_items", lambda x: x["t"]),
-            F.transform(F.slice("late", 1, late_count.cast("int")), lambda x: x["t"]),
-        )
-        # Firing 1 has no late rows.
-        times = F.when(late_count == 0, F.transform("ot_items", lambda x: x["t"])).otherwise(times)
-        cols.append(times.alias("event_times"))
-    return fired.select(*cols)
+        F.coalesce(F.col("ot_sum"), F.lit(0)) + F.coalesce(late_sum, F.lit(0)))
+    on_time_texts = F.transform("ot_items", lambda x: x["t"])
+    late_texts = F.transform(F.slice("late", 1, late_count.cast("int")), lambda x: x["t"])
+    return fired.select(
+        *win, (F.col("pos") + 1).cast("int").alias("firing_no"),
+        (F.col("ot_count") + late_count).cast("bigint").alias("row_count"), money_sum.cast("bigint").alias("money_sum"),
+        F.when(late_count == 0, on_time_texts).otherwise(F.concat(on_time_texts, late_texts)).alias("event_times"))
 
 
 def firing_changelog(firings: DataFrame, keys: Sequence[str], value_col: str = "money_sum") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.columns import floor_to, millis_to_ts, utc_hhmmss
 from rivulet.operators.lateness import ALLOWED_LATE, ON_TIME, TOO_LATE, classify_lateness, watermark_trace
 from rivulet.operators.windows import firing_changelog, kept_rows, window_bounds, window_firings
-from rivulet.plans._common import duck_classified, order_events
+from rivulet.plans._common import ORDER_COLUMNS, duck_classified, order_events
+from rivulet.session import scratch_uri, store
 
 SECOND = 1000
 
@@ -276,6 +277,48 @@ SHORT_WINDOW_TOO_LATE_ROWS_SQL = f"""WITH {duck_classified(3000, 5000, 3000)}
     SELECT seq, order_id, user_id, money, event_ms, arrival_ms FROM c WHERE class = 'too_late'"""
 
 
+#: Labels of the two outputs of the 3 s window job.
+SPEND_LABEL, LATE_LABEL = "WindowSpend", "SeriousLateData"
+
+
+def write_short_window_outputs(spark: SparkSession, table_dir: str, out_dir: str) -> dict[str, str]:
+    """Write both outputs of the 3 s window job (5 s delay, 3 s lateness) under their labels: counts and
+    sums of the accepted rows per user and window, and the too-late rows unchanged. Returns label -> path."""
+    classified = store(classify_lateness(order_events(spark, table_dir), 3 * SECOND, 5 * SECOND, 3 * SECOND), "short-windows")
+    paths = {label: f"{out_dir.rstrip('/')}/label={label}" for label in (SPEND_LABEL, LATE_LABEL)}
+    kept_rows(classified, allow_late=True).groupBy("user_id", "window_start_ms").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("money").alias("money_sum")).write.mode("overwrite").parquet(paths[SPEND_LABEL])
+    classified.filter(F.col("class") == TOO_LATE).select(*ORDER_COLUMNS).write.mode("overwrite").parquet(paths[LATE_LABEL])
+    return paths
+
+
+def late_spend_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Spend per user and 3 s window with the late output added back, so that every window is complete:
+    rows and sums of the accepted and the late part, and their total."""
+    paths = write_short_window_outputs(spark, table_dir, scratch_uri(spark, "late-spend"))
+    none, zero = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
+    accepted = spark.read.parquet(paths[SPEND_LABEL]).select(
+        "user_id", "window_start_ms", F.col("rows").alias("accepted_rows"), zero.alias("late_rows"),
+        F.col("money_sum").alias("accepted_sum"), none.alias("late_sum"))
+    late = spark.read.parquet(paths[LATE_LABEL]).select(
+        "user_id", floor_to("event_ms", 3 * SECOND).alias("window_start_ms"), zero.alias("accepted_rows"),
+        F.lit(1).cast("bigint").alias("late_rows"), none.alias("accepted_sum"), F.col("money").cast("bigint").alias("late_sum"))
+    parts = ["accepted_rows", "late_rows", "accepted_sum", "late_sum"]
+    both = accepted.unionByName(late).groupBy("user_id", "window_start_ms").agg(*[F.sum(c).alias(c) for c in parts])
+    total = F.when(F.coalesce("accepted_sum", "late_sum").isNotNull(),
+                   F.coalesce("accepted_sum", F.lit(0)) + F.coalesce("late_sum", F.lit(0)))
+    return both.withColumn("window_end_ms", F.col("window_start_ms") + 3 * SECOND).select(
+        "user_id", *window_bounds(), *parts, total.alias("corrected_sum"))
+
+
+LATE_SPEND_BACKFILL_SQL = f"""WITH {duck_classified(3000, 5000, 3000)}
+    SELECT user_id, epoch_ms(window_start_ms) AS window_start, epoch_ms(window_end_ms) AS window_end,
+           count(*) FILTER (WHERE class <> 'too_late') AS accepted_rows, count(*) FILTER (WHERE class = 'too_late') AS late_rows,
+           CAST(sum(money) FILTER (WHERE class <> 'too_late') AS BIGINT) AS accepted_sum,
+           CAST(sum(money) FILTER (WHERE class = 'too_late') AS BIGINT) AS late_sum, CAST(sum(money) AS BIGINT) AS corrected_sum
+    FROM c GROUP BY user_id, window_start_ms, window_end_ms"""
+
+
 def window_firing_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
     """Repeated firings (5 s windows, 3 s delay, 3 s lateness) as retract-and-add messages."""
     firings = _firings(spark, table_dir, 5 * SECOND, 3 * SECOND, 3 * SECOND)

@@ -19,6 +19,7 @@ JOBS = [
     (event_time.late_window_report, event_time.LATE_WINDOW_REPORT_SQL),
     (event_time.short_window_late_spend, event_time.SHORT_WINDOW_LATE_SPEND_SQL),
     (event_time.short_window_too_late_rows, event_time.SHORT_WINDOW_TOO_LATE_ROWS_SQL),
+    (event_time.late_spend_backfill, event_time.LATE_SPEND_BACKFILL_SQL),
     (event_time.window_firing_changelog, event_time.WINDOW_FIRING_CHANGELOG_SQL),
     (event_time.lateness_profile_hourly, event_time.LATENESS_PROFILE_HOURLY_SQL),
     (event_time.tumbling_window_spend_all, event_time.TUMBLING_WINDOW_SPEND_ALL_SQL),
