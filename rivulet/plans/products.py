@@ -13,23 +13,21 @@ def _sources(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]
     return orders.filter(F.col("source") == "a"), orders.filter(F.col("source") == "b")
 
 
-def product_order_union_sql(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows with user id above 2 from each source merged with SQL UNION, as an add-only changelog.
-
-    Both streams are registered as views, the SQL text runs on them, and the result continues in
-    the DataFrame API.
-    """
-    a, b = _sources(spark, table_dir)
-    a.createOrReplaceTempView("orders_a")
-    b.createOrReplaceTempView("orders_b")
-    merged = spark.sql(
-        """SELECT user_id, product, amount FROM orders_a WHERE user_id > 2
+def union_sql(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows with user id above 2 of two order tables or streams (``user_id``, ``product``, ``amount``) merged
+    with SQL UNION, which keeps equal rows once, as an add-only changelog."""
+    merged = a.sparkSession.sql(
+        """SELECT user_id, product, amount FROM {a} WHERE user_id > 2
            UNION
-           SELECT user_id, product, amount FROM orders_b WHERE user_id > 2"""
-    )
+           SELECT user_id, product, amount FROM {b} WHERE user_id > 2""", a=a, b=b)
     return merged.withColumn("is_add", F.lit(True))
 
 
+def product_order_union_sql(spark: SparkSession, table_dir: str) -> DataFrame:
+    """:func:`union_sql` over the two sources of the product orders."""
+    return union_sql(*_sources(spark, table_dir))
+
+
 PRODUCT_ORDER_UNION_SQL_SQL = """SELECT user_id, product, amount, true AS is_add FROM (
     SELECT user_id, product, amount FROM product_orders WHERE source = 'a' AND user_id > 2
     UNION

@@ -17,3 +17,16 @@ def test_union_keeps_each_row_once_and_union_all_keeps_repeats(spark, tmp_path):
     assert union == sorted(repr(r) for r in [(3, "rubber", 2, True), (4, "beer", 1, True), (5, None, None, True)])
     union_all = products.product_order_union_all(spark, str(tmp_path)).collect()
     assert len(union_all) == 5
+
+
+def test_union_of_two_streams_equals_batch(spark, tmp_path, odd_dir):
+    orders = spark.read.parquet(f"{odd_dir}/product_orders.parquet")
+    streams = []
+    for source in ("a", "b"):
+        orders.filter(orders["source"] == source).repartition(3).write.parquet(str(tmp_path / source))
+        streams.append(spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / source)))
+    query = products.union_sql(*streams).writeStream.format("memory").queryName("merged_orders").outputMode("complete").trigger(
+        availableNow=True).start()
+    query.awaitTermination()
+    got = sorted(repr(tuple(r)) for r in spark.table("merged_orders").collect())
+    assert got == sorted(repr(tuple(r)) for r in products.product_order_union_sql(spark, odd_dir).collect())

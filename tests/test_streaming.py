@@ -203,20 +203,24 @@ def test_sensor_arrival_windows_stream(spark, odd_dir, tmp_path):
     from pyspark.sql import functions as F
 
     from rivulet.plans import sensors
-    from rivulet.streaming.sensor_windows import run_sensor_windows
-
-    lines = spark.read.parquet(os.path.join(odd_dir, "sensor_lines.parquet")).dropDuplicates(["seq"])
-    landing = land_in_order(spark, lines, "arrival_ms", 3, tmp_path, "sensors")
-    out, bad, ckpt = str(tmp_path / "sums"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
-    run_sensor_windows(spark, landing, out, bad, ckpt)
-    got = compare.spark_rows(spark.read.parquet(out))[1]
+    from rivulet.streaming.sensor_windows import rejected_lines, run_sensor_windows, sensor_window_sums
+
+    lines = spark.read.parquet(os.path.join(odd_dir, "sensor_lines.parquet"))
+    landing, root, ckpt = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # The later half lands first, and some lines are delivered again.
+    middle = lines.approxQuantile("seq", [0.5], 0.01)[0]
+    lines.filter(F.col("seq") > middle).write.parquet(landing)
+    run_sensor_windows(spark, landing, root, ckpt)
+    lines.filter((F.col("seq") <= middle) | (F.col("seq") % 5 == 0)).write.mode("append").parquet(landing)
+    run_sensor_windows(spark, landing, root, ckpt, files_per_batch=1)
     want = sensors.sensor_processing_time_sum(spark, odd_dir)
-    # Windows still open when input stops are not emitted yet; every emitted one is final.
-    last_end = spark.read.parquet(out).agg(F.max("window_end")).first()[0]
-    closed = compare.spark_rows(want.filter(F.col("window_end") <= F.lit(last_end)))[1]
-    assert got and compare.same_bag(got, closed)
-    rejected = spark.read.parquet(bad).count()
-    assert rejected == sensors.parse_sensor_lines(spark, odd_dir).filter(F.col("status") != "ok").count()
+    assert compare.same_bag(compare.spark_rows(sensor_window_sums(spark, root))[1], compare.spark_rows(want)[1])
+    assert rejected_lines(spark, root).count() == sensors.parse_sensor_lines(spark, odd_dir).filter(F.col("status") != "ok").count()
+
+    live = str(tmp_path / "live")
+    run_sensor_windows(spark, landing, live, str(tmp_path / "live-ckpt"), arrival_col=None)
+    assert sensor_window_sums(spark, live).agg(F.sum("car_count")).first() == want.agg(F.sum("car_count")).first()
+    assert sensor_window_sums(spark, live).agg(F.min("window_start")).first()[0].year > 2024
 
 
 @pytest.mark.parametrize("table,keys,value,out,target", [
