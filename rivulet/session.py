@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,11 +20,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "rivulet",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "rivulet",
                   extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the settings above. Master and shuffle partitions stay as submitted unless given."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -60,17 +63,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique sub-folder of the checkpoint folder for one run of one job."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
 def scratch_uri(spark: SparkSession, name: str) -> str:
     """A unique, not yet existing path under the session's checkpoint folder, in any file system
     Spark can write to. Only the name is made here; the writer creates the folder."""

@@ -1,15 +1,13 @@
-"""The shared work folder: taken from the session, created only for local sessions without one."""
+"""The shared scratch folder: taken from the session, created only for local sessions without one."""
 
-import os
+from rivulet.session import checkpoint_dir, ensure_checkpoint_dir, scratch_uri, store
 
-from rivulet.session import checkpoint_dir, ensure_checkpoint_dir, work_dir
 
-
-def test_work_folders_live_under_the_checkpoint_folder(spark):
+def test_scratch_tables_live_under_the_checkpoint_folder(spark):
     base = ensure_checkpoint_dir(spark)
     assert checkpoint_dir(spark) == base
-    first, second = work_dir(spark, "job"), work_dir(spark, "job")
-    assert first != second
-    for folder in (first, second):
-        assert os.path.isdir(folder)
-        assert os.path.abspath(folder).startswith(os.path.abspath(base.replace("file:", "")))
+    first, second = scratch_uri(spark, "job"), scratch_uri(spark, "job")
+    assert first != second and first.startswith(base) and second.startswith(base)
+    table = store(spark.range(3).toDF("a"), "job")
+    assert table.inputFiles()[0].replace("file://", "").startswith(base.replace("file://", ""))
+    assert sorted(r["a"] for r in table.collect()) == [0, 1, 2]
