@@ -125,8 +125,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, sl
     """
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     measured = F.pmod(F.xxhash64("trusted_id"), F.lit(5)) == 0
+    # The trusted ids grow with the corpus, so they are never sent to all tasks: texts and ids meet by
+    # id, and a table of the narrow ids of each partition spares sorting the texts.
     trusted = docs.select(F.col(id_col).alias("trusted_id"), F.col(text_col).cast("string").alias("text")).join(
-        ids.filter(~measured), "trusted_id", "left_semi").select("text")
+        ids.filter(~measured).hint("shuffle_hash"), "trusted_id", "left_semi").select("text")
     scored = store(perplexities(docs, trusted, id_col, text_col, lang_col), "perplexities")
     known = scored.join(ids.filter(measured), F.col("doc_id") == F.col("trusted_id"), "left_semi").select(
         F.struct("lang").alias("key"), "perplexity")
