@@ -1,11 +1,11 @@
-"""Jobs over the click log: event-time text validation and per-minute click counts."""
+"""Jobs over the click log: event-time text validation per-minute click counts, trending products."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import strict_utc_datetime
+from rivulet.functions.columns import floor_to, millis_to_ts, strict_utc_datetime
 from rivulet.sources.tables import CLICK_LOG, read_table
 
 
@@ -97,3 +97,34 @@ CLICK_WINDOW_LATENESS_SQL = """WITH c AS (SELECT DISTINCT * FROM click_log),
            count(*) FILTER (WHERE hi IS NULL OR hi < ws + 60000 + 5000) AS clicks,
            count(*) FILTER (WHERE NOT (hi IS NULL OR hi < ws + 60000 + 5000)) AS late_clicks
     FROM s GROUP BY ws, event_type"""
+
+
+def trending_products(spark: SparkSession, table_dir: str, top: int = 10, window_ms: int = 3_600_000,
+                      step_ms: int = 300_000) -> DataFrame:
+    """The ``top`` most clicked products of each hour, renewed every five minutes of event time.
+
+    Clicks are counted per product and step first; only these counts are copied into the twelve
+    windows that hold the step.
+    """
+    clicks = _clicks(spark, table_dir).filter(F.col("product_id").isNotNull())
+    timed = clicks.select("product_id", F.unix_millis(strict_utc_datetime("event_time")).alias("ms")).filter("ms IS NOT NULL")
+    steps = timed.groupBy("product_id", floor_to("ms", step_ms).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    starts = F.sequence(F.col("step") - (window_ms - step_ms), F.col("step"), F.lit(step_ms).cast("bigint"))
+    counts = steps.select("product_id", "n", F.explode(starts).alias("start")).groupBy("start", "product_id").agg(
+        F.sum("n").alias("clicks"))
+    place = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("clicks"), "product_id"))
+    return counts.withColumn("place", place).filter(F.col("place") <= top).select(
+        millis_to_ts("start").alias("window_start"), millis_to_ts(F.col("start") + window_ms).alias("window_end"),
+        "place", "product_id", "clicks")
+
+
+TRENDING_PRODUCTS_SQL = """WITH p AS (
+      SELECT product_id, epoch_ms(CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                       THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END) AS ms
+      FROM (SELECT DISTINCT * FROM click_log) WHERE product_id IS NOT NULL),
+    w AS (SELECT product_id, ms - (((ms % 300000) + 300000) % 300000) - 300000 * k AS start
+          FROM p, range(12) AS r(k) WHERE ms IS NOT NULL),
+    n AS (SELECT start, product_id, count(*) AS clicks FROM w GROUP BY ALL)
+    SELECT epoch_ms(start) AS window_start, epoch_ms(start + 3600000) AS window_end,
+           row_number() OVER (PARTITION BY start ORDER BY clicks DESC, product_id) AS place, product_id, clicks
+    FROM n QUALIFY place <= 10"""

@@ -6,7 +6,7 @@ is the dimension "as it stands now". Dimension keys are matched exactly (case an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import millis_to_ts
@@ -249,3 +249,37 @@ WINDOW_SPEND_WITH_PROFILE_SQL = f"""WITH {duck_classified(5000, 5000, 0)},
     SELECT wa.user_id, epoch_ms(wa.window_start_ms) AS window_start, epoch_ms(wa.window_end_ms) AS window_end,
            wa.money_sum, wa.snapshot_id, d.user_name
     FROM wa LEFT JOIN dim d ON wa.snapshot_id = d.snapshot_id AND d.user_id = 'user_' || CAST(wa.user_id AS VARCHAR)"""
+
+
+def user_dimension_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every version of a user and the time during which it held.
+
+    A version lasts over consecutive reads with the same name and age; it ends with the first read
+    that changes or no longer holds the user. Of reads loaded at the same time the highest id counts.
+    """
+    snaps = _snapshots(spark, table_dir)
+    reads = snaps.groupBy("snapshot_id").agg(F.max("loaded_ms").alias("loaded_ms")).groupBy("loaded_ms").agg(
+        F.max("snapshot_id").alias("snapshot_id"))
+    # One row per read of the whole dimension, so one task orders them.
+    order = Window.orderBy("loaded_ms")
+    reads = reads.select("snapshot_id", "loaded_ms", F.lead("loaded_ms").over(order).alias("next_ms"))
+    by_time = Window.partitionBy("user_id").orderBy("loaded_ms")
+    value = F.struct("user_name", "user_age")
+    goes_on = (F.lag("next_ms").over(by_time) == F.col("loaded_ms")) & value.eqNullSafe(F.lag(value).over(by_time))
+    versions = snapshot_rows(snaps).join(reads, "snapshot_id").withColumn(
+        "opens", F.when(goes_on, 0).otherwise(1)).withColumn("version", F.sum("opens").over(by_time))
+    return versions.groupBy("user_id", "version", "user_name", "user_age").agg(
+        F.min("loaded_ms").alias("from_ms"), F.max_by("next_ms", "loaded_ms").alias("to_ms")).select(
+        "user_id", millis_to_ts("from_ms").alias("valid_from"), millis_to_ts("to_ms").alias("valid_to"), "user_name", "user_age")
+
+
+USER_DIMENSION_HISTORY_SQL = """WITH t AS (SELECT snapshot_id, max(loaded_ms) AS ms FROM user_snapshots GROUP BY snapshot_id),
+    r AS (SELECT max(snapshot_id) AS snapshot_id, ms, row_number() OVER (ORDER BY ms) AS no,
+                 lead(ms) OVER (ORDER BY ms) AS next_ms FROM t GROUP BY ms),
+    u AS (SELECT s.user_id, s.user_name, s.user_age, r.no, r.ms, r.next_ms
+          FROM user_snapshots s JOIN r USING (snapshot_id)
+          QUALIFY row_number() OVER (PARTITION BY snapshot_id, s.user_id ORDER BY row_no DESC) = 1),
+    i AS (SELECT *, no - row_number() OVER (PARTITION BY user_id, user_name, user_age ORDER BY no) AS island FROM u)
+    SELECT user_id, epoch_ms(min(ms)) AS valid_from,
+           epoch_ms(CASE WHEN max(no) < (SELECT max(no) FROM r) THEN max(next_ms) END) AS valid_to, user_name, user_age
+    FROM i GROUP BY user_id, user_name, user_age, island"""

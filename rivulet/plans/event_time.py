@@ -8,7 +8,7 @@ described in :mod:`rivulet.operators.lateness`; windows fire for the last time a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import floor_to, millis_to_ts, utc_hhmmss
@@ -407,3 +407,24 @@ ARRIVAL_WINDOW_SPEND_SQL = """WITH d AS (SELECT DISTINCT * FROM order_events WHE
     SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end, count(*) AS row_count,
            CAST(sum(money) AS BIGINT) AS money_sum
     FROM w GROUP BY user_id, ws"""
+
+
+def watermark_delay_choice(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Orders and money that each watermark delay, in whole seconds, would add to 5 s windows, and the
+    share of all orders kept with it."""
+    classified = classify_lateness(order_events(spark, table_dir), 5 * SECOND, 0)
+    behind = F.col("hi_before_ms") - F.col("window_end_ms")
+    delay = F.when(behind >= 0, F.floor(behind / SECOND) + 1).otherwise(0).cast("bigint")
+    per_delay = classified.groupBy(delay.alias("delay_s")).agg(F.count(F.lit(1)).alias("rows"), _money_sum())
+    # One row per second of lateness, so one task adds them up.
+    kept = F.sum("rows").over(Window.orderBy("delay_s"))
+    everything = F.sum("rows").over(Window.orderBy("delay_s").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return per_delay.select("delay_s", "rows", "money_sum", kept.alias("rows_kept"), (kept / everything).alias("kept_share"))
+
+
+WATERMARK_DELAY_CHOICE_SQL = f"""WITH {duck_classified(5000, 0, 0)},
+    l AS (SELECT money, CASE WHEN hi_before_ms >= window_end_ms THEN (hi_before_ms - window_end_ms) // 1000 + 1 ELSE 0 END AS delay_s
+          FROM c),
+    g AS (SELECT delay_s, count(*) AS rows, CAST(sum(money) AS BIGINT) AS money_sum FROM l GROUP BY delay_s)
+    SELECT delay_s, rows, money_sum, CAST(sum(rows) OVER (ORDER BY delay_s) AS BIGINT) AS rows_kept,
+           sum(rows) OVER (ORDER BY delay_s) / sum(rows) OVER () AS kept_share FROM g"""

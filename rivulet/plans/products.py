@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.plans.orders import ASCII_LOWER, ASCII_UPPER
 from rivulet.sources.tables import PRODUCT_ORDERS, read_table
 
 
@@ -59,3 +60,38 @@ def sql_product_amounts(spark: SparkSession, table_dir: str) -> DataFrame:
 SQL_PRODUCT_AMOUNTS_SQL = """SELECT product, count(*) AS rows, CAST(sum(amount) AS BIGINT) AS amount_sum,
            count(DISTINCT user_id) AS buyers
     FROM product_orders GROUP BY product"""
+
+
+def products_bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of products with common buyers, and how much more often than by chance they share one (lift).
+
+    Product names are compared without case (ASCII) and surplus spaces. Every user counts once per
+    product, so the pairs of a user are bounded by the catalogue, not by their purchases.
+    """
+    name = F.translate(F.trim(F.regexp_replace("product", " +", " ")), ASCII_UPPER, ASCII_LOWER)
+    bought = read_table(spark, table_dir, PRODUCT_ORDERS).filter("user_id IS NOT NULL AND product IS NOT NULL").select(
+        "user_id", name.alias("product")).distinct()
+    users = bought.agg(F.count_distinct("user_id")).first()[0]
+    first = bought.withColumnRenamed("product", "product_a")
+    second = bought.withColumnRenamed("product", "product_b")
+    pairs = first.join(second, "user_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("buyers"))
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    lift = F.col("buyers") * F.lit(users) / (F.col("buyers_a") * F.col("buyers_b"))
+    return (
+        pairs.join(buyers.select(F.col("product").alias("product_a"), F.col("n").alias("buyers_a")), "product_a")
+        .join(buyers.select(F.col("product").alias("product_b"), F.col("n").alias("buyers_b")), "product_b")
+        .select("product_a", "product_b", "buyers", "buyers_a", "buyers_b", lift.alias("lift"))
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH b AS (
+      SELECT DISTINCT user_id, translate(trim(regexp_replace(product, ' +', ' ', 'g'), ' '),
+                                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS product
+      FROM product_orders WHERE user_id IS NOT NULL AND product IS NOT NULL),
+    n AS (SELECT product, count(*) AS n FROM b GROUP BY product),
+    p AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS buyers
+          FROM b x JOIN b y ON x.user_id = y.user_id AND x.product < y.product GROUP BY ALL)
+    SELECT product_a, product_b, buyers, a.n AS buyers_a, c.n AS buyers_b,
+           buyers * (SELECT count(DISTINCT user_id) FROM b) / (a.n * c.n) AS lift
+    FROM p JOIN n a ON a.product = product_a JOIN n c ON c.product = product_b"""

@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from rivulet.plans import clicks, enrichment, event_time, orders, products, sensors, text, word_freq
+from rivulet.plans import activity, clicks, enrichment, event_time, orders, products, sensors, text, word_freq
 
 JOBS = [
     (event_time.event_time_window_spend, event_time.EVENT_TIME_WINDOW_SPEND_SQL),
@@ -46,6 +46,12 @@ JOBS = [
     (clicks.click_time_validation, clicks.CLICK_TIME_VALIDATION_SQL),
     (clicks.click_window_counts, clicks.CLICK_WINDOW_COUNTS_SQL),
     (clicks.click_window_lateness, clicks.CLICK_WINDOW_LATENESS_SQL),
+    (activity.order_click_attribution, activity.ORDER_CLICK_ATTRIBUTION_SQL),
+    (activity.user_activity_sessions, activity.USER_ACTIVITY_SESSIONS_SQL),
+    (clicks.trending_products, clicks.TRENDING_PRODUCTS_SQL),
+    (products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (enrichment.user_dimension_history, enrichment.USER_DIMENSION_HISTORY_SQL),
+    (event_time.watermark_delay_choice, event_time.WATERMARK_DELAY_CHOICE_SQL),
     (sensors.parse_sensor_lines, sensors.PARSE_SENSOR_LINES_SQL),
     (sensors.sensor_processing_time_sum, sensors.SENSOR_PROCESSING_TIME_SUM_SQL),
     (sensors.sensor_daily_totals, sensors.SENSOR_DAILY_TOTALS_SQL),
