@@ -8,11 +8,12 @@ described in :mod:`rivulet.operators.lateness`; windows fire for the last time a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import floor_to, millis_to_ts, utc_hhmmss
 from rivulet.operators.lateness import ALLOWED_LATE, ON_TIME, TOO_LATE, classify_lateness, watermark_trace
+from rivulet.operators.scan import Running, running_aggregates
 from rivulet.operators.windows import firing_changelog, kept_rows, window_bounds, window_firings
 from rivulet.plans._common import ORDER_COLUMNS, duck_classified, order_events
 from rivulet.session import scratch_uri, store
@@ -415,11 +416,10 @@ def watermark_delay_choice(spark: SparkSession, table_dir: str) -> DataFrame:
     classified = classify_lateness(order_events(spark, table_dir), 5 * SECOND, 0)
     behind = F.col("hi_before_ms") - F.col("window_end_ms")
     delay = F.when(behind >= 0, F.floor(behind / SECOND) + 1).otherwise(0).cast("bigint")
-    per_delay = classified.groupBy(delay.alias("delay_s")).agg(F.count(F.lit(1)).alias("rows"), _money_sum())
-    # One row per second of lateness, so one task adds them up.
-    kept = F.sum("rows").over(Window.orderBy("delay_s"))
-    everything = F.sum("rows").over(Window.orderBy("delay_s").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return per_delay.select("delay_s", "rows", "money_sum", kept.alias("rows_kept"), (kept / everything).alias("kept_share"))
+    per_delay = store(classified.groupBy(delay.alias("delay_s")).agg(F.count(F.lit(1)).alias("rows"), _money_sum()), "delays")
+    everything = F.lit(per_delay.agg(F.sum("rows")).first()[0]).cast("bigint")
+    kept = running_aggregates(per_delay, [], ["delay_s"], [Running("rows_kept", "sum", "rows")])
+    return kept.select("delay_s", "rows", "money_sum", "rows_kept", (F.col("rows_kept") / everything).alias("kept_share"))
 
 
 WATERMARK_DELAY_CHOICE_SQL = f"""WITH {duck_classified(5000, 0, 0)},

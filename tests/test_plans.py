@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rivulet.plans import clicks, enrichment, event_time, orders, products, sensors, text, word_freq
+from rivulet.plans import activity, clicks, enrichment, event_time, orders, products, sensors, text, word_freq
 
 BATCH_JOBS = [
     event_time.event_time_window_spend, event_time.allowed_lateness_spend, event_time.late_window_report,
@@ -13,6 +13,8 @@ BATCH_JOBS = [
     enrichment.click_profile_enrichment, enrichment.order_profile_enrichment, enrichment.user_dimension_changes,
     enrichment.window_spend_with_profile, clicks.click_window_counts, sensors.sensor_daily_totals,
     products.sql_product_amounts, word_freq.word_frequency_having, text.stream_word_count, text.kafka_word_count,
+    activity.order_click_attribution, activity.user_activity_sessions, clicks.trending_products,
+    products.products_bought_together, enrichment.user_dimension_history, event_time.watermark_delay_choice,
 ]
 
 
