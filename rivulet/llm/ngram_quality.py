@@ -1,116 +1,165 @@
-"""Quality classifier: perplexity under a character n-gram model of trusted text.
-
-The model is an interpolated modified Kneser-Ney model of four characters. Characters are folded
-into 64 classes (letters without case and accents, digits, kinds of marks), so there are at most
-64^4 n-grams however large the corpus is. Counts are summed over all trusted documents by Spark;
-only the table of distinct n-grams, of that proven size, reaches the driver and then the tasks. A
-document's perplexity is read from the table, and each language keeps the documents below a limit
-set from the quantiles of trusted documents. A fifth of these is kept out of the model for that, as a model
-finds the texts it has counted too easy.
+"""Quality classifier: perplexity under a word n-gram model of trusted text.
+
+The model is an interpolated modified Kneser-Ney model. All of its n-grams are kept, as tables that
+grow with the trusted text and are sharded by n-gram; none of them is gathered anywhere. To score
+documents by joins, the model is written as one number per n-gram, such that the log probability of
+a text is the sum of the numbers of all n-grams in it:
+
+* a word adds how much likelier it is than an unknown one;
+* a longer n-gram adds how much likelier its last word is than the shorter n-gram suggests;
+* an n-gram that words follow adds the log of the share that it leaves to shorter ones.
+
+N-grams that the model does not hold add nothing. So each document sends its different n-grams to
+the shards of the model, once each, and the sums come back. A bitmap of fixed size spares the way
+of most n-grams that no shard holds.
+
+Each language keeps the documents below a limit set from the quantiles of trusted documents. A fifth
+of these is kept out of the model for that, as a model finds the texts it has counted too easy.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rivulet.session import store
 
-CLASSES, ORDER = 64, 4
+ORDER = 2
 #: Fewest trusted documents outside the model that give a language its own limit.
 MIN_MEASURED = 30
+#: Bits of the bitmap that tells which n-grams the model may hold (64 MB), and of one row of it.
+BITMAP_BITS, BITMAP_ROW = 29, 15
+#: Numbers that stand for the start and end of a text, and for a text's length among its n-grams.
+START, END, LENGTH = 1, 2, 0
+_TURN = 21
+
+#: Runs of letters, single ideographs and kana, numbers, and runs of one or more marks.
+_WORDS = re.compile(r"[぀-ヿ㐀-鿿]|[^\W\d_぀-ヿ㐀-鿿]+|\d+|(?:[^\w\s]|_)+").findall
+
+
+def word_numbers(text: str, order: int = ORDER) -> np.ndarray:
+    """The lower-cased words of a text as 64-bit hashes, between start and end marks."""
+    found = _WORDS(text.lower())
+    words = np.fromiter(map(xxh64_intdigest, found), dtype=np.uint64, count=len(found))
+    return np.concatenate([np.full(order - 1, START, np.uint64), words, np.array([END], np.uint64)])
+
 
+def ngrams(words: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """The numbers of all n-grams, up to ``order``, that take part in the probability of a text."""
+    keys, out = words, [words[max(order - 2, 0):]]
+    for n in range(2, order + 1):
+        keys = (keys[:-1] << np.uint64(_TURN) | keys[:-1] >> np.uint64(64 - _TURN)) ^ words[n - 1:]
+        out.append(keys[max(order - 1 - n, 0):])
+    return np.concatenate(out)
 
-@lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """The class of each code point below 65,536; later ones count as 'other letter'."""
-    out = np.empty(2**16, dtype=np.uint8)
-    letters = {c: 2 + i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")}
-    marks = {c: 32 + i for i, c in enumerate(".,;:!?'\"()-#$%&*|<>/_=+@")}
-    for i in range(2**16):
-        c = chr(i)
-        base = unicodedata.normalize("NFD", c)[0].lower()[:1] if not 0xD800 <= i < 0xE000 else "?"
-        kind = unicodedata.category(c)[0]
-        # Accented letters have classes of their own for vowels and consonants.
-        accented = base != c.lower() and base in letters
-        out[i] = (1 if c.isspace() else 58 + (base in "aeiou") if accented else letters.get(base) or marks.get(c)
-                  or (28 if kind == "N" else 29 if kind == "L" else 30))
-    return out
-
-
-def codes(text: str) -> np.ndarray:
-    """The n-grams of a text as numbers below 64^4; positions before the text have class 0."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
-    folded = np.concatenate([np.zeros(ORDER - 1, np.uint8), np.where(points < 2**16, _classes()[points & 0xFFFF], 29)])
-    out = np.zeros(len(points), dtype=np.int32)
-    for i in range(ORDER):
-        out = out * CLASSES + folded[i:i + len(points)]
-    return out
-
-
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``code`` and ``n``: how often each n-gram occurs in the single column of ``texts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _number(words: list[str]) -> Column:
+    """The number of the n-gram in the given columns, as :func:`ngrams` has it."""
+    return reduce(lambda key, word: F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(
+        F.col(word)), words[1:], F.col(words[0]))
+
+
+def ngram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``w1`` to ``w<order>`` and ``n``: how often each n-gram occurs in the single column of ``texts``."""
+    names = [f"w{i + 1}" for i in range(order)]
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [codes(t.as_py() or "") for t in batch.column(0)]
-            code, n = np.unique(np.concatenate(found or [np.zeros(0, np.int32)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int32)), pa.array(n)], ["code", "n"])
-
-    return texts.mapInArrow(count, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def kneser_ney(code: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Log probability of the last character of every possible n-gram, given the ones before it."""
-    seen = [(code, n)]
-    for order in range(ORDER - 1, 0, -1):
-        # Lower orders count the different characters before an n-gram, not its occurrences.
-        seen.insert(0, np.unique(seen[0][0] % CLASSES**order, return_counts=True))
-    prob = np.full((1, CLASSES), 1 / CLASSES, dtype=np.float32)
-    for order, (code, n) in enumerate(seen, 1):
-        before = code // CLASSES
-        discount = _discounts(n)[np.minimum(n, 3)]
-        total = np.bincount(before, n, minlength=CLASSES ** (order - 1))
-        left_over = np.bincount(before, discount, minlength=len(total))
-        share = np.where(total > 0, left_over / np.maximum(total, 1), 1).astype(np.float32)
-        # The context without its first character is the row of the order below.
-        prob = np.tile(prob, (len(total) // len(prob), 1)) * share[:, None]
-        prob.reshape(-1)[code] += ((n - discount) / total[before]).astype(np.float32)
-    return np.log(prob, out=prob).reshape(-1)
-
-
-def _discounts(n: np.ndarray) -> np.ndarray:
+            for text in batch.column(0):
+                if text.as_py():
+                    words = word_numbers(text.as_py(), order).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(words[i:len(words) - order + 1 + i]) for i in range(order)], names)
+
+    return texts.mapInArrow(emit, ", ".join(f"{w} bigint" for w in names)).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _discount(counts: DataFrame) -> Column:
     """What is taken from counts of 1, 2 and 3 or more, by how many n-grams have the counts 1 to 4."""
-    have = np.bincount(np.minimum(n, 5), minlength=6).astype(float)
+    have = {k: 0 for k in range(1, 5)} | {r["n"]: r["count"] for r in counts.filter("n <= 4").groupBy("n").count().collect()}
     y = have[1] / (have[1] + 2 * have[2]) if have[1] else 0.5
-    return np.array([0.0, *(min(max(k - (k + 1) * y * have[k + 1] / have[k], 0.1), k - 0.1) if have[k] else 0.5
-                            for k in (1, 2, 3))])
+    d1, d2, d3 = (min(max(k - (k + 1) * y * have[k + 1] / have[k], 0.1), k - 0.1) if have[k] else 0.5 for k in (1, 2, 3))
+    return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+
+
+def kneser_ney(texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """The model of the single column of ``texts``: ``gram`` (see :func:`ngrams`) and ``value``, what it adds to
+    the log probability of a text. The row ``LENGTH`` has the log probability of an unknown word."""
+    names = [f"w{i + 1}" for i in range(order)]
+    counts = [store(ngram_counts(texts, order), "ngram-counts")]
+    for n in range(1, order):
+        # Lower orders count the different words before an n-gram, not its occurrences.
+        counts.insert(0, store(counts[0].groupBy(*names[n:]).agg(F.count(F.lit(1)).alias("n")), "ngram-counts"))
+
+    words = counts[0].withColumn("taken", _discount(counts[0]))
+    total = words.agg(F.sum("n").alias("n"), F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("words")).first()
+    unknown = total["taken"] / total["n"] / (total["words"] + 1) if total["n"] else 1.0
+    shorter = words.select(_number(names[-1:]).alias("gram"), ((F.col("n") - F.col("taken")) / (total["n"] or 1) + unknown).alias("p"))
+    values = [texts.sparkSession.range(1).select(F.lit(LENGTH).cast("bigint").alias("gram"), F.log(F.lit(unknown)).alias("value")),
+              shorter.select("gram", F.log(F.col("p") / unknown).alias("value"))]
+    for n in range(2, order + 1):
+        own = names[-n:]
+        found = counts[n - 1].select(_number(own).alias("gram"), _number(own[:-1]).alias("context"),
+                                     _number(own[1:]).alias("suffix"), "n", _discount(counts[n - 1]).alias("taken"))
+        contexts = store(found.groupBy("context").agg(
+            F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("share")), "ngram-contexts")
+        below = F.col("share") * F.col("below")
+        level = store(found.join(contexts, "context").join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
+                      .select("gram", ((F.col("n") - F.col("taken")) / F.col("total") + below).alias("p"), below.alias("below")), "ngram-level")
+        values += [level.select("gram", F.log(F.col("p") / F.col("below")).alias("value")),
+                   contexts.select(F.col("context").alias("gram"), F.log("share").alias("value"))]
+        shorter = level
+    return store(reduce(DataFrame.unionByName, values).groupBy("gram").agg(F.sum("value").alias("value")), "ngram-model")
+
+
+def _bitmap(model: DataFrame) -> np.ndarray:
+    """One bit for each value of the low bits of an n-gram's number: set where the model holds such an n-gram."""
+    low = F.col("gram").bitwiseAND(F.lit(2**BITMAP_BITS - 1))
+    rows = model.groupBy(F.shiftright(low, BITMAP_ROW).alias("row")).agg(
+        F.bitmap_construct_agg(low.bitwiseAND(F.lit(2**BITMAP_ROW - 1))).alias("bits")).collect()
+    out = np.zeros((2 ** (BITMAP_BITS - BITMAP_ROW), 2**BITMAP_ROW // 8), dtype=np.uint8)
+    for r in rows:
+        out[r["row"]] = np.frombuffer(r["bits"], dtype=np.uint8)
+    return out.reshape(-1)
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 lang_col: str = "lang") -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` (per character) of every row of ``docs`` under the model of the
-    single text column of ``trusted``. Texts without characters have a NULL perplexity."""
-    counts = ngram_counts(trusted).toPandas()
-    model = docs.sparkSession.sparkContext.broadcast((counts["code"].to_numpy(), counts["n"].to_numpy()))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_prob = kneser_ney(*model.value)
+                 lang_col: str = "lang", order: int = ORDER) -> DataFrame:
+    """``doc_id``, ``lang`` and ``perplexity`` (per word) of every row of ``docs`` under the model of the single text
+    column of ``trusted``. Texts without words have a NULL perplexity. Rows that share an id (or have none)
+    are scored as one text."""
+    model = kneser_ney(trusted, order)
+    held = docs.sparkSession.sparkContext.broadcast(_bitmap(model))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [float(np.exp(-log_prob[codes(t)].mean(dtype=np.float64))) if t else None
-                     for t in (v.as_py() for v in batch.column(2))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())],
-                                             ["doc_id", "lang", "perplexity"])
-
-    given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"),
-                        F.col(text_col).cast("string").alias("text"))
-    return given.mapInArrow(score, "doc_id bigint, lang string, perplexity double")
+            for doc_id, text in zip(*batch.columns):
+                words = word_numbers(text.as_py() or "", order)
+                if len(words) > order:
+                    grams = ngrams(words, order)
+                    low = grams & np.uint64(2**BITMAP_BITS - 1)
+                    grams = grams[held.value[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                    gram, times = np.unique(grams, return_counts=True)
+                    gram, times = np.append(gram.view(np.int64), LENGTH), np.append(times, len(words) - order + 1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc_id.as_py()] * len(gram), pa.int64()), pa.array(gram), pa.array(times.astype(np.int32))],
+                        ["doc_id", "gram", "times"])
+
+    given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # A document sends each n-gram once, so even the commonest word is a small share of the rows.
+    sums = given.mapInArrow(emit, "doc_id bigint, gram bigint, times int").join(model, "gram").groupBy(
+        F.struct("doc_id").alias("key")).agg(F.sum(F.col("times") * F.col("value")).alias("log_p"),
+                                             F.sum(F.when(F.col("gram") == LENGTH, F.col("times"))).alias("length"))
+    names = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"))
+    return names.withColumn("key", F.struct("doc_id")).join(sums, "key", "left").select(
+        "doc_id", "lang", F.exp(-F.col("log_p") / F.col("length")).alias("perplexity"))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, slack: float = 1.25, id_col: str = "doc_id",
@@ -119,9 +168,8 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, sl
 
     ``trusted_ids`` (column ``id_col``) names the trusted documents. A language's limit is ``slack`` times the
     ``quantile`` of the perplexities of those outside the model; languages with fewer than ``MIN_MEASURED`` of
-    them use that of all. Texts without
-    characters are not kept. NULL languages form one language, repeated rows get equal results, other
-    columns are ignored, and without trusted documents every text with characters is kept.
+    them use that of all. Texts without words are not kept. NULL languages form one language, repeated rows
+    get equal results, other columns are ignored, and without trusted documents every text with words is kept.
     """
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     measured = F.pmod(F.xxhash64("trusted_id"), F.lit(5)) == 0

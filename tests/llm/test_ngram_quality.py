@@ -2,16 +2,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 import rows
 from rivulet.llm import ngram_quality
-from rivulet.llm.ngram_quality import CLASSES
 
 
-def kneser_ney_by_hand(grams):
+def kneser_ney_by_hand(texts, order):
     """The interpolated probability of an n-gram by the textbook recursion."""
-    levels = [Counter(grams)]
+    levels = [Counter(tuple(t[i:i + order]) for t in texts for i in range(len(t) - order + 1))]
     while len(next(iter(levels[0]))) > 1:
         levels.insert(0, Counter(g[1:] for g in levels[0]))
     tables = []
@@ -27,7 +25,7 @@ def kneser_ney_by_hand(grams):
 
     def prob(gram):
         if not gram:
-            return 1 / CLASSES
+            return 1 / (len(levels[0]) + 1)
         counts, d, total, left = tables[len(gram) - 1]
         lower, c, t = prob(gram[1:]), counts[gram], total[gram[:-1]]
         return lower if not t else ((c - d[min(c, 3)] if c else 0) + left[gram[:-1]] * lower) / t
@@ -35,23 +33,32 @@ def kneser_ney_by_hand(grams):
     return prob
 
 
-def test_probabilities_equal_the_recursion():
-    text = rows.prose(800, 1)
-    code, n = np.unique(ngram_quality.codes(text), return_counts=True)
-    log_prob = ngram_quality.kneser_ney(code, n)
+@pytest.mark.parametrize("order", [2, 3])
+def test_perplexities_equal_the_recursion(spark, order):
+    rnd = random.Random(order)
+    texts = [" ".join(rnd.choices("abcdefgh", k=rnd.randint(1, 40))) for _ in range(60)]
+    others = ["a b c d", "x", "a x b a b", "h " * 300, *texts[:5], "", None]
 
-    def digits(c):
-        return tuple(int(c) // CLASSES**i % CLASSES for i in (3, 2, 1, 0))
+    def padded(text):
+        return ["<"] * (order - 1) + text.split() + [">"]
 
-    prob = kneser_ney_by_hand([digits(c) for c in ngram_quality.codes(text)])
-    rnd = random.Random(1)
-    for c in [*code[::9], *(rnd.randrange(CLASSES**4) for _ in range(200))]:
-        assert log_prob[c] == pytest.approx(math.log(prob(digits(c))), abs=1e-4)
-    assert np.exp(log_prob.reshape(-1, CLASSES)[::997]).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    prob = kneser_ney_by_hand([padded(t) for t in texts], order)
+    trusted = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string")
+    got = ngram_quality.perplexities(rows.documents(spark, others), trusted, order=order).collect()
+    assert len(got) == len(others)
+    for r in got:
+        if not others[r["doc_id"]]:
+            assert r["perplexity"] is None
+            continue
+        words = padded(others[r["doc_id"]])
+        logs = [math.log(prob(tuple(words[i:i + order]))) for i in range(len(words) - order + 1)]
+        assert r["perplexity"] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9)
 
 
 def test_junk_goes_and_prose_stays(spark):
-    good = [rows.prose(100, i) for i in range(60)]
+    # Texts of one language share its words.
+    language = rows.prose(400, 1).split()
+    good = [" ".join(random.Random(i).choices(language, k=100)) for i in range(60)]
     # Made-up junk: random letters and marks.
     junk = ["".join(random.Random(i).choices("#$%&qxzjkw|", k=400)) for i in range(5)]
     docs = rows.documents(spark, [*good, *junk, None, ""])
