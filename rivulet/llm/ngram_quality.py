@@ -10,8 +10,8 @@ a text is the sum of the numbers of all n-grams in it:
 * an n-gram that words follow adds the log of the share that it leaves to shorter ones.
 
 N-grams that the model does not hold add nothing. So each document sends its different n-grams to
-the shards of the model, once each, and the sums come back. A bitmap of fixed size spares the way
-of most n-grams that no shard holds.
+the shards of the model, once each, and the sums come back. Two tables of limited size spare most of
+the way: the numbers of the commonest n-grams, and a bitmap of those that some shard may hold.
 
 Each language keeps the documents below a limit set from the quantiles of trusted documents. A fifth
 of these is kept out of the model for that, as a model finds the texts it has counted too easy.
@@ -19,6 +19,7 @@ of these is kept out of the model for that, as a model finds the texts it has co
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -36,8 +37,10 @@ ORDER = 2
 MIN_MEASURED = 30
 #: Bits of the bitmap that tells which n-grams the model may hold (64 MB), and of one row of it.
 BITMAP_BITS, BITMAP_ROW = 29, 15
-#: Numbers that stand for the start and end of a text, and for a text's length among its n-grams.
-START, END, LENGTH = 1, 2, 0
+#: An n-gram is common if it makes up one in so many words or more: at most ``ORDER`` times as many are.
+COMMON = 2**18
+#: Numbers that stand for the start and end of a text.
+START, END = 1, 2
 _TURN = 21
 
 #: Runs of letters, single ideographs and kana, numbers, and runs of one or more marks.
@@ -89,9 +92,9 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
 
 
-def kneser_ney(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """The model of the single column of ``texts``: ``gram`` (see :func:`ngrams`) and ``value``, what it adds to
-    the log probability of a text. The row ``LENGTH`` has the log probability of an unknown word."""
+def kneser_ney(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, float]:
+    """The model of the single column of ``texts`` and the log probability of an unknown word. The model has
+    ``gram`` (see :func:`ngrams`), ``value``, what it adds to the log probability of a text, and ``common``."""
     names = [f"w{i + 1}" for i in range(order)]
     counts = [store(ngram_counts(texts, order), "ngram-counts")]
     for n in range(1, order):
@@ -102,8 +105,7 @@ def kneser_ney(texts: DataFrame, order: int = ORDER) -> DataFrame:
     total = words.agg(F.sum("n").alias("n"), F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("words")).first()
     unknown = total["taken"] / total["n"] / (total["words"] + 1) if total["n"] else 1.0
     shorter = words.select(_number(names[-1:]).alias("gram"), ((F.col("n") - F.col("taken")) / (total["n"] or 1) + unknown).alias("p"))
-    values = [texts.sparkSession.range(1).select(F.lit(LENGTH).cast("bigint").alias("gram"), F.log(F.lit(unknown)).alias("value")),
-              shorter.select("gram", F.log(F.col("p") / unknown).alias("value"))]
+    values = [shorter.select("gram", F.log(F.col("p") / unknown).alias("value"), F.lit(0).cast("bigint").alias("n"))]
     for n in range(2, order + 1):
         own = names[-n:]
         found = counts[n - 1].select(_number(own).alias("gram"), _number(own[:-1]).alias("context"),
@@ -112,11 +114,15 @@ def kneser_ney(texts: DataFrame, order: int = ORDER) -> DataFrame:
             F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("share")), "ngram-contexts")
         below = F.col("share") * F.col("below")
         level = store(found.join(contexts, "context").join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
-                      .select("gram", ((F.col("n") - F.col("taken")) / F.col("total") + below).alias("p"), below.alias("below")), "ngram-level")
-        values += [level.select("gram", F.log(F.col("p") / F.col("below")).alias("value")),
-                   contexts.select(F.col("context").alias("gram"), F.log("share").alias("value"))]
+                      .select("gram", "n", ((F.col("n") - F.col("taken")) / F.col("total") + below).alias("p"), below.alias("below")), "ngram-level")
+        # Words that follow an n-gram tell how often it occurs; the longest ones are counted themselves.
+        values += [level.select("gram", F.log(F.col("p") / F.col("below")).alias("value"),
+                                (F.col("n") if n == order else F.lit(0).cast("bigint")).alias("n")),
+                   contexts.select(F.col("context").alias("gram"), F.log("share").alias("value"), F.col("total").alias("n"))]
         shorter = level
-    return store(reduce(DataFrame.unionByName, values).groupBy("gram").agg(F.sum("value").alias("value")), "ngram-model")
+    length = counts[-1].agg(F.sum("n")).first()[0] or 0
+    model = reduce(DataFrame.unionByName, values).groupBy("gram").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    return store(model.select("gram", "value", (F.col("n") * COMMON >= length).alias("common")), "ngram-model"), math.log(unknown)
 
 
 def _bitmap(model: DataFrame) -> np.ndarray:
@@ -135,28 +141,40 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     """``doc_id``, ``lang`` and ``perplexity`` (per word) of every row of ``docs`` under the model of the single text
     column of ``trusted``. Texts without words have a NULL perplexity. Rows that share an id (or have none)
     are scored as one text."""
-    model = kneser_ney(trusted, order)
-    held = docs.sparkSession.sparkContext.broadcast(_bitmap(model))
+    model, unknown = kneser_ney(trusted, order)
+    known = model.filter("common").select("gram", "value").toPandas()
+    common = known.assign(gram=known["gram"].to_numpy().view(np.uint64)).sort_values("gram")
+    rare = model.filter("NOT common")
+    tables = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(), common["value"].to_numpy(), _bitmap(rare)))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, values, held = tables.value
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
                 words = word_numbers(text.as_py() or "", order)
-                if len(words) > order:
-                    grams = ngrams(words, order)
-                    low = grams & np.uint64(2**BITMAP_BITS - 1)
-                    grams = grams[held.value[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1 == 1]
-                    gram, times = np.unique(grams, return_counts=True)
-                    gram, times = np.append(gram.view(np.int64), LENGTH), np.append(times, len(words) - order + 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_id.as_py()] * len(gram), pa.int64()), pa.array(gram), pa.array(times.astype(np.int32))],
-                        ["doc_id", "gram", "times"])
+                if len(words) == order:
+                    continue
+                gram, times = np.unique(ngrams(words, order), return_counts=True)
+                length, log_p = len(words) - order + 1, (len(words) - order + 1) * unknown
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, gram), len(common) - 1)
+                    log_p += times @ np.where(common[at] == gram, values[at], 0)
+                low = gram & np.uint64(2**BITMAP_BITS - 1)
+                rest = held[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1 == 1
+                # The first row has what is known here. Any number will do for its n-gram, as it counts 0 times.
+                gram = np.concatenate([np.bitwise_xor.reduce(words, keepdims=True), gram[rest]])
+                first = np.zeros(len(gram))
+                first[0] = 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id.as_py()] * len(gram), pa.int64()), pa.array(gram.view(np.int64)),
+                     pa.array(np.concatenate([[0], times[rest]]).astype(np.int32)),
+                     pa.array((first * length).astype(np.int32)), pa.array(first * log_p)],
+                    ["doc_id", "gram", "times", "length", "log_p"])
 
     given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    # A document sends each n-gram once, so even the commonest word is a small share of the rows.
-    sums = given.mapInArrow(emit, "doc_id bigint, gram bigint, times int").join(model, "gram").groupBy(
-        F.struct("doc_id").alias("key")).agg(F.sum(F.col("times") * F.col("value")).alias("log_p"),
-                                             F.sum(F.when(F.col("gram") == LENGTH, F.col("times"))).alias("length"))
+    sums = given.mapInArrow(emit, "doc_id bigint, gram bigint, times int, length int, log_p double").join(
+        rare.select("gram", "value"), "gram", "left").groupBy(F.struct("doc_id").alias("key")).agg(
+        F.sum(F.col("log_p") + F.col("times") * F.coalesce("value", F.lit(0.0))).alias("log_p"), F.sum("length").alias("length"))
     names = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"))
     return names.withColumn("key", F.struct("doc_id")).join(sums, "key", "left").select(
         "doc_id", "lang", F.exp(-F.col("log_p") / F.col("length")).alias("perplexity"))
