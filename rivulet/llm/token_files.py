@@ -35,7 +35,7 @@ from rivulet.llm.shards import filesystem, new_file, with_shard
 from rivulet.session import store
 
 DOCUMENTS_PER_FILE = 20_000
-#: Words whose ids a worker remembers, about 150 MB.
+#: Words, and pieces of words, whose ids a worker remembers: about 150 MB each.
 KNOWN_WORDS = 1_000_000
 
 _BYTES = byte_characters()
@@ -62,7 +62,8 @@ class WordEncoder(dict):
         given = json.loads(definition)
         if [n["type"] for n in given["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("a tokenizer that lower-cases is expected")
-        self._special = [t["content"] for t in given["added_tokens"]]
+        # A tokenizer without special tokens gets a pattern that never matches.
+        self._special = re.compile("|".join(re.escape(t["content"]) for t in given["added_tokens"]) or r"(?!)").search
         self._cut = regex.compile(given["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._pieces: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
@@ -79,19 +80,21 @@ class WordEncoder(dict):
     def _piece(self, piece: str) -> bytes:
         ids = self._pieces.get(piece)
         if ids is None:
-            shown = piece.encode().decode("latin-1").translate(_BYTES)
+            # Visible ASCII characters stand for themselves.
+            shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTES)
             ids = self._packed([t.id for t in self._tokenizer.model.tokenize(shown)])
             self._pieces[piece] = ids
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if _PLAIN(text) and not any(s in text for s in self._special):
+        if _PLAIN(text) and not self._special(text):
             ids = b"".join(map(self._piece, self._cut(text.lower())))
         else:
             ids = self._packed(self._ids(text))
         if len(self) >= KNOWN_WORDS:
             self.clear()
+        if len(self._pieces) >= KNOWN_WORDS:
             self._pieces.clear()
         if len(word) < 100:
             self[word] = ids
