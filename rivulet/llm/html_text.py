@@ -37,6 +37,8 @@ IMPLIED = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), (ROWS | {"tbody", "thead", "tfoot", "caption"}, {"table"})),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
+#: Elements that can stand in a head. Any other one ends it, and so does text.
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 #: Columns are padded to the longest of their cells up to this width.
 MAX_COLUMN = 40
 
@@ -117,6 +119,8 @@ class Page:
         self.flows = [Flow()]
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_to(len(self.open) - 1)
         if tag in PARTS and self.table() is None:
             return
         if tag in IMPLIED:
@@ -197,6 +201,8 @@ class Page:
                 return None  # an end tag does not reach out of its cell
 
     def data(self, text: str) -> None:
+        if self.open[-1].tag == "head" and unescape(text).strip(" \t\n\r\f"):
+            self.close_to(len(self.open) - 1)
         if self.open[-1].hidden:
             return
         text = unescape(text)

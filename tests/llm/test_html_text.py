@@ -14,6 +14,9 @@ CASES = {
     "  \n <p> </p> ": "",
     "<dl><dt>t<dd>d</dl>": "t\n  d",
     "<td>stray</td> text</div></p>": "stray text",
+    "<head><title>T</title><p>Hello<p>you": "Hello\n\nyou",
+    "<html><head>\n<meta charset=x><style>s</style>\n<template><p>no</template> Hello <b>you</b>": "Hello you",
+    "<head><head><td>Hello": "Hello",
 }
 
 
