@@ -42,7 +42,10 @@ IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "temp
 #: Columns are padded to the longest of their cells up to this width.
 MAX_COLUMN = 40
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*+)>|</?[a-zA-Z][^>]*\Z|[^<]+|<", re.S)
+#: Quotes enclose a value only right after an equals sign; others are ordinary characters.
+_VALUE = r"\s*+=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?"
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]+|[^\s/>][^\s/>=]*(?:{_VALUE})?)*+)>"
+                    r"|</?[a-zA-Z][^>]*\Z|[^<]+|<", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")

@@ -17,6 +17,9 @@ CASES = {
     "<head><title>T</title><p>Hello<p>you": "Hello\n\nyou",
     "<html><head>\n<meta charset=x><style>s</style>\n<template><p>no</template> Hello <b>you</b>": "Hello you",
     "<head><head><td>Hello": "Hello",
+    "<div class=\"a\"\">text <a href=\"x\">link</a> end": "text link end",
+    "<a href=/o'brien>one</a> two <a href='x'>three</a>": "one two three",
+    "<a title = \"x > y\" rel='>'>one</a> <a b==\">two</a> <a b=>\"three\"</a>": "one two \"three\"",
 }
 
 
