@@ -9,7 +9,6 @@ a lost executor or a failed stage never repeats the work before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.llm import bpe, exact_dedup, mixing, quality, queries, simhash
 from rivulet.session import store
@@ -38,9 +37,10 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, with their digests."""
+    """Token ids of every document of the mix, their number and digest, and the digest of the text
+    decoded from them."""
     path = queries.tokenizer_file("byte_bpe_50k.json")
-    return bpe.encode_documents(docs, path).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return queries.token_digests(bpe.encode_documents(docs, path), path, "ids")
 
 
 STAGES = [

@@ -34,12 +34,14 @@ def document_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
     return token_digests(encoded, path)
 
 
-def token_digests(encoded: DataFrame, path: str) -> DataFrame:
+def token_digests(encoded: DataFrame, path: str, *others: str) -> DataFrame:
+    """``doc_id``, the columns ``others`` of ``encoded``, the number of its ids, their digest and that of
+    the text decoded from them."""
     digests = encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
-    return bpe.decode_documents(digests, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+        "doc_id", *others, F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.col("ids").alias("encoded"))
+    return bpe.decode_documents(digests, path, "encoded").select(
+        "doc_id", *others, "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
