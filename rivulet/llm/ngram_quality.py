@@ -139,8 +139,8 @@ def _bitmap(model: DataFrame) -> np.ndarray:
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang", order: int = ORDER) -> DataFrame:
     """``doc_id``, ``lang`` and ``perplexity`` (per word) of every row of ``docs`` under the model of the single text
-    column of ``trusted``. Texts without words have a NULL perplexity. Rows that share an id (or have none)
-    are scored as one text."""
+    column of ``trusted``. Texts without words have a NULL perplexity. Each text is
+    scored on its own, also where ids are missing or repeated."""
     model, unknown = kneser_ney(trusted, order)
     known = model.filter("common").select("gram", "value").toPandas()
     common = known.assign(gram=known["gram"].to_numpy().view(np.uint64)).sort_values("gram")
@@ -150,7 +150,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, values, held = tables.value
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
+            for doc_id, content, text in zip(*batch.columns):
                 words = word_numbers(text.as_py() or "", order)
                 if len(words) == order:
                     continue
@@ -166,17 +166,20 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
                 first = np.zeros(len(gram))
                 first[0] = 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()] * len(gram), pa.int64()), pa.array(gram.view(np.int64)),
+                    [pa.array([doc_id.as_py()] * len(gram), pa.int64()),
+                     pa.array([content.as_py()] * len(gram), pa.int64()), pa.array(gram.view(np.int64)),
                      pa.array(np.concatenate([[0], times[rest]]).astype(np.int32)),
                      pa.array((first * length).astype(np.int32)), pa.array(first * log_p)],
-                    ["doc_id", "gram", "times", "length", "log_p"])
+                    ["doc_id", "content", "gram", "times", "length", "log_p"])
 
-    given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sums = given.mapInArrow(emit, "doc_id bigint, gram bigint, times int, length int, log_p double").join(
-        rare.select("gram", "value"), "gram", "left").groupBy(F.struct("doc_id").alias("key")).agg(
+    doc_id, text = F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string")
+    content = F.xxhash64(text).alias("content")
+    given = docs.select(doc_id, content, text.alias("text"))
+    sums = given.mapInArrow(emit, "doc_id bigint, content bigint, gram bigint, times int, length int, log_p double").join(
+        rare.select("gram", "value"), "gram", "left").groupBy(F.struct("doc_id", "content").alias("key")).agg(
         F.sum(F.col("log_p") + F.col("times") * F.coalesce("value", F.lit(0.0))).alias("log_p"), F.sum("length").alias("length"))
-    names = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"))
-    return names.withColumn("key", F.struct("doc_id")).join(sums, "key", "left").select(
+    names = docs.select(doc_id, content, F.col(lang_col).cast("string").alias("lang"))
+    return names.withColumn("key", F.struct("doc_id", "content")).join(sums, "key", "left").select(
         "doc_id", "lang", F.exp(-F.col("log_p") / F.col("length")).alias("perplexity"))
 
 

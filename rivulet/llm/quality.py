@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.text_columns import words
+from rivulet.llm.text_columns import row_key, words
 from rivulet.session import store
 
 
@@ -206,6 +206,8 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules(), id_c
 def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules(), id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``docs`` without the documents that :func:`quality_verdicts` rejects, with all their columns.
-    Rows without an id stay."""
-    rejected = quality_verdicts(docs, rules, id_col, text_col, lang_col, source_col).filter("NOT kept")
-    return docs.join(rejected.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(*docs.columns)
+    Each row meets its own verdict, also where ids are missing or repeated."""
+    key = row_key(docs[id_col], docs[text_col], docs[lang_col], docs[source_col])
+    keyed = docs.select(key.alias("key"), docs[text_col].alias("text"), docs[lang_col].alias("lang"), docs[source_col].alias("source"))
+    rejected = quality_verdicts(keyed, rules, "key").filter("NOT kept").select("doc_id").distinct()
+    return docs.join(rejected, key == rejected["doc_id"], "left_anti")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rivulet.llm.components import connected_components
+from rivulet.llm.text_columns import row_key
 from rivulet.session import store
 
 MAX_BITS = 4
@@ -57,7 +58,7 @@ def fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp`` (the 64 bits as a signed bigint) of every row; NULL texts have no words."""
+    """``doc_id`` (of any type) and ``fp`` (the 64 bits as a signed bigint) of every row; NULL texts have no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,8 +66,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             fps = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in texts), dtype=np.uint64, count=len(texts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
 
-    given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return given.mapInArrow(run, "doc_id bigint, fp bigint")
+    given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    return given.mapInArrow(run, given.select("doc_id").schema.add("fp", "long"))
 
 
 def _patterns(fps: np.ndarray) -> list[np.ndarray]:
@@ -200,7 +201,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with an id get equal results. A row without an id belongs to its component but never names it
     (it is NULL only where no row of the component has an id). Other columns are ignored.
     """
-    marked = store(fingerprints(docs, id_col, text_col, shingle), "simhash-fingerprints")
+    given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    return _components(given, shingle, max_bits, block).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _components(docs: DataFrame, shingle: int, max_bits: int, block: int = BLOCK) -> DataFrame:
+    """``doc_id``, ``fp`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``)."""
+    marked = store(fingerprints(docs, shingle=shingle), "simhash-fingerprints")
     heads = store(marked.groupBy("fp").agg(F.min("doc_id").alias("head")), "simhash-distinct")
     parts = connected_components(
         fingerprint_links(heads, max_bits, block).select(F.col("fa").alias("a"), F.col("fb").alias("b")))
@@ -208,13 +216,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fp", "head", F.coalesce("component", "fp").alias("part"))
     named = placed.groupBy("part").agg(F.min("head").alias("component_id"))
     classes = store(placed.join(named, "part").select("fp", "component_id"), "simhash-classes")
-    return marked.join(classes, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                      max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each component, that with the smallest id, and all columns.
-    Rows without an id stay."""
-    kept = near_duplicates(docs, id_col, text_col, shingle, max_bits).filter("doc_id <> component_id")
-    return docs.join(kept.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    A document without an id stays only where no other of its component has one. Rows that agree in
+    id and text are one document: they stay or go together."""
+    key = row_key(docs[id_col], docs[text_col])
+    found = _components(docs.select(key.alias("doc_id"), docs[text_col].alias("text")), shingle, max_bits)
+    copies = found.filter("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, key == copies["doc_id"], "left_anti")

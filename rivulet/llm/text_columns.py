@@ -15,6 +15,13 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
+def row_key(row_id: Column, text: Column, *others: Column) -> Column:
+    """What tells a document from others, also where ids are missing or repeated: the id, a hash of the text
+    and ``others``. Keys are ordered by id, those without one last, and equal where both have NULL."""
+    return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), F.unhex(F.md5(text.cast("binary"))).alias("content"),
+                    *[c.alias(f"other_{i}") for i, c in enumerate(others)])
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; NULL and blank texts give an empty array."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE_CHARS))

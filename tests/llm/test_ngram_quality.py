@@ -71,3 +71,12 @@ def test_without_trusted_documents_or_rows(spark):
     nobody = spark.createDataFrame([], "doc_id bigint")
     assert [r["kept"] for r in ngram_quality.classify(rows.documents(spark, ["a b"]), nobody).collect()] == [True]
     assert ngram_quality.classify(rows.documents(spark, []), nobody).count() == 0
+
+
+def test_texts_are_scored_on_their_own_where_ids_are_missing_or_repeated(spark):
+    texts = ["a b c", "x y z q", "a b", "c x"]
+    trusted = spark.createDataFrame([("a b c a b",), ("b c",)], "text string")
+    alone = {r["doc_id"]: r["perplexity"] for r in ngram_quality.perplexities(rows.documents(spark, texts), trusted).collect()}
+    docs = spark.createDataFrame(list(zip((None, None, 1, 1), texts, "abcd")), "doc_id bigint, text string, lang string")
+    got = {r["lang"]: r["perplexity"] for r in ngram_quality.perplexities(docs, trusted).collect()}
+    assert got == pytest.approx({"abcd"[i]: p for i, p in alone.items()})

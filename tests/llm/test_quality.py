@@ -47,3 +47,10 @@ def test_tables_without_usable_texts(spark, texts):
     assert [r["kept"] for r in quality.quality_verdicts(docs).collect()] == [False] * len(texts)
     assert quality.drop_rejected(docs).columns == docs.columns
     assert quality.drop_rejected(docs).count() == 0
+
+
+def test_rows_meet_their_own_verdicts_where_ids_are_missing_or_repeated(spark):
+    clean = rows.prose(200, 5)
+    docs = spark.createDataFrame([(None, "short", "en", None), (None, clean, "en", None), (1, clean, None, "a"), (1, None, None, "a")],
+                                 "doc_id bigint, text string, lang string, source string")
+    assert sorted(map(tuple, quality.drop_rejected(docs).collect()), key=str) == [(1, clean, None, "a"), (None, clean, "en", None)]

@@ -72,3 +72,12 @@ def test_near_copies_share_a_component(spark):
     assert left.columns == docs.columns
     assert {r["doc_id"] for r in left.collect()} == {c for _, c in got.values()}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_copies_go_by_row_where_ids_are_missing_or_repeated(spark):
+    a, b, c = (rows.prose(2000, i) for i in (21, 22, 23))
+    docs = spark.createDataFrame([(None, a), (None, a + " more"), (1, b), (2, b + " more"), (2, c), (None, c + " more")],
+                                 "doc_id bigint, text string")
+    left = [tuple(r) for r in simhash.drop_near_copies(docs).collect()]
+    assert len(left) == 3 and {(1, b), (2, c)} < set(left)
+    assert {t for i, t in left if i is None} < {a, a + " more"}
