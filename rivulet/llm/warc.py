@@ -62,11 +62,11 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages (``page_id``, ``payload``) whose payload a page with a
-    larger id has too."""
+    """``page_id``, ``digest`` (SHA-256 of the payload) and ``refers_to`` of the pages (``page_id``, ``payload``)
+    whose payload a page with a larger id has too."""
     digests = pages.filter(F.octet_length("payload") >= min_bytes).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return digests.join(last, "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(last, "digest").filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(pages: DataFrame, root: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
@@ -74,8 +74,8 @@ def write_archive(pages: DataFrame, root: str, id_col: str = "page_id", url_col:
     """Write every row of ``pages`` as one record under ``root`` and return the manifest: ``file``,
     ``n_records`` and ``n_bytes``.
 
-    A NULL payload is empty, a NULL url becomes ``about:blank``. Rows that repeat an id are written as
-    often as they occur, all as responses or all as revisits of another page. Rows without an id are
+    A NULL payload is empty, a NULL url becomes ``about:blank``. Rows that repeat an id and its payload are
+    written as often as they occur, all as responses or all as revisits of another page. Rows without an id are
     responses. Other columns are ignored; no rows give no files. ``root`` is a folder that driver and
     executors share.
     """
@@ -83,7 +83,8 @@ def write_archive(pages: DataFrame, root: str, id_col: str = "page_id", url_col:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*(c for c in b.columns)))
         row = next(rows, None)
-        refers: tuple[int | None, int | None] = (None, None)
+        # The references of one page, by the digest of the payload.
+        referring, refers = None, {}
         part, last = 0, None
         while row is not None:
             shard = row[0].as_py()
@@ -97,13 +98,15 @@ def write_archive(pages: DataFrame, root: str, id_col: str = "page_id", url_col:
                 while row is not None and row[0].as_py() == shard and size < file_bytes:
                     page_id, is_page, url, payload, refers_to = (v.as_py() for v in row[1:])
                     if is_page:
-                        known = refers[1] if refers[0] == page_id else None
+                        known = refers.get(hashlib.sha256(payload).digest()) if refers and referring == page_id else None
                         record = page_record(page_id, url, payload, known)
                         out.write(record)
                         size += len(record)
                         n += 1
                     else:
-                        refers = (page_id, refers_to)
+                        if referring != page_id:
+                            referring, refers = page_id, {}
+                        refers[payload] = refers_to
                     row = next(rows, None)
             yield pa.RecordBatch.from_pydict({"file": [name], "n_records": [n], "n_bytes": [size]})
 
@@ -111,7 +114,8 @@ def write_archive(pages: DataFrame, root: str, id_col: str = "page_id", url_col:
                          F.col(url_col).cast("string").alias("url"),
                          F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
                          F.lit(None).cast("bigint").alias("refers_to"))
-    marks = store(revisits(given), "archive-revisits").withColumn("is_page", F.lit(False))
+    # A reference has the digest in place of the payload.
+    marks = store(revisits(given), "archive-revisits").withColumnRenamed("digest", "payload").withColumn("is_page", F.lit(False))
     rows = with_shard(given.unionByName(marks, allowMissingColumns=True), "page_id", pages_per_shard)
     ordered = rows.select("shard", "page_id", "is_page", "url", "payload", "refers_to").repartition(
         "shard").sortWithinPartitions("shard", "page_id", "is_page", "url")

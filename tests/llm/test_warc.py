@@ -50,3 +50,11 @@ def test_repeated_rows_and_empty_tables(spark):
     assert sorted(got, key=str) == sorted([(5, "revisit")] * 2 + [(9, "response")] * 2 + [(None, "response")], key=str)
     manifest, root = write(spark, [])
     assert warc.read_archive(manifest, root).count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    other = "<p>" + rows.prose(300, 2)
+    manifest, root = write(spark, [(5, "u", LONG), (5, "u", other), (9, "u", LONG), (5, "u", LONG + other), (10, "u", LONG + other)])
+    got = [(r["page_id"], r["refers_to"], r["payload"]) for r in warc.read_archive(manifest, root).collect()]
+    assert sorted(got, key=str) == sorted([(5, 9, None), (5, 10, None), (5, None, other.encode()), (9, None, LONG.encode()),
+                                           (10, None, (LONG + other).encode())], key=str)
