@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
-    bpe, exact_dedup, html_text, mixing, ngram_quality, quality, simhash, token_files, toxicity, warc,
+    bpe, exact_dedup, html_text, merkle, mixing, ngram_quality, quality, simhash, token_files, toxicity, warc,
 )
 from rivulet.session import scratch_uri
 from rivulet.sources.tables import read_table
@@ -98,3 +98,21 @@ def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     scores = toxicity.toxicity_scores(read_table(spark, table_dir, DOCUMENTS), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          "evidence")
+
+
+def document_proofs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it still leads to the root after the line ends of
+    about every other document were deleted."""
+    docs = read_table(spark, table_dir, DOCUMENTS)
+    altered = F.contains("text", F.lit("\n")) & (F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
+
+    def digest(text: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    found = merkle.merkle_proofs(
+        docs, F.col("source"), F.col("doc_id"), digest(F.col("text")), F.col("doc_id"),
+        F.when(altered, digest(F.replace("text", F.lit("\n"), F.lit("")))).alias("altered"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return found.withColumn("folded_root", merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
