@@ -14,9 +14,10 @@ hundreds; only between tiers does a block meet the rest of its way to the root b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.ranges import total_before
 from rivulet.session import store
 
 #: Children of a node, and levels of a block: 729 leaves.
@@ -41,15 +42,8 @@ def fold(leaf: Column, proof: Column) -> Column:
 
 
 def _ranked(leaves: DataFrame) -> DataFrame:
-    """Add ``rank``, the place of each row among those with its ``key`` by ``place``, from 0. Rows are cut
-    into ranges of key and place, so a key with many rows is numbered by many tasks."""
-    spread = store(leaves.repartitionByRange("key", "place").withColumn("range", F.spark_partition_id()), "merkle-leaves")
-    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = spread.groupBy("key", "range").agg(F.count(F.lit(1)).alias("n")).select(
-        "key", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("key", "range").orderBy("place")
-    return spread.withColumn("own", F.row_number().over(inside) - 1).join(ahead, ["key", "range"]).select(
-        "key", (F.col("ahead") + F.col("own")).alias("rank"), "node")
+    """Add ``rank``, the place of each row among those with its ``key`` by ``place``, from 0."""
+    return total_before(leaves, "key", "place", F.lit(1), "rank").drop("place")
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -110,7 +104,8 @@ def merkle_proofs(leaves: DataFrame, group: Column, place: Column, leaf: Column,
     """
     given = leaves.select(F.struct(group.alias("group")).alias("key"), F.struct(place.alias("place"), leaf.alias("leaf")).alias("place"),
                           F.struct(leaf.alias("hash"), F.struct(*carried).alias("item")).alias("node"))
-    tiers = _tiers(_ranked(given))
+    # Cutting the leaves into ranges looks at them twice; written first, the rows themselves are read once.
+    tiers = _tiers(_ranked(store(given, "merkle-digests")))
     groups = tiers[-1].select(F.struct(F.lit(0).alias("group")).alias("key"), F.col("key").alias("place"),
                               F.struct(F.col("node.hash").alias("hash"), F.struct("key").alias("item")).alias("node"))
     upper = _tiers(_ranked(groups))

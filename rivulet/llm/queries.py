@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
-    bpe, exact_dedup, html_text, merkle, mixing, ngram_quality, quality, simhash, token_files, toxicity, warc,
+    bpe, chat, clustering, exact_dedup, html_text, merkle, mixing, ngram_quality, quality, simhash, token_files,
+    toxicity, warc,
 )
-from rivulet.session import scratch_uri
+from rivulet.session import scratch_uri, store
 from rivulet.sources.tables import read_table
 
-DOCUMENTS, PAGES, LABELS = "documents", "pages", "labels"
+DOCUMENTS, PAGES, LABELS, EMBEDDINGS = "documents", "pages", "labels", "embeddings"
 
 
 def tokenizer_file(name: str) -> str:
@@ -116,3 +117,21 @@ def document_proofs(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.withColumn("folded_root", merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The nearest of 40 centroids to every embedding, and how tight the clusters are."""
+    assigned, centroids = clustering.cluster_vectors(read_table(spark, table_dir, EMBEDDINGS))
+    assigned = store(assigned, "vector-clusters")
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    # One row per centroid: at most 40.
+    known = clustering.inertia(assigned).join(centroids.select("cluster", digest), "cluster")
+    return assigned.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations as one prefix tree and return, read back from it, what each one says and
+    what of it the loss mask covers."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    return chat.digests(chat.read_turns(*chat.format_conversations(conversations, path), path))
