@@ -60,13 +60,14 @@ BATCH_WORD_COUNT_SQL = f"""SELECT word, count(*) AS count FROM (SELECT unnest({_
     GROUP BY word"""
 
 
-def word_count_files(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Word totals over the text files landed under ``root``; written as a Parquet table when
-    ``out_path`` is given."""
-    totals = word_counts(read_text_files(spark, root))
-    if out_path:
-        totals.write.mode("overwrite").parquet(out_path)
-    return totals
+def word_count_files(spark: SparkSession, root: str, out_path: str | None = None, keep_returns: bool = False) -> DataFrame:
+    """Word totals over the text files landed under ``root``; written as a Parquet table and read from it when
+    ``out_path`` is given. With ``keep_returns`` a carriage return at the end of a line belongs to its last word."""
+    totals = word_counts(read_text_files(spark, root, keep_returns))
+    if not out_path:
+        return totals
+    totals.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(totals.schema).parquet(out_path)
 
 
 def word_count_by_file(spark: SparkSession, table_dir: str) -> DataFrame:

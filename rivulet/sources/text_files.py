@@ -47,9 +47,9 @@ def with_file_position(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(positioned: DataFrame) -> DataFrame:
+def number_lines(positioned: DataFrame, keep_returns: bool = False) -> DataFrame:
     """``(_rv_path, line_no, line)`` from :func:`with_file_position` rows; a carriage return
-    right before the line feed is part of the line ending and is removed.
+    right before the line feed is part of the line ending and is removed, unless ``keep_returns`` is set.
 
     Row ids are consecutive inside a block, so a line's number is the block's offset (lines in
     the file's earlier blocks) plus its id minus the block's first id, plus one. Only the small
@@ -67,13 +67,14 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     return numbered.select(
         "_rv_path",
         (F.col("_rv_off") + F.col("_rv_pos") - F.col("_rv_first") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("value").alias("line") if keep_returns else F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
-def read_text_files(spark: SparkSession, root: str) -> DataFrame:
+def read_text_files(spark: SparkSession, root: str, keep_returns: bool = False) -> DataFrame:
     """Every file under ``root`` as ``(file_name, line_no, line)``; ``file_name`` is the path
-    relative to ``root`` and ``line_no`` is 1-based."""
+    relative to ``root`` and ``line_no`` is 1-based. With ``keep_returns`` a line keeps a carriage return at
+    its end."""
     scan = spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(root)
-    numbered = number_lines(with_file_position(scan))
+    numbered = number_lines(with_file_position(scan), keep_returns)
     return numbered.select(relative_name("_rv_path", root).alias("file_name"), "line_no", "line")

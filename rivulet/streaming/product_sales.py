@@ -1,8 +1,9 @@
 """Sales per product over two live order streams, a purchase reported twice counting once.
 
-Streaming state remembers every purchase seen, so a micro-batch brings only new ones. They are
-stored under the batch id, and the totals of the products they touch are written anew; a retried
-batch rewrites its own folders. State and stored purchases grow with the distinct purchases.
+Streaming state remembers every purchase seen, so a micro-batch brings only new ones. They are added to
+the totals of their products. Buyers are counted the same way: the pairs of product and user seen so far tell
+which of the batch's pairs are new. A batch reads the state of its own products and pairs and writes their new
+rows; purchases of earlier batches are not looked at again.
 """
 
 from __future__ import annotations
@@ -10,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.streaming.ledger import BatchLedger
+from rivulet.session import store
+from rivulet.streaming.keyed_state import KeyedState
 
-_PURCHASES = "user_id bigint, product string, amount int"
 _TOTALS = "product string, purchases bigint, amount_sum bigint, buyers bigint"
 
 
+def _totals(root: str) -> KeyedState:
+    return KeyedState(root, "totals", ["product"], _TOTALS)
+
+
 def merged_purchases(a: DataFrame, b: DataFrame) -> DataFrame:
     """The set union of both streams' purchases by users above 2, each emitted when first seen."""
     return a.sparkSession.sql(
@@ -25,16 +30,19 @@ def merged_purchases(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def product_sales_batch(spark: SparkSession, root: str):
-    """The ``foreachBatch`` function: store the new purchases and renew the totals of their products."""
-    ledger = BatchLedger(root)
+    """The ``foreachBatch`` function: add the new purchases to the totals of their products."""
+    totals, buyers = _totals(root), KeyedState(root, "buyers", ["product", "user_id"], "product string, user_id bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ledger.write(batch, "purchases", batch_id)
-        touched = ledger.read(spark, "purchases", batch_id, _PURCHASES).select(F.col("product").alias("touched")).distinct()
-        seen = ledger.read_all(spark, "purchases", _PURCHASES)
-        totals = seen.join(touched, F.col("product").eqNullSafe(F.col("touched")), "left_semi").groupBy("product").agg(
-            F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount_sum"), F.count_distinct("user_id").alias("buyers"))
-        ledger.write(totals, "totals", batch_id)
+        # One row per pair: what it bought in this batch.
+        pairs = store(batch.groupBy("product", "user_id").agg(
+            F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount_sum")), "new-purchases")
+        known = buyers.before(spark, batch_id, pairs).select(F.struct("product", "user_id").alias("pair"), F.lit(0).alias("new"))
+        marked = store(pairs.withColumn("pair", F.struct("product", "user_id")).join(known, "pair", "left").select(
+            "product", "user_id", "purchases", "amount_sum", F.coalesce("new", F.lit(1)).cast("bigint").alias("buyers")), "new-buyers")
+        parts = marked.drop("user_id").unionByName(totals.before(spark, batch_id, pairs))
+        totals.write(parts.groupBy("product").agg(*[F.sum(c).alias(c) for c in ("purchases", "amount_sum", "buyers")]), batch_id)
+        buyers.write(marked.filter("buyers = 1").select("product", "user_id"), batch_id)
 
     return process
 
@@ -46,9 +54,8 @@ def run_product_sales(a: DataFrame, b: DataFrame, checkpoint: str, batch_fn) ->
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The current totals: each product's row of the last batch that touched it."""
-    last = F.max_by(F.struct("purchases", "amount_sum", "buyers"), "batch_id").alias("last")
-    return BatchLedger(root).read_all(spark, "totals", _TOTALS).groupBy("product").agg(last).select("product", "last.*")
+    """The current totals, one row per product."""
+    return _totals(root).current(spark)
 
 
 PRODUCT_SALES_SQL = """SELECT product, count(*) AS purchases, CAST(sum(amount) AS BIGINT) AS amount_sum,

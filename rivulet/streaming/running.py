@@ -1,9 +1,8 @@
 """Keyed running aggregates as a stream: one output row per input row, state kept per key.
 
-Each micro-batch runs the skew-safe scan over its own rows, seeded with each key's totals from
-the state of the previous batch (one extra row per key, ordered first, so a hot key is never
-joined to its state in one task), and writes the output rows and the new per-key state under
-its batch id (overwrite). Aggregates may include the current row or stop before it; the state
+Each micro-batch runs the skew-safe scan over its own rows, seeded with the earlier totals of the keys
+in it (one extra row per key, ordered first, so a hot key is never joined to its state in one task). It
+writes the output rows and the new totals of these keys under its batch id (overwrite). Aggregates may include the current row or stop before it; the state
 of every aggregate is its total including the last row seen. Rows arrive in ascending ``seq``;
 a ``seq`` not above the last one seen is a redelivered copy and is skipped.
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import changelog_messages
 from rivulet.operators.scan import Running, running_aggregates
+from rivulet.streaming.keyed_state import KeyedState
 from rivulet.streaming.ledger import BatchLedger
 
 _META = "last_seq bigint"
@@ -72,7 +72,8 @@ def keyed_running_batch(spark: SparkSession, root: str, keys: Sequence[str], spe
             [f"{k} {types[k]}" for k in keys]
             + [f"{name} {'bigint' if func == 'sum' else types[column]}" for name, func, column in totals.items]
         )
-        previous = ledger.read(spark, "state", batch_id - 1, state_schema)
+        state = KeyedState(root, "state", keys, state_schema)
+        previous = state.before(spark, batch_id, rows)
 
         # Each key's totals enter the scan as one row ordered before every record, so the running
         # aggregates continue from them without joining hot keys to their state.
@@ -95,19 +96,15 @@ def keyed_running_batch(spark: SparkSession, root: str, keys: Sequence[str], spe
                 # frame then gives NULL where a count is 0.
                 scanned = scanned.withColumn(spec.name, F.coalesce(F.col(spec.name), F.lit(0)).cast("bigint"))
 
-        # The scanned rows are written once and read back for the output and for the new state
-        # (plus the keys this batch did not touch), so nothing is cached.
+        # The scanned rows are written once and read back for the output and for the new state,
+        # so nothing is cached.
         ledger.write(scanned.filter(~F.col("_rv_seed")).drop("_rv_seed"), "scan", batch_id)
         written = ledger.read_batch(spark, "scan", batch_id)
         out = emit(written) if emit else written.select(*out_cols)
         ledger.write(out, "rows", batch_id)
-        latest = written.select(*keys, order_col, *[F.col(f"_rv_new_{name}").alias(name) for name, _, _ in totals.items])
-        carried = previous.select(*keys, F.lit(SEED_ORDER).cast("bigint").alias(order_col),
-                                  *[name for name, _, _ in totals.items])
-        state = latest.unionByName(carried).groupBy(*keys).agg(
-            *[F.max_by(F.col(name), F.col(order_col)).alias(name) for name, _, _ in totals.items]
-        )
-        ledger.write(state, "state", batch_id)
+        state.write(written.groupBy(*keys).agg(
+            *[F.max_by(F.col(f"_rv_new_{name}"), F.col(order_col)).alias(name) for name, _, _ in totals.items]
+        ), batch_id)
         top = batch.agg(F.max(order_col)).first()[0]
         new_last = max([v for v in (last_seq, top) if v is not None], default=None)
         ledger.write(spark.createDataFrame([(new_last,)], _META), "meta", batch_id)
@@ -142,8 +139,6 @@ def running_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return BatchLedger(root).read_all(spark, "rows", schema).drop("batch_id")
 
 
-def running_state(spark: SparkSession, root: str) -> DataFrame:
-    """The per-key totals after the last batch."""
-    everything = spark.read.parquet(BatchLedger(root).path("state"))
-    top = everything.agg(F.max("batch_id")).first()[0]
-    return everything.filter(F.col("batch_id") == F.lit(top)).drop("batch_id")
+def running_state(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The totals of every key after the last batch; ``schema`` has the columns ``keys`` and those totals."""
+    return KeyedState(root, "state", keys, schema).current(spark)

@@ -1,11 +1,9 @@
 """Running word counts over a stream of text lines, one message per token occurrence.
 
 Each micro-batch tokenizes its lines and numbers every word's occurrences with the skew-safe
-keyed scan, seeded with each word's total from the state of the previous batch (one extra row
-per word, ordered first), so a word as frequent as a third of all tokens is never joined to its
-state in one task. It writes the messages and the new per-word totals under its batch id. The
-per-word totals are the state; they are rewritten, not appended, so a retried batch leaves no
-trace.
+keyed scan, seeded with the earlier totals of its words (one extra row per word, ordered first), so a
+word as frequent as a third of all tokens is never joined to its state in one task. It writes the
+messages and the new totals of its words under its batch id; a retried batch writes them again.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import space_tokens
 from rivulet.operators.scan import Running, running_aggregates
+from rivulet.streaming.keyed_state import KeyedState
 from rivulet.streaming.ledger import BatchLedger
 
 _COUNTS = "word string, total bigint"
@@ -30,7 +29,7 @@ def word_count_batch(spark: SparkSession, root: str, line_col: str = "line",
                      order_cols: Sequence[str] = ("seq",)):
     """The ``foreachBatch`` function: running counts for the batch's tokens, in ``order_cols``
     then token order, continuing from the previous batch's totals."""
-    ledger = BatchLedger(root)
+    ledger, state = BatchLedger(root), KeyedState(root, "counts", ["word"], _COUNTS)
     order_cols = list(order_cols)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +37,7 @@ def word_count_batch(spark: SparkSession, root: str, line_col: str = "line",
             *order_cols, (F.col("_rv_p") + 1).cast("int").alias("token_no"), "word",
             F.lit(1).cast("bigint").alias("_rv_w"), F.lit(False).alias("_rv_seed"),
         )
-        previous = ledger.read(spark, "counts", batch_id - 1, _COUNTS)
+        previous = state.before(spark, batch_id, toks)
         # Each word's total so far enters the scan as one row ordered before every token, so the
         # running count continues from it without joining hot words to their state.
         seeds = previous.select(
@@ -54,7 +53,7 @@ def word_count_batch(spark: SparkSession, root: str, line_col: str = "line",
             )
             ledger.write(messages, "messages", batch_id)
             totals = merged.groupBy("word").agg(F.sum("_rv_w").cast("bigint").alias("total"))
-            ledger.write(totals, "counts", batch_id)
+            state.write(totals, batch_id)
         finally:
             merged.unpersist()
 
@@ -75,5 +74,5 @@ def word_count_messages(spark: SparkSession, root: str, schema: str = _MESSAGES)
 
 
 def word_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The current total of every word (the state after the last batch)."""
-    return BatchLedger(root).latest(spark, "counts", _COUNTS).withColumnRenamed("total", "count")
+    """The current total of every word."""
+    return KeyedState(root, "counts", ["word"], _COUNTS).current(spark).withColumnRenamed("total", "count")

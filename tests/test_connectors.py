@@ -83,5 +83,5 @@ def test_running_totals_resume_to_count_15_sum_120(spark, tmp_path):
         with pytest.raises(StreamingQueryException):
             run_keyed_running(spark, stream(), fn, ckpt)
     run_keyed_running(spark, stream(), fn, ckpt)
-    final = running_state(spark, root).collect()
+    final = running_state(spark, root, ["topic"], "topic string, rows bigint, total bigint").collect()
     assert [(r.rows, r.total) for r in final] == [(15, 120)]
