@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import floor_to, millis_to_ts, strict_utc_datetime
+from rivulet.operators.intervals import overlapping
 from rivulet.operators.scan import Running, running_aggregates
+from rivulet.plans.enrichment import USER_DIMENSION_HISTORY_SQL, user_dimension_history
 from rivulet.plans.orders import order_retry_collapse
 from rivulet.session import store
-from rivulet.sources.tables import CLICK_LOG, read_table
+from rivulet.sources.tables import CLICK_LOG, ORDER_EVENTS, read_table
 
-SESSION_GAP_MS = 30 * 60_000
+SESSION_GAP_MS, HOUR = 30 * 60_000, 3_600_000
+#: An hour's sketch has two to the power of this many registers (8 KB); it is off by 0.8% on average.
+SKETCH_BITS = 14
 
 
 def _timed_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -99,3 +103,48 @@ USER_ACTIVITY_SESSIONS_SQL = f"""WITH {_ACTIONS_SQL},
     SELECT user_id, epoch_ms(min(at_ms)) AS session_start, epoch_ms(max(at_ms)) AS session_end,
            CAST(sum(click) AS BIGINT) AS clicks, CAST(sum(1 - click) AS BIGINT) AS orders, CAST(sum(money) AS BIGINT) AS spend
     FROM s GROUP BY user_id, visit"""
+
+
+def active_users_any_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """About how many different users were active over any span of hours, for every pair of hours.
+
+    Each hour is summed up once in a sketch of fixed size, from which Spark counts different users to within
+    about one percent. The sketches of a span's hours are merged, so no action is looked at again.
+    """
+    actions = _timed_clicks(spark, table_dir).select("user_id", "at_ms").unionByName(
+        read_table(spark, table_dir, ORDER_EVENTS).filter("user_id IS NOT NULL AND event_ms IS NOT NULL").select(
+            _click_user("user_id").alias("user_id"), F.col("event_ms").alias("at_ms")))
+    hours = store(actions.groupBy(floor_to("at_ms", HOUR).alias("hour_ms")).agg(
+        F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users")), "hourly-users")
+    # One row per hour, so one task orders them.
+    reached = hours.withColumn("upto", F.collect_list("hour_ms").over(Window.orderBy("hour_ms")))
+    spans = reached.select(F.explode("upto").alias("from_ms"), F.col("hour_ms").alias("to_ms"), "users")
+    merged = F.hll_union_agg("users").over(Window.partitionBy("from_ms").orderBy("to_ms"))
+    return spans.select(millis_to_ts("from_ms").alias("from_hour"), millis_to_ts("to_ms").alias("to_hour"),
+                        F.hll_sketch_estimate(merged).cast("double").alias("users"))
+
+
+#: The exact numbers, to hold the estimates against.
+ACTIVE_USERS_ANY_HOURS_SQL = f"""WITH {_ACTIONS_SQL},
+    a AS (SELECT DISTINCT user_id, at_ms - at_ms % 3600000 AS h FROM (
+            SELECT user_id, at_ms FROM c WHERE user_id IS NOT NULL AND at_ms IS NOT NULL
+            UNION ALL SELECT 'user_' || user_id, event_ms FROM order_events WHERE user_id IS NOT NULL AND event_ms IS NOT NULL)),
+    h AS (SELECT DISTINCT h FROM a)
+    SELECT epoch_ms(f.h) AS from_hour, epoch_ms(t.h) AS to_hour, CAST(count(DISTINCT user_id) AS DOUBLE) AS users
+    FROM h f JOIN h t ON f.h <= t.h JOIN a ON a.h BETWEEN f.h AND t.h GROUP BY f.h, t.h"""
+
+
+def visit_user_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The versions of a user's name and age that held at any moment of each visit."""
+    visits = user_activity_sessions(spark, table_dir).select(
+        F.col("user_id").alias("key"), F.unix_millis("session_start").alias("start_ms"), F.unix_millis("session_end").alias("end_ms"),
+        F.struct("user_id", F.col("session_start").alias("visit_start"), F.col("session_end").alias("visit_end")).alias("span"))
+    versions = user_dimension_history(spark, table_dir).select(
+        F.col("user_id").alias("key"), F.unix_millis("valid_from").alias("from_ms"), F.unix_millis("valid_to").alias("to_ms"),
+        F.struct("valid_from", "valid_to", "user_name", "user_age").alias("interval"))
+    return overlapping(store(visits, "visits"), store(versions, "user-versions"), HOUR).select("span.*", "interval.*")
+
+
+VISIT_USER_VERSIONS_SQL = f"""SELECT v.user_id, session_start AS visit_start, session_end AS visit_end, valid_from, valid_to, user_name, user_age
+    FROM ({USER_ACTIVITY_SESSIONS_SQL}) v JOIN ({USER_DIMENSION_HISTORY_SQL}) u
+      ON v.user_id = u.user_id AND valid_from <= session_end AND (valid_to IS NULL OR valid_to > session_start)"""

@@ -297,11 +297,17 @@ def late_spend_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
     """Spend per user and 3 s window with the late output added back, so that every window is complete:
     rows and sums of the accepted and the late part, and their total."""
     paths = write_short_window_outputs(spark, table_dir, scratch_uri(spark, "late-spend"))
+    return with_late_rows(spark.read.parquet(paths[SPEND_LABEL]), spark.read.parquet(paths[LATE_LABEL]))
+
+
+def with_late_rows(spend: DataFrame, late_rows: DataFrame) -> DataFrame:
+    """The 3 s windows of ``spend`` (``user_id``, ``window_start_ms``, ``rows``, ``money_sum``) with the orders ``late_rows``
+    that came too late for them."""
     none, zero = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
-    accepted = spark.read.parquet(paths[SPEND_LABEL]).select(
+    accepted = spend.select(
         "user_id", "window_start_ms", F.col("rows").alias("accepted_rows"), zero.alias("late_rows"),
         F.col("money_sum").alias("accepted_sum"), none.alias("late_sum"))
-    late = spark.read.parquet(paths[LATE_LABEL]).select(
+    late = late_rows.select(
         "user_id", floor_to("event_ms", 3 * SECOND).alias("window_start_ms"), zero.alias("accepted_rows"),
         F.lit(1).cast("bigint").alias("late_rows"), none.alias("accepted_sum"), F.col("money").cast("bigint").alias("late_sum"))
     parts = ["accepted_rows", "late_rows", "accepted_sum", "late_sum"]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import utc_hhmmss
 from rivulet.operators.lateness import ALLOWED_LATE, ON_TIME, TOO_LATE, classify_lateness
+from rivulet.plans.event_time import LATE_LABEL, SPEND_LABEL, with_late_rows
 from rivulet.streaming.ledger import BatchLedger
 from rivulet.streaming.window_spend import ORDER_SCHEMA
 
@@ -80,7 +81,7 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
         ledger.write(labelled.select(*ORDER_SCHEMA_COLS, "window_start_ms", "window_end_ms", "class",
                                      utc_hhmmss("event_ms").alias("t")), "classified", batch_id)
         classified = ledger.read(spark, "classified", batch_id, _CLASSIFIED)
-        ledger.write(classified.filter(F.col("class") == TOO_LATE).select(*ORDER_SCHEMA_COLS), "late", batch_id)
+        ledger.write(classified.filter(F.col("class") == TOO_LATE).select(*ORDER_SCHEMA_COLS), f"label={LATE_LABEL}", batch_id)
 
         previous = ledger.read(spark, "state", batch_id - 1, state_schema)
         item = F.struct("seq", "t")
@@ -189,7 +190,17 @@ def late_report_results(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """The late output: too-late rows, unchanged."""
-    return BatchLedger(root).read_all(spark, "late", ORDER_SCHEMA).drop("batch_id")
+    return BatchLedger(root).read_all(spark, f"label={LATE_LABEL}", ORDER_SCHEMA).drop("batch_id")
+
+
+def corrected_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The spend of every 3 s window so far with the late output added back, each late row once. The sums of the
+    accepted rows are the last firings of the windows; they are written under a label of their own first."""
+    ledger, last = BatchLedger(root), F.max_by(F.struct(F.col("row_count").alias("rows"), "money_sum"), "firing_no").alias("last")
+    spend = late_firing_results(spark, root).groupBy("user_id", "window_start_ms").agg(last).select("user_id", "window_start_ms", "last.*")
+    run = ledger.read_all(spark, "meta", _META).agg(F.max("batch_id")).first()[0] or 0
+    ledger.write(spend, f"label={SPEND_LABEL}", run)
+    return with_late_rows(ledger.read_batch(spark, f"label={SPEND_LABEL}", run), late_rows(spark, root))
 
 
 def late_firing_changelog(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from rivulet.plans import activity, clicks, enrichment, event_time, orders, products, sensors, text, word_freq
+from rivulet.plans import activity, arrivals, clicks, enrichment, event_time, orders, products, profiles, sensors, text, word_freq
 
 JOBS = [
     (event_time.event_time_window_spend, event_time.EVENT_TIME_WINDOW_SPEND_SQL),
@@ -68,6 +68,10 @@ JOBS = [
     (text.word_counts_per_arrival_window, text.WORD_COUNTS_PER_ARRIVAL_WINDOW_SQL),
     (text.stream_word_count, text.STREAM_WORD_COUNT_SQL),
     (text.decode_topic_lines, text.DECODE_TOPIC_LINES_SQL),
+    (arrivals.arrival_lag_percentiles, arrivals.ARRIVAL_LAG_PERCENTILES_SQL),
+    (arrivals.joint_stream_watermark, arrivals.JOINT_STREAM_WATERMARK_SQL),
+    (activity.visit_user_versions, activity.VISIT_USER_VERSIONS_SQL),
+    (profiles.customer_profiles, profiles.CUSTOMER_PROFILES_SQL),
 ]
 
 
