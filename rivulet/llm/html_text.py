@@ -4,21 +4,27 @@ The markup is read into an element tree with the tags that authors leave out put
 paragraph ends the one before, a cell ends its neighbour, and so on. The tree is walked as it grows,
 so nothing depends on how deeply a page is nested. Invisible elements are skipped. Blocks go on lines of
 their own, paragraphs and headings are set off by an empty line, list items get bullets or numbers and
-their indent, and the cells of a table are padded to columns.
+their indent, and the cells of a table are padded to columns, also beside and below cells that span several.
+
+The open elements are also listed by tag, so that a tag costs the same however many are open.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "svg", "datalist", "audio", "video"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "datalist", "audio", "video"}
+#: Parts of a drawing that are not drawn themselves.
+UNDRAWN = {"defs", "desc", "metadata", "symbol"}
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -39,7 +45,7 @@ IMPLIED = {
 }
 #: Elements that can stand in a head. Any other one ends it, and so does text.
 IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
-#: Columns are padded to the longest of their cells up to this width.
+#: Lines of cells that others follow are wrapped at this width.
 MAX_COLUMN = 40
 
 #: Quotes enclose a value only right after an equals sign; others are ordinary characters.
@@ -49,6 +55,9 @@ _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?
 _ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+#: Spaces, single ideographs and kana, and words: lines may be wrapped between them.
+_PIECES = re.compile(r" +|[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff\uff00-\uffef]|[^ \u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff\uff00-\uffef]+").findall
+_SPANS = re.compile(r"(?<![^\s\"'/])(col|row)span\s*=\s*[\"']?\s*(\d{1,5})", re.I)
 
 
 class Flow:
@@ -56,16 +65,17 @@ class Flow:
 
     def __init__(self) -> None:
         self.lines: list[str] = []
-        self.line = ""
+        self.line: list[str] = []
         self.blank = False
         self.indent = self.label = ""
 
     def text(self, text: str) -> None:
         text = _SPACE.sub(" ", text)
-        self.line += text.lstrip(" ") if not self.line or self.line[-1] == " " else text
+        if text := text.lstrip(" ") if not self.line or self.line[-1][-1] == " " else text:
+            self.line.append(text)
 
     def end_line(self, keep_empty: bool = False) -> None:
-        line, self.line = self.line.rstrip(" "), ""
+        line, self.line = "".join(self.line).rstrip(" "), []
         if line or keep_empty:
             self.add([line])
 
@@ -73,6 +83,10 @@ class Flow:
         if self.blank and self.lines:
             self.lines.append("")
         self.blank = False
+        if len(lines) > 1 and not self.indent:
+            # The lines of a table have been trimmed. Tables within tables hand theirs up many times.
+            self.lines += lines
+            return
         for line in lines:
             self.lines.append((self.indent[:len(self.indent) - len(self.label)] + self.label + line).rstrip())
             self.label = ""
@@ -83,12 +97,21 @@ class Element:
         self.tag, self.hidden = tag, hidden
         self.items = 0
         self.indent = ""
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[Cell]] = []
+        self.spans = (1, 1)
+
+
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
 
 
 def _visible(tag: str, attributes: str) -> bool:
     if tag in HIDDEN:
         return False
+    if tag == "dialog" and not any(k.lower() == "open" for k, _ in _ATTRIBUTE.findall(attributes)):
+        return False
     if "hidden" not in attributes.lower() and "none" not in attributes.lower() and "collapse" not in attributes.lower():
         return True
     given = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
@@ -99,18 +122,82 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(c) in "WF") for c in text) if not text.isascii() else len(text)
 
 
-def _table(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells (each a list of lines) with every column padded to its widest ordinary cell."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max([widths[i], *(w for w in map(_width, cell) if w <= MAX_COLUMN)])
+def _wrapped(line: str) -> list[str]:
+    if _width(line) <= MAX_COLUMN:
+        return [line]
+    out, used = [[]], 0
+    for piece in _PIECES(line):
+        width = _width(piece)
+        if used and used + width > MAX_COLUMN:
+            out.append([])
+            used = 0
+        if used or piece[0] != " ":
+            out[-1].append(piece)
+            used += width
+    return ["".join(pieces).rstrip() for pieces in out]
+
+
+def _grid(rows: list[list[Cell]]) -> list[dict[int, Cell]]:
+    """The cells of each row by their column. Cells that reach down from earlier rows keep their columns."""
+    out, held = [], []
+    for r, row in enumerate(rows):
+        held = [h for h in held if h[2] > r]
+        placed, column, new, ahead = {}, 0, [], iter([*held, (1 << 40, 0, 0)])
+        start, end, _ = next(ahead)
+        for cell in row:
+            while column + cell.columns > start:
+                column = max(column, end)
+                start, end, _ = next(ahead)
+            placed[column] = cell
+            if cell.rows > 1:
+                new.append((column, column + cell.columns, min(r + cell.rows, len(rows))))
+            column += cell.columns
+        out.append(placed)
+        # Neighbours that end in the same row are one.
+        merged: list[tuple[int, int, int]] = []
+        for h in sorted(held + new) if new else held:
+            if merged and merged[-1][1] == h[0] and merged[-1][2] == h[2]:
+                merged[-1] = (merged[-1][0], h[1], h[2])
+            else:
+                merged.append(h)
+        held = merged
+    return out
+
+
+def _table(rows: list[list[Cell]]) -> list[str]:
+    """Rows of cells with every column as wide as its widest cell. Only columns in which a cell starts count, and
+    a cell that spans several is held against the last of them."""
+    if all(len(row) < 2 and all(cell.rows == 1 for cell in row) for row in rows):
+        return [line for row in rows for cell in row for line in cell.lines]
+    grid = _grid(rows)
+    starts = sorted({c for row in grid for c in row})
+    number = {c: i for i, c in enumerate(starts)}
+    last_column = len(starts) - 1
+    widths, laid = [0] * len(starts), []
+    for row in grid:
+        cells = []
+        for c, cell in row.items():
+            last = bisect_left(starts, c + cell.columns) - 1
+            cells.append((number[c], last, cell.lines if last == last_column else [w for x in cell.lines for w in _wrapped(x)]))
+        laid.append(cells)
+    for spanning in (False, True):
+        for first, last, lines in (c for cells in laid for c in cells if (c[0] < c[1]) == spanning):
+            if last < last_column:
+                widest = max((w for w in map(_width, lines) if w <= MAX_COLUMN), default=0)
+                widths[last] = max(widths[last], widest - sum(widths[first:last]) - 2 * (last - first))
+    places = [0]
+    for w in widths:
+        places.append(places[-1] + w + 2)
     out = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            out.append("  ".join(c + " " * (w - _width(c)) for c, w in zip(cells, widths)).rstrip())
+    for cells in laid:
+        for k in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line, used = [], 0
+            for first, _, lines in cells:
+                if k < len(lines) and lines[k]:
+                    gap = max(places[first] - used, 2 if used else 0)
+                    line += [" " * gap, lines[k]]
+                    used += gap + _width(lines[k])
+            out.append("".join(line).rstrip())
     return out
 
 
@@ -120,6 +207,13 @@ class Page:
     def __init__(self) -> None:
         self.open = [Element("", False)]
         self.flows = [Flow()]
+        #: Places in ``open`` of the elements of each tag, and of all blocks.
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((own[-1] for t in tags if (own := self.places.get(t))), default=0)
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -128,21 +222,23 @@ class Page:
             return
         if tag in IMPLIED:
             ended, within = IMPLIED[tag]
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k].tag in within:
-                    break
-                if self.open[k].tag in ended:
-                    self.close_to(k)
-        if tag in BLOCKS:
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k].tag == "p":
-                    self.close_to(k)
-                if self.open[k if k < len(self.open) else -1].tag in BLOCKS:
-                    break
-        element = Element(tag, self.open[-1].hidden or not _visible(tag, attributes))
+            around = self.nearest(within)
+            while (k := self.nearest(ended)) > around:
+                self.close_to(k)
+        if tag in BLOCKS and self.blocks and self.open[self.blocks[-1]].tag == "p":
+            self.close_to(self.blocks[-1])
+        drawn = tag not in UNDRAWN or not self.places.get("svg")
+        element = Element(tag, self.open[-1].hidden or not drawn or not _visible(tag, attributes))
+        if tag in CELLS:
+            given = {k.lower(): int(n) for k, n in _SPANS.findall(attributes)}
+            # Zero rows mean all that are left.
+            element.spans = (min(max(given.get("col", 1), 1), 1000), given.get("row", 1) or 65534)
         if not element.hidden:
             self.enter(element)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
+            if tag in BLOCKS:
+                self.blocks.append(len(self.open))
             self.open.append(element)
         elif not element.hidden and tag in BLOCKS:
             self.flows[-1].blank = True
@@ -158,25 +254,32 @@ class Page:
                 self.flows.append(Flow())
         elif tag in BLOCKS:
             flow.end_line()
-            flow.blank |= tag in SPACED and not (tag in ("ul", "ol") and any(e.tag == "li" for e in self.open))
+            flow.blank |= self.spaced(tag)
             element.indent = flow.indent
             if tag == "tr" and (table := self.table()) is not None:
                 table.rows.append([])
             elif tag == "li":
-                around = next((e for e in reversed(self.open) if e.tag in ("ul", "ol", "menu")), self.open[0])
+                around = self.open[self.nearest(("ul", "ol", "menu"))]
                 around.items += 1
                 flow.label = f"{around.items}. " if around.tag == "ol" else "- "
                 flow.indent += " " * len(flow.label)
             elif tag in ("blockquote", "dd"):
                 flow.indent += "  "
 
+    def spaced(self, tag: str) -> bool:
+        """Whether empty lines set the element off: lists inside an item have none."""
+        return tag in SPACED and not (tag in ("ul", "ol") and bool(self.places.get("li")))
+
     def table(self) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag == "table"), None)
+        return self.open[self.places["table"][-1]] if self.places.get("table") else None
 
     def close_to(self, k: int) -> None:
         """End the open elements from the innermost one to number ``k``."""
         while len(self.open) > k:
             element = self.open.pop()
+            self.places[element.tag].pop()
+            if element.tag in BLOCKS:
+                self.blocks.pop()
             if not element.hidden:
                 self.leave(element)
 
@@ -185,7 +288,7 @@ class Page:
         if tag in CELLS and (table := self.table()) is not None:
             flow.end_line()
             self.flows.pop()
-            table.rows[-1].append(flow.lines)
+            table.rows[-1].append(Cell(flow.lines, *element.spans))
         elif tag in BLOCKS:
             flow.end_line()
             if tag == "table":
@@ -194,14 +297,13 @@ class Page:
             flow.indent = element.indent
             if tag == "li":
                 flow.label = ""
-            flow.blank |= tag in SPACED and not (tag in ("ul", "ol") and any(e.tag == "li" for e in self.open))
+            flow.blank |= self.spaced(tag)
 
     def end(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                return self.close_to(k)
-            if self.open[k].tag in CELLS | {"table"} and tag != "table":
-                return None  # an end tag does not reach out of its cell
+        k = self.nearest((tag,))
+        # An end tag does not reach out of its cell.
+        if k and (tag == "table" or k >= self.nearest(CELLS | {"table"})):
+            self.close_to(k)
 
     def data(self, text: str) -> None:
         if self.open[-1].tag == "head" and unescape(text).strip(" \t\n\r\f"):
@@ -209,12 +311,13 @@ class Page:
         if self.open[-1].hidden:
             return
         text = unescape(text)
-        if any(e.tag in ("pre", "textarea") for e in self.open):
+        if self.places.get("pre") or self.places.get("textarea"):
             first, *rest = text.replace("\r\n", "\n").split("\n")
-            self.flows[-1].line += first
-            for line in rest:
-                self.flows[-1].end_line(keep_empty=True)
-                self.flows[-1].line = line
+            for line in [first, *rest]:
+                if line is not first:
+                    self.flows[-1].end_line(keep_empty=True)
+                if line:
+                    self.flows[-1].line.append(line)
         else:
             self.flows[-1].text(text)
 

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from rivulet.llm.html_text import extract_text, html_to_text
 
@@ -18,6 +20,10 @@ CASES = {
     "<html><head>\n<meta charset=x><style>s</style>\n<template><p>no</template> Hello <b>you</b>": "Hello you",
     "<head><head><td>Hello": "Hello",
     "<div class=\"a\"\">text <a href=\"x\">link</a> end": "text link end",
+    "<table><tr><th colspan=2>two<th>C<tr><td rowspan=2>a<td>b<td>c<tr><td>e<td>f</table>": "two   C\na  b  c\n   e  f",
+    "<table><tr><td>" + "word " * 12 + "<td>x<tr><td>a<td>y</table>":
+        "word word word word word word word word  x\nword word word word\na                                        y",
+    "<svg><title>t</title><defs><text>no</text></defs><text>Label</text></svg><dialog>no</dialog><dialog open>yes</dialog>": "Label\nyes",
     "<a href=/o'brien>one</a> two <a href='x'>three</a>": "one two three",
     "<a title = \"x > y\" rel='>'>one</a> <a b==\">two</a> <a b=>\"three\"</a>": "one two \"three\"",
 }
@@ -34,6 +40,17 @@ def test_deep_and_broken_markup():
     assert html_to_text("<a href=\"x" + "<p>y" * 50).count("y") > 0
 
 
+@pytest.mark.parametrize("part", ["<b><div>a</div> ", "<li><i>x", "<table><tr><td>x", "<p><b>x", "</i>x<i>", "<tr><td rowspan=99>x<td colspan=9>"])
+def test_time_grows_with_the_page_whatever_is_left_open(part):
+    def steps(times):
+        start = time.process_time()
+        html_to_text("<table>" * ("<t" in part) + part * times)
+        return time.process_time() - start
+
+    steps(100)
+    assert steps(6000) < 3 * 4 * steps(1500) + 0.5
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, None), (None, "", "")],
                                   "page_id bigint, html string, text string")
