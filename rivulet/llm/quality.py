@@ -170,7 +170,9 @@ def _start(usable: DataFrame, groups: DataFrame) -> DataFrame:
 def _concentrate(usable: DataFrame, params: DataFrame, rules: QualityRules) -> DataFrame:
     """One MCD step: estimates from the ``core_share`` of each group nearest to the last ones."""
     measured = _distances(usable, params).select("grp", "distance", *VECTOR)
-    limits = measured.groupBy("grp").agg(F.percentile_approx("distance", rules.core_share, 1000).alias("limit"))
+    # One row per group. Written, its size is known, so the vectors need not be sorted by group to meet it.
+    limits = store(measured.groupBy("grp").agg(
+        F.percentile_approx("distance", rules.core_share, 1000).alias("limit")), "quality-limits")
     core = measured.join(limits, "grp").filter("distance <= limit")
     names = list(VECTOR)
     aggs = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
