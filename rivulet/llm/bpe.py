@@ -29,8 +29,8 @@ from xxhash import xxh64_intdigest
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: One cut in so many bytes on average, and the least and greatest chunk.
 MEAN_CHUNK, MIN_CHUNK, MAX_CHUNK = 1024, 256, 16_384
-#: Most chunks that all tasks share: about 30 MB with their ids.
-SHARED_CHUNKS = 16_384
+#: Most chunks that all tasks share, and the most bytes of text in them. Their ids take about as much again.
+SHARED_CHUNKS, SHARED_BYTES = 16_384, 24 << 20
 #: Bytes of text whose token ids are held at once.
 BATCH_BYTES = 8 << 20
 
@@ -149,18 +149,23 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
 
 
-def shared_chunks(docs: DataFrame, definition, text_col: str = "text", most: int = SHARED_CHUNKS) -> dict[bytes, np.ndarray]:
-    """The ``most`` frequent chunks that occur more than once, each encoded once."""
+def shared_chunks(docs: DataFrame, definition, text_col: str = "text", most: int = SHARED_CHUNKS,
+                  most_bytes: int = SHARED_BYTES) -> dict[bytes, np.ndarray]:
+    """The most frequent chunks that occur more than once, each encoded once: at most ``most``, and as many as
+    fit into ``most_bytes``."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([xxh64_intdigest(c) for t in batch.column(0) for c in chunks(t.as_py())], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+            found = [(xxh64_intdigest(c), len(c)) for t in batch.column(0) for c in chunks(t.as_py())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array([h for h, _ in found], dtype=np.uint64).view(np.int64)),
+                                              pa.array([n for _, n in found], pa.int32())], ["hash", "size"])
 
     texts = _texts(docs, text_col)
-    often = texts.mapInArrow(hashes, "hash bigint").groupBy("hash").count().filter("count > 1")
-    wanted = texts.sparkSession.sparkContext.broadcast(
-        {r["hash"] % 2**64 for r in often.orderBy(F.desc("count"), "hash").limit(most).collect()})
+    often = texts.mapInArrow(hashes, "hash bigint, size int").groupBy("hash").agg(
+        F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).filter("n > 1")
+    first = often.orderBy(F.desc("n"), "hash").limit(most).collect()
+    upto = np.cumsum([r["size"] for r in first])
+    wanted = texts.sparkSession.sparkContext.broadcast({r["hash"] % 2**64 for r, end in zip(first, upto) if end <= most_bytes})
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()

@@ -41,3 +41,14 @@ def test_documents_round_trip(spark, library):
     definition = spark.sparkContext.broadcast(open(FILE, encoding="utf-8").read())
     assert len(bpe.shared_chunks(docs, definition)) > 10
     assert bpe.encode_documents(docs.limit(0), FILE).count() == 0
+
+
+def test_shared_chunks_keep_to_their_bytes(spark):
+    texts = [rows.prose(3000, i % 40) for i in range(80)]
+    docs = rows.documents(spark, texts)
+    with open(FILE, encoding="utf-8") as f:
+        definition = spark.sparkContext.broadcast(f.read())
+    every = bpe.shared_chunks(docs, definition)
+    some = bpe.shared_chunks(docs, definition, most_bytes=50_000)
+    assert sum(map(len, every)) > 500_000
+    assert 30_000 < sum(map(len, some)) <= 50_000 and some.keys() <= every.keys()
