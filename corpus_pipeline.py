@@ -4,6 +4,9 @@ Five stages, each an operator of ``rivulet.llm`` that decides on what the one be
 documents that fail the quality rules go, then copies, then near copies; the sources are mixed to
 their weights; the mix is tokenized. Every stage is written as a Parquet table and read again, so
 a lost executor or a failed stage never repeats the work before it.
+
+NULL, empty and very short texts fail the quality rules. Documents without a language or source are groups of
+their own there, and one source in the mix. An empty table gives an empty result.
 """
 
 from __future__ import annotations
