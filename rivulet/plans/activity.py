@@ -18,7 +18,7 @@ from rivulet.session import store
 from rivulet.sources.tables import CLICK_LOG, ORDER_EVENTS, read_table
 
 SESSION_GAP_MS, HOUR = 30 * 60_000, 3_600_000
-#: An hour's sketch has two to the power of this many registers (8 KB); it is off by 0.8% on average.
+#: An hour's sketch has two to the power of this many registers (8 KB), for a standard error below one percent.
 SKETCH_BITS = 14
 
 
