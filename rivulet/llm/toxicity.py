@@ -1,11 +1,15 @@
 """Toxicity by nearest labelled examples.
 
-A bounded sample of labelled documents is indexed by TF-IDF vectors over indicative terms: words,
-and beginnings of words, that toxic examples hold clearly more often than others. Every document
-is compared with the examples by exact cosine. The index keeps, for each term and block of
-examples, the largest weight. The sum of these bounds says how similar a block can be at most, so
-blocks are searched in falling order of their bound until none can hold a nearer example. The
-neighbours vote with their similarity; a logistic curve fitted on the examples, each without its own
+A sample of labelled documents, bounded in number and size, is indexed by TF-IDF vectors over all of
+its words. Indicative terms (words, and beginnings of words, that toxic examples hold clearly more often
+than others) weigh in full, the other words by a small share: so texts with an insult in common are near
+each other whatever else they say, and texts without one still meet those that speak alike.
+
+Every document is compared with the examples by exact cosine. What the commonest terms add is computed for all
+examples, by one matrix product for a batch of documents. For each other term and block of examples, the
+index keeps the largest weight. These bounds say how similar a block can be at most, so blocks are
+searched in falling order of their bound until none can hold a nearer example. The
+neighbours vote with their similarity; a logistic curve fitted on examples, each without its own
 vote, turns votes into probabilities. The nearest examples are returned as evidence.
 """
 
@@ -14,82 +18,167 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-#: Largest number of labelled examples, chosen by a hash of their ids, and of terms.
-MAX_EXAMPLES, MAX_TERMS = 20_000, 4096
-NEIGHBOURS, BLOCK = 15, 256
+#: Largest number of labelled examples, chosen by a hash of their ids, and of different terms in all of them together.
+MAX_EXAMPLES, MAX_POSTINGS = 20_000, 2**23
+#: Largest number of indicative terms, and the share of its weight that any other word has.
+MAX_INDICATIVE, OTHER_WEIGHT = 4096, 0.1
+#: Examples that the curve from votes to probabilities is fitted on.
+CALIBRATED = 3000
+#: Number of terms whose weights are kept for all examples, and of documents compared at a time.
+COMMON, BATCH = 256, 32
+NEIGHBOURS, BLOCK = 15, 1024
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-def terms(text: str) -> list[str]:
-    """Lower-cased words and their first four and five letters, marked by a dot."""
-    words = _WORDS(text.lower())
-    return words + [w[:4] + "." for w in words] + [w[:5] + "." for w in words]
+def beginnings(word: str) -> tuple[str, ...]:
+    """The first four and five letters of a word, marked by a dot."""
+    return (word[:4] + ".", word[:5] + ".") if len(word) > 4 else (word + ".",)
+
+
+def term_counts(text: str, indicative: Set[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different lower-cased words of a text and of their indicative beginnings, and how often each occurs."""
+    counts = Counter(_WORDS(text.lower()))
+    for word, n in list(counts.items()):
+        for start in beginnings(word):
+            if start in indicative:
+                counts[start] += n
+    return (np.fromiter(map(xxh64_intdigest, counts), np.uint64, len(counts)),
+            np.fromiter(counts.values(), np.int32, len(counts)))
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions in the given spans, one span after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 class ExampleIndex:
-    """Exact nearest neighbours by cosine over unit vectors of indicative terms."""
-
-    def __init__(self, idf: dict[str, float], ids: list[int], labels: list[int], texts: list[str]) -> None:
-        self.idf = idf
-        self.number = {t: i for i, t in enumerate(idf)}
-        vectors = [self.vector(t) for t in texts]
-        # Examples with few terms first, so that similar ones share blocks.
-        order = sorted((i for i, v in enumerate(vectors) if v), key=lambda i: sorted(vectors[i].items(), key=lambda x: -x[1]))
-        self.ids, self.labels = np.array([ids[i] for i in order]), np.array([labels[i] for i in order], dtype=float)
-        self.bound = np.zeros((len(idf), -(-len(order) // BLOCK)), dtype=np.float32)
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for place, i in enumerate(order):
-            for t, w in vectors[i].items():
-                lists.setdefault((t, place // BLOCK), []).append((place % BLOCK, w))
-                self.bound[t, place // BLOCK] = max(self.bound[t, place // BLOCK], w)
-        self.postings = {k: (np.array([p for p, _ in v]), np.array([w for _, w in v])) for k, v in lists.items()}
-        without = [labels[i] for i, v in enumerate(vectors) if not v]
+    """Exact nearest neighbours by cosine over the unit vectors of labelled examples.
+
+    ``counts`` has the :func:`term_counts` of each example.
+    """
+
+    def __init__(self, indicative: Set[str], ids: list[int], labels: list[int], counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.indicative = indicative
+        sizes = np.array([len(terms) for terms, _ in counts], dtype=np.int64)
+        doc = np.repeat(np.arange(len(counts)), sizes)
+        hashes = np.concatenate([terms for terms, _ in counts] or [np.zeros(0, np.uint64)])
+        times = np.concatenate([n for _, n in counts] or [np.zeros(0, np.int32)])
+        self.terms, term, held_by = np.unique(hashes, return_inverse=True, return_counts=True)
+        strong = np.isin(self.terms, np.fromiter(map(xxh64_intdigest, indicative), np.uint64, len(indicative)))
+        self.idf = np.log(1 + len(counts) / held_by) * np.where(strong, 1.0, OTHER_WEIGHT)
+        weight = (1 + np.log(times)) * self.idf[term]
+        weight /= np.sqrt(np.bincount(doc, weight**2, len(counts)))[doc]
+
+        # Examples with the same strongest indicative term share blocks, and then those with the same commonest
+        # word, which tells languages apart.
+        leading, commonest = np.full(len(counts), -1), np.full(len(counts), -1)
+        by_weight = np.flatnonzero(strong[term])
+        by_weight = by_weight[np.argsort(weight[by_weight], kind="stable")]
+        leading[doc[by_weight]] = term[by_weight]
+        by_use = np.argsort(held_by[term], kind="stable")
+        commonest[doc[by_use]] = term[by_use]
+        order = np.lexsort((commonest, leading))
+        self.ids, self.labels = np.array(ids, dtype=np.int64)[order], np.array(labels, dtype=float)[order]
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+
+        place = place[doc]
+        #: Row of each common term in ``common``, else -1. Places are filled up to whole blocks.
+        self.row = np.full(len(self.terms), -1)
+        most = np.argsort(-held_by, kind="stable")[:COMMON]
+        self.row[most] = np.arange(len(most))
+        self.common = np.zeros((len(most), -(-len(counts) // BLOCK) * BLOCK), dtype=np.float32)
+        rare = self.row[term] < 0
+        self.common[self.row[term[~rare]], place[~rare]] = weight[~rare]
+
+        # Postings of the others by term and place. The postings of a term in one block are a run.
+        term, place, weight = term[rare], place[rare], weight[rare]
+        by_term = np.lexsort((place, term))
+        term, place = term[by_term], place[by_term]
+        self.place, self.weight = (place % BLOCK).astype(np.int32), weight[by_term].astype(np.float32)
+        new = np.ones(len(term), dtype=bool)
+        new[1:] = (term[1:] != term[:-1]) | (place[1:] // BLOCK != place[:-1] // BLOCK)
+        self.start = np.append(np.flatnonzero(new), len(term)).astype(np.int32)
+        self.block = (place[new] // BLOCK).astype(np.int32)
+        self.top = np.maximum.reduceat(self.weight, self.start[:-1]) if len(term) else self.weight
+        self.runs = np.searchsorted(term[new], np.arange(len(self.terms) + 1)).astype(np.int32)
+
+        without = self.labels[leading[order] < 0]
         #: Share of toxic examples among those without any indicative term.
-        self.base = (sum(without) + 0.5 * min(1.0, len(without))) / (len(without) + 1) if labels else 0.0
-        self.slope, self.shift = self._calibrate(vectors, order)
-
-    def vector(self, text: str) -> dict[int, float]:
-        counts = Counter(t for t in terms(text) if t in self.number)
-        weights = {self.number[t]: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
-
-    def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and similarities of the ``k`` most similar examples, equal ones by place; ``skip`` is left out."""
-        own, weights = list(vector), np.array(list(vector.values()))
-        bounds = weights @ self.bound[own]
-        places, near = np.zeros(0, dtype=int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(near) == k and bounds[block] < near[-1] - 1e-6):
+        self.base = float(without.sum() + 0.5 * min(1, len(without))) / (len(without) + 1) if ids else 0.0
+        self.slope, self.shift = self._calibrate(counts, order)
+
+    def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and weights of the terms that examples hold, as a unit vector."""
+        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
+        at = at[known]
+        weights = (1 + np.log(times[known])) * self.idf[at]
+        return at, weights / (math.sqrt(weights @ weights) or 1.0)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS,
+                skip: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, places and similarities of the ``k`` most similar examples, equal ones by place. ``skip`` has
+        for each the place of an example to leave out."""
+        common = np.zeros((len(vectors), len(self.common)), dtype=np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            rows = self.row[terms]
+            common[i, rows[rows >= 0]] = weights[rows >= 0]
+        sums = (common @ self.common).reshape(len(vectors), -1, BLOCK)
+        return [self._search(terms[self.row[terms] < 0], weights[self.row[terms] < 0], sums[i], k, skip[i] if skip else -1)
+                for i, (terms, weights) in enumerate(vectors)]
+
+    def _search(self, terms: np.ndarray, weights: np.ndarray, sums: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given what the common terms add for each example by block."""
+        lengths = self.runs[terms + 1] - self.runs[terms]
+        runs, weights = _spans(self.runs[terms], lengths), np.repeat(weights, lengths)
+        blocks = self.block[runs]
+        bounds = sums.max(axis=1) + np.bincount(blocks, weights * self.top[runs], len(sums))
+        places, near, least = np.zeros(0, dtype=int), np.zeros(0), 0.0
+        order, done, step = np.argsort(-bounds, kind="stable"), 0, 1
+        while done < len(order):
+            chosen = order[done:done + step]
+            chosen = chosen[(bounds[chosen] > 0) & (bounds[chosen] >= least)]
+            if not len(chosen):
                 break
-            found = np.zeros(BLOCK)
-            for t, w in vector.items():
-                if (hit := self.postings.get((t, int(block)))) is not None:
-                    found[hit[0]] += w * hit[1]
-            at = np.flatnonzero(found > 0)
-            at = at[at + block * BLOCK != skip]
-            places, near = np.concatenate([places, at + block * BLOCK]), np.concatenate([near, found[at]])
+            number = np.full(len(sums), -1)
+            number[chosen] = np.arange(len(chosen))
+            own = np.flatnonzero(number[blocks] >= 0)
+            start = self.start[runs[own]]
+            lengths = self.start[runs[own] + 1] - start
+            at = _spans(start, lengths)
+            slot = self.place[at] + np.repeat(number[blocks[own]] * BLOCK, lengths)
+            found = sums[chosen].reshape(-1) + np.bincount(slot, np.repeat(weights[own], lengths) * self.weight[at], len(chosen) * BLOCK)
+            hits = np.flatnonzero((found > 0) & (found >= least))
+            at = chosen[hits // BLOCK] * BLOCK + hits % BLOCK
+            places, near = np.concatenate([places, at[at != skip]]), np.concatenate([near, found[hits[at != skip]]])
             best = np.lexsort((places, -near))[:k]
             places, near = places[best], near[best]
+            # Sums of single-precision weights may differ in their last digits.
+            least = near[-1] - 1e-5 if len(near) == k else 0.0
+            done, step = done + step, 4 * step
         return places, near
 
     def vote(self, places: np.ndarray, near: np.ndarray) -> float:
         """Similarity-weighted share of toxic neighbours, drawn to the base rate when all are far."""
         return float((near @ self.labels[places] + 0.3 * self.base) / (near.sum() + 0.3))
 
-    def _calibrate(self, vectors: list[dict[int, float]], order: list[int]) -> tuple[float, float]:
+    def _calibrate(self, counts: list[tuple[np.ndarray, np.ndarray]], order: np.ndarray) -> tuple[float, float]:
         """Slope and shift of the logistic curve from left-one-out votes to labels, by Newton steps with a
         weak pull towards a slope of 8 around a vote of one half."""
-        step = max(1, len(order) // 3000)
-        votes = np.array([self.vote(*self.nearest(vectors[order[i]], skip=i)) for i in range(0, len(order), step)])
-        x, y = np.column_stack([votes - 0.5, np.ones(len(votes))]), self.labels[::step]
+        chosen = range(0, len(order), -(-len(order) // CALIBRATED) or 1)
+        votes = np.array([self.vote(*found) for at in range(0, len(chosen), BATCH) for found in self.nearest(
+            [self.vector(*counts[order[i]]) for i in chosen[at:at + BATCH]], skip=list(chosen[at:at + BATCH]))])
+        x, y = np.column_stack([votes - 0.5, np.ones(len(votes))]), self.labels[chosen]
         start, pull = np.array([8.0, 0.0]), np.array([0.1, 1.0])
 
         def loss(b: np.ndarray) -> float:
@@ -104,26 +193,28 @@ class ExampleIndex:
             b -= step
         return float(max(b[0], 0.0)), float(b[1])
 
-    def score(self, text: str) -> tuple[float, list[dict]]:
-        """Probability of the toxic label, and the nearest examples with their similarity and label."""
-        vector = self.vector(text)
-        if not vector or not len(self.ids):
-            return self.base, []
-        places, near = self.nearest(vector)
-        chance = 1 / (1 + math.exp(-min(max(self.slope * (self.vote(places, near) - 0.5) + self.shift, -30), 30)))
-        return chance, [{"doc_id": int(self.ids[p]), "similarity": float(s), "label": int(self.labels[p])}
-                        for p, s in zip(places[:3], near[:3])]
+    def scores(self, texts: list[str]) -> Iterator[tuple[float, list[dict]]]:
+        """For each text the probability of the toxic label, and the nearest examples with their similarity and label."""
+        for at in range(0, len(texts), BATCH):
+            vectors = [self.vector(*term_counts(text, self.indicative)) for text in texts[at:at + BATCH]]
+            for places, near in self.nearest(vectors):
+                if not len(places):
+                    yield self.base, []
+                    continue
+                chance = 1 / (1 + math.exp(-min(max(self.slope * (self.vote(places, near) - 0.5) + self.shift, -30), 30)))
+                yield chance, [{"doc_id": int(self.ids[p]), "similarity": float(s), "label": int(self.labels[p])}
+                               for p, s in zip(places[:3], near[:3])]
 
 
-def indicative_terms(examples: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
-    """Inverse document frequencies of the terms that toxic rows of ``examples`` (``text``, ``label``) hold
-    more often than others, by more than three standard errors and in absolute numbers (a term that is merely
+def indicative_terms(examples: DataFrame, most: int = MAX_INDICATIVE) -> set[str]:
+    """The words and beginnings of words that toxic rows of ``examples`` (``text``, ``label``) hold more often than others, by more than three standard errors and in absolute numbers (a term that is merely
     common in one language fails the second test); the clearest ``most``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(*batch.columns):
-                own = sorted(set(terms(text.as_py())))
+                words = set(_WORDS(text.as_py().lower()))
+                own = sorted(words.union(*map(beginnings, words)))
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([label.as_py()] * len(own), pa.int32())],
                                                  ["term", "label"])
 
@@ -131,7 +222,7 @@ def indicative_terms(examples: DataFrame, most: int = MAX_TERMS) -> dict[str, fl
     toxic = sizes["toxic"] or 0
     clean = sizes["n"] - toxic
     if not toxic or not clean:
-        return {}
+        return set()
     a, b = F.col("toxic") / toxic, (F.col("n") - F.col("toxic")) / clean
     share = F.col("n") / sizes["n"]
     clear = (a - b) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean) + F.lit(1e-12))
@@ -139,42 +230,50 @@ def indicative_terms(examples: DataFrame, most: int = MAX_TERMS) -> dict[str, fl
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
     rows = found.filter((F.col("toxic") >= 2) & (2 * F.col("toxic") > F.col("n"))).withColumn("clear", clear).filter("clear > 3").orderBy(
         F.desc("clear"), "term").limit(most).collect()
-    return {r["term"]: math.log(1 + sizes["n"] / r["n"]) for r in rows}
+    return {r["term"] for r in rows}
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                    max_examples: int = MAX_EXAMPLES) -> DataFrame:
+                    max_examples: int = MAX_EXAMPLES, max_postings: int = MAX_POSTINGS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``score`` (0 to 1) and ``evidence``, the nearest examples.
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1; NULLs are left out). NULL and empty texts, and texts
-    without indicative terms, get the share of toxic examples among such texts. Without any labels the
-    score is 0. Repeated rows get equal results; other columns are ignored.
+    without a word in common with the examples, get the share of toxic examples among those without indicative
+    terms. Without any labels the score is 0. Repeated rows get equal results; other columns are ignored.
     """
     sample = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     given = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     # At most max_examples narrow rows are broadcast, so the texts stay where they are.
     examples = given.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).cache()
-    idf = indicative_terms(examples)
-    # The examples travel as their indicative terms only.
-    wanted = docs.sparkSession.sparkContext.broadcast(set(idf))
+    indicative = indicative_terms(examples)
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [" ".join(w for w in _WORDS(t.as_py().lower()) if wanted.value & {w, w[:4] + ".", w[:5] + "."})
-                    for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.string())], ["doc_id", "label", "text"])
+            found = [term_counts(t.as_py(), indicative) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([len(terms) for terms, _ in found], pa.int64()),
+                 pa.array([terms.tobytes() for terms, _ in found], pa.binary()), pa.array([n.tobytes() for _, n in found], pa.binary())],
+                ["doc_id", "label", "size", "terms", "times"])
 
-    rows = examples.select("doc_id", "label", "text").mapInArrow(shorten, "doc_id bigint, label int, text string").collect()
+    counted = examples.select("doc_id", "label", "text").mapInArrow(
+        count, "doc_id bigint, label int, size bigint, terms binary, times binary").withColumn("chance", F.xxhash64("doc_id")).cache()
+    # In the order of the sample, as many examples as the index has room for.
+    sizes = sorted(counted.select("chance", "size").collect())
+    fitting = int(np.searchsorted(np.cumsum([r["size"] for r in sizes]), max_postings, "right"))
+    fits = F.col("chance") <= F.lit(sizes[fitting - 1]["chance"]) if fitting else F.lit(False)
+    rows = counted.filter(fits).select("doc_id", "label", "terms", "times").collect()
+    counted.unpersist()
     examples.unpersist()
     rows.sort(key=lambda r: r["doc_id"])
     index = docs.sparkSession.sparkContext.broadcast(ExampleIndex(
-        idf, [r["doc_id"] for r in rows], [r["label"] for r in rows], [r["text"] for r in rows]))
+        indicative, [r["doc_id"] for r in rows], [r["label"] for r in rows],
+        [(np.frombuffer(r["terms"], np.uint64), np.frombuffer(r["times"], np.int32)) for r in rows]))
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [index.value.score(t.as_py()) for t in batch.column(1)]
+            found = list(index.value.scores(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in found], pa.float64()),
                                               pa.array([e for _, e in found], evidence)], ["doc_id", "score", "evidence"])
 

@@ -15,24 +15,40 @@ def examples(n, seed):
             for i, y in enumerate(labels)], labels
 
 
-def test_nearest_examples_equal_brute_force():
+def test_nearest_examples_equal_brute_force_over_all_terms(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 12)
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
     rnd = random.Random(2)
-    idf = {f"w{i}x"[:4] + ".": 1.0 + i % 7 for i in range(10, 60)}
-    texts = [" ".join(f"w{rnd.randrange(10, 60)}x" for _ in range(rnd.randrange(1, 9))) for _ in range(900)]
-    texts = [t.translate(str.maketrans("0123456789", "abcdefghij")) for t in texts]
-    idf = {k.translate(str.maketrans("0123456789", "abcdefghij")): v for k, v in idf.items()}
-    index = toxicity.ExampleIndex(idf, list(range(900)), [i % 2 for i in range(900)], texts)
-    dense = np.zeros((900, len(idf)))
+    vocabulary = rows.prose(400, 5).split()
+    weights = [1 / (i + 1) for i in range(len(vocabulary))]
+    texts = [" ".join(rnd.choices(vocabulary, weights, k=rnd.randrange(0, 30)) + rnd.choices(BAD, k=i % 7 == 0)) for i in range(900)]
+    indicative = {"grob.", "fulzat"}
+    index = toxicity.ExampleIndex(indicative, list(range(900)), [i % 2 for i in range(900)],
+                                  [toxicity.term_counts(t, indicative) for t in texts])
+    # Every term of every example, also the ones without an indicative beginning.
+    vectors = [index.vector(*toxicity.term_counts(t, indicative)) for t in texts]
+    dense = np.zeros((900, len(index.terms)))
     for place, i in enumerate(index.ids):
-        for t, w in index.vector(texts[i]).items():
-            dense[place, t] = w
-    for text in texts[::30]:
-        query = np.zeros(len(idf))
-        for t, w in index.vector(text).items():
-            query[t] = w
+        dense[place, vectors[i][0]] = vectors[i][1]
+    assert len(index.terms) == len({w for t in texts for w in t.replace(".", "").split()}) + 1
+    asked = range(0, 900, 9)
+    for i, (places, near) in zip(asked, index.nearest([vectors[i] for i in asked])):
+        query = np.zeros(len(index.terms))
+        query[vectors[i][0]] = vectors[i][1]
         want = np.sort(dense @ query)[::-1][:15]
-        places, near = index.nearest(index.vector(text))
-        assert np.allclose(near, want[want > 0][:15]) and np.allclose(dense[places] @ query, near)
+        assert np.allclose(near, want[want > 0], atol=1e-5) and np.allclose(dense[places] @ query, near, atol=1e-5)
+
+
+def test_texts_without_indicative_terms_have_neighbours(spark):
+    texts, labels = examples(200, 3)
+    docs = rows.documents(spark, [*texts, " ".join(texts[labels.index(0)].split()[:9]), "zzzunknown"])
+    known = spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, toxic int")
+    got = {r["doc_id"]: r["evidence"] for r in toxicity.toxicity_scores(docs, known).collect()}
+    assert got[200][0]["doc_id"] == labels.index(0) and got[201] == []
+    # Room for a part of the terms only: fewer examples, each of them whole.
+    few = toxicity.toxicity_scores(docs, known, max_postings=1500).collect()
+    found = {e["doc_id"] for r in few for e in r["evidence"]}
+    assert 0 < len(found) < 60 and len(few) == 202
 
 
 def test_held_out_texts_are_told_apart(spark):
