@@ -16,9 +16,11 @@ vote, turns votes into probabilities. The nearest examples are returned as evide
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator, Set
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from rivulet.llm.shards import filesystem, new_file
+from rivulet.session import scratch_uri
+
 #: Largest number of labelled examples, chosen by a hash of their ids, and of different terms in all of them together.
 MAX_EXAMPLES, MAX_POSTINGS = 20_000, 2**23
 #: Largest number of indicative terms, and the share of its weight that any other word has.
@@ -68,15 +73,16 @@ class ExampleIndex:
 
     def __init__(self, indicative: Set[str], ids: list[int], labels: list[int], counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.indicative = indicative
-        sizes = np.array([len(terms) for terms, _ in counts], dtype=np.int64)
-        doc = np.repeat(np.arange(len(counts)), sizes)
+        # Arrays over all terms of all examples are kept as narrow as they can be.
+        doc = np.repeat(np.arange(len(counts), dtype=np.int32), [len(terms) for terms, _ in counts])
         hashes = np.concatenate([terms for terms, _ in counts] or [np.zeros(0, np.uint64)])
-        times = np.concatenate([n for _, n in counts] or [np.zeros(0, np.int32)])
-        self.terms, term, held_by = np.unique(hashes, return_inverse=True, return_counts=True)
+        self.terms = np.unique(hashes)
+        term = np.searchsorted(self.terms, hashes).astype(np.int32)
+        del hashes
+        held_by = np.bincount(term, minlength=len(self.terms)).astype(np.int32)
         strong = np.isin(self.terms, np.fromiter(map(xxh64_intdigest, indicative), np.uint64, len(indicative)))
-        self.idf = np.log(1 + len(counts) / held_by) * np.where(strong, 1.0, OTHER_WEIGHT)
-        weight = (1 + np.log(times)) * self.idf[term]
-        weight /= np.sqrt(np.bincount(doc, weight**2, len(counts)))[doc]
+        self.idf = (np.log(1 + len(counts) / held_by) * np.where(strong, 1.0, OTHER_WEIGHT)).astype(np.float32)
+        weight = np.concatenate([self.vector(*own)[1].astype(np.float32) for own in counts] or [np.zeros(0, np.float32)])
 
         # Examples with the same strongest indicative term share blocks, and then those with the same commonest
         # word, which tells languages apart.
@@ -86,12 +92,14 @@ class ExampleIndex:
         leading[doc[by_weight]] = term[by_weight]
         by_use = np.argsort(held_by[term], kind="stable")
         commonest[doc[by_use]] = term[by_use]
+        del by_weight, by_use
         order = np.lexsort((commonest, leading))
         self.ids, self.labels = np.array(ids, dtype=np.int64)[order], np.array(labels, dtype=float)[order]
-        place = np.empty(len(order), dtype=np.int64)
+        place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
 
         place = place[doc]
+        del doc
         #: Row of each common term in ``common``, else -1. Places are filled up to whole blocks.
         self.row = np.full(len(self.terms), -1)
         most = np.argsort(-held_by, kind="stable")[:COMMON]
@@ -102,7 +110,7 @@ class ExampleIndex:
 
         # Postings of the others by term and place. The postings of a term in one block are a run.
         term, place, weight = term[rare], place[rare], weight[rare]
-        by_term = np.lexsort((place, term))
+        by_term = np.argsort(term.astype(np.int64) * len(order) + place)
         term, place = term[by_term], place[by_term]
         self.place, self.weight = (place % BLOCK).astype(np.int32), weight[by_term].astype(np.float32)
         new = np.ones(len(term), dtype=bool)
@@ -206,6 +214,16 @@ class ExampleIndex:
                                for p, s in zip(places[:3], near[:3])]
 
 
+@lru_cache(1)
+def load_index(path: str | None) -> ExampleIndex:
+    """The index stored in a file, read once by each Python worker; without a file, one without examples."""
+    if path is None:
+        return ExampleIndex(set(), [], [], [])
+    files, name = filesystem(path)
+    with files.open_input_file(name) as stored:
+        return pickle.load(stored)
+
+
 def indicative_terms(examples: DataFrame, most: int = MAX_INDICATIVE) -> set[str]:
     """The words and beginnings of words that toxic rows of ``examples`` (``text``, ``label``) hold more often than others, by more than three standard errors and in absolute numbers (a term that is merely
     common in one language fails the second test); the clearest ``most``."""
@@ -262,18 +280,29 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     sizes = sorted(counted.select("chance", "size").collect())
     fitting = int(np.searchsorted(np.cumsum([r["size"] for r in sizes]), max_postings, "right"))
     fits = F.col("chance") <= F.lit(sizes[fitting - 1]["chance"]) if fitting else F.lit(False)
-    rows = counted.filter(fits).select("doc_id", "label", "terms", "times").collect()
+    folder = scratch_uri(docs.sparkSession, "toxicity-index")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), key=lambda r: r[0])
+        ids, known, terms, times = zip(*rows) if rows else [()] * 4
+        index = ExampleIndex(indicative, list(ids), list(known), [
+            (np.frombuffer(t, np.uint64), np.frombuffer(n, np.int32)) for t, n in zip(terms, times)])
+        with new_file(folder, "index") as out:
+            pickle.dump(index, out, protocol=5)
+        yield pa.RecordBatch.from_arrays([pa.array([len(ids)], pa.int64())], ["examples"])
+
+    # The sample is bounded, so one task can index it; all others read the index from the shared folder.
+    built = counted.filter(fits).select("doc_id", "label", "terms", "times").coalesce(1).mapInArrow(
+        build, "examples bigint").collect() if fitting else []
+    path = f"{folder}/index" if built else None
     counted.unpersist()
     examples.unpersist()
-    rows.sort(key=lambda r: r["doc_id"])
-    index = docs.sparkSession.sparkContext.broadcast(ExampleIndex(
-        indicative, [r["doc_id"] for r in rows], [r["label"] for r in rows],
-        [(np.frombuffer(r["terms"], np.uint64), np.frombuffer(r["times"], np.int32)) for r in rows]))
     evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = load_index(path)
         for batch in batches:
-            found = list(index.value.scores(batch.column(1).to_pylist()))
+            found = list(index.scores(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in found], pa.float64()),
                                               pa.array([e for _, e in found], evidence)], ["doc_id", "score", "evidence"])
 
