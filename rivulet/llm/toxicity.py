@@ -7,8 +7,8 @@ each other whatever else they say, and texts without one still meet those that s
 
 Every document is compared with the examples by exact cosine. What the commonest terms add is computed for all
 examples, by one matrix product for a batch of documents. For each other term and block of examples, the
-index keeps the largest weight. These bounds say how similar a block can be at most, so blocks are
-searched in falling order of their bound until none can hold a nearer example. The
+index keeps the largest weight. These bounds say how similar a block can be at most: the block with the
+highest bound is searched first, and then those that can hold a nearer example than found there. The
 neighbours vote with their similarity; a logistic curve fitted on examples, each without its own
 vote, turns votes into probabilities. The nearest examples are returned as evidence.
 """
@@ -38,7 +38,7 @@ MAX_INDICATIVE, OTHER_WEIGHT = 4096, 0.1
 #: Examples that the curve from votes to probabilities is fitted on.
 CALIBRATED = 3000
 #: Number of terms whose weights are kept for all examples, and of documents compared at a time.
-COMMON, BATCH = 256, 32
+COMMON, BATCH = 512, 256
 NEIGHBOURS, BLOCK = 15, 1024
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
@@ -51,10 +51,10 @@ def beginnings(word: str) -> tuple[str, ...]:
 def term_counts(text: str, indicative: Set[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the different lower-cased words of a text and of their indicative beginnings, and how often each occurs."""
     counts = Counter(_WORDS(text.lower()))
-    for word, n in list(counts.items()):
+    for word in [w for w in counts if w[:4] + "." in indicative or w[:5] + "." in indicative]:
         for start in beginnings(word):
             if start in indicative:
-                counts[start] += n
+                counts[start] += counts[word]
     return (np.fromiter(map(xxh64_intdigest, counts), np.uint64, len(counts)),
             np.fromiter(counts.values(), np.int32, len(counts)))
 
@@ -112,7 +112,7 @@ class ExampleIndex:
         term, place, weight = term[rare], place[rare], weight[rare]
         by_term = np.argsort(term.astype(np.int64) * len(order) + place)
         term, place = term[by_term], place[by_term]
-        self.place, self.weight = (place % BLOCK).astype(np.int32), weight[by_term].astype(np.float32)
+        self.place, self.weight = place.astype(np.int32), weight[by_term].astype(np.float32)
         new = np.ones(len(term), dtype=bool)
         new[1:] = (term[1:] != term[:-1]) | (place[1:] // BLOCK != place[:-1] // BLOCK)
         self.start = np.append(np.flatnonzero(new), len(term)).astype(np.int32)
@@ -151,30 +151,25 @@ class ExampleIndex:
         runs, weights = _spans(self.runs[terms], lengths), np.repeat(weights, lengths)
         blocks = self.block[runs]
         bounds = sums.max(axis=1) + np.bincount(blocks, weights * self.top[runs], len(sums))
-        places, near, least = np.zeros(0, dtype=int), np.zeros(0), 0.0
-        order, done, step = np.argsort(-bounds, kind="stable"), 0, 1
-        while done < len(order):
-            chosen = order[done:done + step]
-            chosen = chosen[(bounds[chosen] > 0) & (bounds[chosen] >= least)]
-            if not len(chosen):
-                break
-            number = np.full(len(sums), -1)
-            number[chosen] = np.arange(len(chosen))
-            own = np.flatnonzero(number[blocks] >= 0)
+        hits, near, least = np.zeros(0, dtype=int), np.zeros(0), 0.0
+        # The most promising block alone shows how near an example must be at least.
+        for chosen in (lambda: bounds == bounds.max(initial=0), lambda: bounds >= least):
+            searched = chosen() & (bounds > 0)
+            own = searched[blocks]
             start = self.start[runs[own]]
             lengths = self.start[runs[own] + 1] - start
             at = _spans(start, lengths)
-            slot = self.place[at] + np.repeat(number[blocks[own]] * BLOCK, lengths)
-            found = sums[chosen].reshape(-1) + np.bincount(slot, np.repeat(weights[own], lengths) * self.weight[at], len(chosen) * BLOCK)
+            found = sums.reshape(-1) + np.bincount(self.place[at], np.repeat(weights[own], lengths) * self.weight[at], sums.size)
+            found.reshape(-1, BLOCK)[~searched] = 0
             hits = np.flatnonzero((found > 0) & (found >= least))
-            at = chosen[hits // BLOCK] * BLOCK + hits % BLOCK
-            places, near = np.concatenate([places, at[at != skip]]), np.concatenate([near, found[hits[at != skip]]])
-            best = np.lexsort((places, -near))[:k]
-            places, near = places[best], near[best]
+            hits = hits[hits != skip]
+            if len(hits) > k:
+                hits = hits[found[hits] >= np.partition(found[hits], -k)[-k]]
+            near = found[hits]
             # Sums of single-precision weights may differ in their last digits.
-            least = near[-1] - 1e-5 if len(near) == k else 0.0
-            done, step = done + step, 4 * step
-        return places, near
+            least = near.min() - 1e-5 if len(near) >= k else 0.0
+        best = np.lexsort((hits, -near))[:k]
+        return hits[best], near[best]
 
     def vote(self, places: np.ndarray, near: np.ndarray) -> float:
         """Similarity-weighted share of toxic neighbours, drawn to the base rate when all are far."""
