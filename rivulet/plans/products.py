@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.plans.orders import ASCII_LOWER, ASCII_UPPER
@@ -62,15 +62,19 @@ SQL_PRODUCT_AMOUNTS_SQL = """SELECT product, count(*) AS rows, CAST(sum(amount)
     FROM product_orders GROUP BY product"""
 
 
+def _purchases(orders: DataFrame) -> DataFrame:
+    """Each user and product once, with product names without case (ASCII) and surplus spaces."""
+    name = F.translate(F.trim(F.regexp_replace("product", " +", " ")), ASCII_UPPER, ASCII_LOWER)
+    return orders.filter("user_id IS NOT NULL AND product IS NOT NULL").select("user_id", name.alias("product")).distinct()
+
+
 def products_bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of products with common buyers, and how much more often than by chance they share one (lift).
 
     Product names are compared without case (ASCII) and surplus spaces. Every user counts once per
     product, so the pairs of a user are bounded by the catalogue, not by their purchases.
     """
-    name = F.translate(F.trim(F.regexp_replace("product", " +", " ")), ASCII_UPPER, ASCII_LOWER)
-    bought = read_table(spark, table_dir, PRODUCT_ORDERS).filter("user_id IS NOT NULL AND product IS NOT NULL").select(
-        "user_id", name.alias("product")).distinct()
+    bought = _purchases(read_table(spark, table_dir, PRODUCT_ORDERS))
     users = bought.agg(F.count_distinct("user_id")).first()[0]
     first = bought.withColumnRenamed("product", "product_a")
     second = bought.withColumnRenamed("product", "product_b")
@@ -95,3 +99,42 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH b AS (
     SELECT product_a, product_b, buyers, a.n AS buyers_a, c.n AS buyers_b,
            buyers * (SELECT count(DISTINCT user_id) FROM b) / (a.n * c.n) AS lift
     FROM p JOIN n a ON a.product = product_a JOIN n c ON c.product = product_b"""
+
+
+def product_recommendations(spark: SparkSession, table_dir: str, most: int = 10) -> DataFrame:
+    """Up to ``most`` products for each buyer that they have not bought, the most fitting first.
+
+    Two products are alike by the cosine of their sets of buyers. A product fits a user by its likeness to
+    all that they have bought, added up; equal scores (to nine decimals) come by name. Users whose products
+    nobody else has bought with others get none.
+    """
+    bought = _purchases(read_table(spark, table_dir, PRODUCT_ORDERS))
+    common = bought.join(bought.withColumnRenamed("product", "other"), "user_id").groupBy("product", "other").agg(
+        F.count(F.lit(1)).alias("buyers"))
+    # A product has all of its buyers in common with itself.
+    buyers = common.filter("product = other")
+    alike = (
+        common.join(buyers.select("product", F.col("buyers").alias("own")), "product")
+        .join(buyers.select("other", F.col("buyers").alias("others")), "other")
+        .select("product", "other", (F.col("buyers") / F.sqrt(F.col("own") * F.col("others"))).alias("likeness"))
+    )
+    # Every product a user has bought also meets itself here, which tells the known ones from the new.
+    scores = bought.join(alike, "product").groupBy("user_id", "other").agg(
+        F.sum("likeness").alias("score"), F.bool_or(F.col("product") == F.col("other")).alias("known")).filter("NOT known")
+    best = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "other")
+    return scores.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= most).select(
+        "user_id", "place", F.col("other").alias("product"), "score")
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """WITH b AS (
+      SELECT DISTINCT user_id, translate(trim(regexp_replace(product, ' +', ' ', 'g'), ' '),
+                                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS product
+      FROM product_orders WHERE user_id IS NOT NULL AND product IS NOT NULL),
+    n AS (SELECT product, count(*) AS n FROM b GROUP BY product),
+    l AS (SELECT x.product AS a, y.product AS b, count(*) / sqrt(any_value(p.n) * any_value(q.n)) AS likeness
+          FROM b x JOIN b y ON x.user_id = y.user_id AND x.product <> y.product
+          JOIN n p ON p.product = x.product JOIN n q ON q.product = y.product GROUP BY ALL),
+    s AS (SELECT user_id, l.b AS product, sum(likeness) AS score FROM b JOIN l ON l.a = b.product GROUP BY ALL)
+    SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product) AS INTEGER) AS place,
+           product, score
+    FROM s ANTI JOIN b USING (user_id, product) QUALIFY place <= 10"""

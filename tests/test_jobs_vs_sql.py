@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from rivulet.plans import activity, arrivals, clicks, enrichment, event_time, orders, products, profiles, sensors, text, word_freq
+from rivulet.plans import activity, arrivals, clicks, enrichment, event_time, keywords, orders, products, profiles, sensors, text, word_freq
 
 JOBS = [
     (event_time.event_time_window_spend, event_time.EVENT_TIME_WINDOW_SPEND_SQL),
@@ -72,6 +72,8 @@ JOBS = [
     (arrivals.joint_stream_watermark, arrivals.JOINT_STREAM_WATERMARK_SQL),
     (activity.visit_user_versions, activity.VISIT_USER_VERSIONS_SQL),
     (profiles.customer_profiles, profiles.CUSTOMER_PROFILES_SQL),
+    (products.product_recommendations, products.PRODUCT_RECOMMENDATIONS_SQL),
+    (keywords.file_keywords, keywords.FILE_KEYWORDS_SQL),
 ]
 
 

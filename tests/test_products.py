@@ -30,3 +30,13 @@ def test_union_of_two_streams_equals_batch(spark, tmp_path, odd_dir):
     query.awaitTermination()
     got = sorted(repr(tuple(r)) for r in spark.table("merged_orders").collect())
     assert got == sorted(repr(tuple(r)) for r in products.product_order_union_sql(spark, odd_dir).collect())
+
+
+def test_recommendations_by_hand(spark, tmp_path):
+    rows = [("a", 1, "Beer", 1), ("b", 1, " beer ", 2), ("a", 1, "pen", 1), ("a", 2, "beer", 1), ("a", 3, "pen", 1), ("a", 3, "cup", 1),
+            ("b", 4, "lamp", 1), ("b", None, "cup", 1), ("b", 4, None, 1)]
+    write_orders(spark, tmp_path, rows)
+    got = sorted((r["user_id"], r["place"], r["product"], round(r["score"], 6)) for r in
+                 products.product_recommendations(spark, str(tmp_path)).collect())
+    # Beer and pen share one of two buyers each; pen and cup share the only buyer of cup.
+    assert got == [(1, 1, "cup", 0.707107), (2, 1, "pen", 0.5), (3, 1, "beer", 0.5)]
