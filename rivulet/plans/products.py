@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.plans.orders import ASCII_LOWER, ASCII_UPPER
+from rivulet.session import store
 from rivulet.sources.tables import PRODUCT_ORDERS, read_table
 
 
@@ -108,15 +109,14 @@ def product_recommendations(spark: SparkSession, table_dir: str, most: int = 10)
     all that they have bought, added up; equal scores (to nine decimals) come by name. Users whose products
     nobody else has bought with others get none.
     """
-    bought = _purchases(read_table(spark, table_dir, PRODUCT_ORDERS))
+    bought = store(_purchases(read_table(spark, table_dir, PRODUCT_ORDERS)), "purchases")
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
     common = bought.join(bought.withColumnRenamed("product", "other"), "user_id").groupBy("product", "other").agg(
-        F.count(F.lit(1)).alias("buyers"))
-    # A product has all of its buyers in common with itself.
-    buyers = common.filter("product = other")
+        F.count(F.lit(1)).alias("common"))
     alike = (
-        common.join(buyers.select("product", F.col("buyers").alias("own")), "product")
-        .join(buyers.select("other", F.col("buyers").alias("others")), "other")
-        .select("product", "other", (F.col("buyers") / F.sqrt(F.col("own") * F.col("others"))).alias("likeness"))
+        common.join(buyers, "product")
+        .join(buyers.select(F.col("product").alias("other"), F.col("buyers").alias("others")), "other")
+        .select("product", "other", (F.col("common") / F.sqrt(F.col("buyers") * F.col("others"))).alias("likeness"))
     )
     # Every product a user has bought also meets itself here, which tells the known ones from the new.
     scores = bought.join(alike, "product").groupBy("user_id", "other").agg(
