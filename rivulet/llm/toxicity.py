@@ -220,8 +220,9 @@ def load_index(path: str | None) -> ExampleIndex:
 
 
 def indicative_terms(examples: DataFrame, most: int = MAX_INDICATIVE) -> set[str]:
-    """The words and beginnings of words that toxic rows of ``examples`` (``text``, ``label``) hold more often than others, by more than three standard errors and in absolute numbers (a term that is merely
-    common in one language fails the second test); the clearest ``most``."""
+    """The words and beginnings of words that toxic rows of ``examples`` (``text``, ``label``) hold more often than others,
+    by more than three standard errors and in absolute numbers (a term that is merely common in one language fails the
+    second test); the clearest ``most``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

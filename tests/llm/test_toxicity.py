@@ -37,6 +37,13 @@ def test_nearest_examples_equal_brute_force_over_all_terms(spark, monkeypatch):
         query[vectors[i][0]] = vectors[i][1]
         want = np.sort(dense @ query)[::-1][:15]
         assert np.allclose(near, want[want > 0], atol=1e-5) and np.allclose(dense[places] @ query, near, atol=1e-5)
+    # Each example's neighbours without itself, many of them equal texts.
+    held = [vectors[i] for i in index.ids]
+    for own, (places, near) in enumerate(index.nearest(held, skip=list(range(900)))):
+        want = dense @ dense[own]
+        want[own] = 0
+        want = np.sort(want)[::-1][:15]
+        assert own not in places and np.allclose(near, want[want > 0], atol=1e-5)
 
 
 def test_texts_without_indicative_terms_have_neighbours(spark):
