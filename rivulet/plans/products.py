@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,11 @@ from rivulet.plans.orders import ASCII_LOWER, ASCII_UPPER
 from rivulet.session import store
 from rivulet.sources.tables import PRODUCT_ORDERS, read_table
 
+#: Pairs of alike products that are sent to all tasks at once (some 40 MB).
+PAIRS_PER_PART = 500_000
+#: Likenesses that one task adds up to scores.
+TERMS_PER_TASK = 4_000_000
+
 
 def _sources(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
     orders = read_table(spark, table_dir, PRODUCT_ORDERS)
@@ -102,28 +110,42 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH b AS (
     FROM p JOIN n a ON a.product = product_a JOIN n c ON c.product = product_b"""
 
 
-def product_recommendations(spark: SparkSession, table_dir: str, most: int = 10) -> DataFrame:
+def product_recommendations(spark: SparkSession, table_dir: str, most: int = 10, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """Up to ``most`` products for each buyer that they have not bought, the most fitting first.
 
     Two products are alike by the cosine of their sets of buyers. A product fits a user by its likeness to
     all that they have bought, added up; equal scores (to nine decimals) come by name. Users whose products
     nobody else has bought with others get none.
+
+    The purchases are dealt out by user once, and the pairs of products go to them, so the many scores of a user are
+    added up and ranked where the user is. Pairs of a large catalogue go in parts of about ``pairs_per_part``, cut by the
+    product to recommend; the best of each part then compete.
     """
     bought = store(_purchases(read_table(spark, table_dir, PRODUCT_ORDERS)), "purchases")
     buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
     common = bought.join(bought.withColumnRenamed("product", "other"), "user_id").groupBy("product", "other").agg(
         F.count(F.lit(1)).alias("common"))
-    alike = (
+    alike = store(
         common.join(buyers, "product")
         .join(buyers.select(F.col("product").alias("other"), F.col("buyers").alias("others")), "other")
-        .select("product", "other", (F.col("common") / F.sqrt(F.col("buyers") * F.col("others"))).alias("likeness"))
-    )
-    # Every product a user has bought also meets itself here, which tells the known ones from the new.
-    scores = bought.join(alike, "product").groupBy("user_id", "other").agg(
-        F.sum("likeness").alias("score"), F.bool_or(F.col("product") == F.col("other")).alias("known")).filter("NOT known")
+        .select("product", "other", "buyers", (F.col("common") / F.sqrt(F.col("buyers") * F.col("others"))).alias("likeness")), "alike-products")
+    size = alike.agg(F.count(F.lit(1)).alias("pairs"), F.sum("buyers").alias("terms")).first()
+    parts = max(1, math.ceil(size["pairs"] / pairs_per_part))
+    tasks = max(1, math.ceil((size["terms"] or 0) / parts / TERMS_PER_TASK))
     best = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "other")
-    return scores.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= most).select(
-        "user_id", "place", F.col("other").alias("product"), "score")
+
+    def ranked(scores: DataFrame) -> DataFrame:
+        return scores.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= most)
+
+    def best_of(part: int) -> DataFrame:
+        pairs = alike.filter(F.pmod(F.xxhash64("other"), F.lit(parts)) == part).select("product", "other", "likeness")
+        # Every product a user has bought also meets itself here, which tells the known ones from the new.
+        return ranked(bought.repartition(tasks, "user_id").join(F.broadcast(pairs), "product").groupBy("user_id", "other").agg(
+            F.sum("likeness").alias("score"), F.bool_or(F.col("product") == F.col("other")).alias("known")).filter("NOT known"))
+
+    found = best_of(0) if parts == 1 else ranked(reduce(DataFrame.unionByName, [
+        store(best_of(part), "best-of-part") for part in range(parts)]).drop("place"))
+    return found.select("user_id", "place", F.col("other").alias("product"), "score")
 
 
 PRODUCT_RECOMMENDATIONS_SQL = """WITH b AS (

@@ -40,3 +40,20 @@ def test_recommendations_by_hand(spark, tmp_path):
                  products.product_recommendations(spark, str(tmp_path)).collect())
     # Beer and pen share one of two buyers each; pen and cup share the only buyer of cup.
     assert got == [(1, 1, "cup", 0.707107), (2, 1, "pen", 0.5), (3, 1, "beer", 0.5)]
+
+
+def test_recommendations_do_not_depend_on_the_parts(spark, odd_dir):
+    def rows(**parts):
+        return sorted((r["user_id"], r["place"], r["product"], round(r["score"], 6)) for r in
+                      products.product_recommendations(spark, odd_dir, **parts).collect())
+
+    whole = rows()
+    pairs = {(r["product_a"], r["product_b"]) for r in products.products_bought_together(spark, odd_dir).collect()}
+    assert whole and rows(pairs_per_part=max(1, len(pairs))) == whole
+
+
+def test_scores_are_added_up_where_the_user_is(spark, tmp_path):
+    write_orders(spark, tmp_path, [("a", u, f"p{(u * k) % 40}", 1) for u in range(200) for k in (1, 3, 7)])
+    plan = products.product_recommendations(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    # Only the purchases move; neither scores nor places do.
+    assert plan.count("- Exchange ") == 1
