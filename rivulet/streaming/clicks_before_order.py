@@ -1,17 +1,17 @@
 """Live join of orders with the clicks of their users in the minutes before.
 
 Both streams arrive in one series of micro-batches. A batch finds the orders that it changes: new ones, and
-stored ones that its clicks belong to, however late either side comes. Only these are joined with the stored
+stored ones that its clicks belong to, however late either side comes. Only these are counted over the stored
 clicks again, and their new counts replace the old ones. Clicks and orders are stored by hour of event time, so a
 batch reads the few hours around its own rows; older hours rest untouched until something late calls for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.columns import strict_utc_datetime
+from rivulet.functions.columns import floor_to, strict_utc_datetime
 from rivulet.plans.orders import ASCII_LOWER, ASCII_UPPER
 from rivulet.session import store
 from rivulet.streaming.keyed_state import KeyedState
@@ -47,12 +47,36 @@ def _stored(spark: SparkSession, ledger: BatchLedger, name: str, schema: str, ne
     return ledger.read_all(spark, name, f"{schema}, hour bigint").filter(F.col("hour").isin(wanted) & (F.col("batch_id") <= upto))
 
 
-def _pairs(orders: DataFrame, clicks: DataFrame, within_ms: int) -> DataFrame:
-    """Each order with each click of its user from ``within_ms`` before it up to it. Both meet by user and time slot."""
-    slot = F.expr(f"event_ms div {within_ms}")
-    slots = orders.withColumn("slot", F.explode(F.array(slot, slot - 1)))
-    clicks = clicks.select("who", F.expr(f"at_ms div {within_ms}").alias("slot"), "at_ms", F.col("seq").alias("click"), "product_id")
-    return slots.join(clicks, ["who", "slot"]).filter(f"at_ms <= event_ms AND at_ms >= event_ms - {within_ms}")
+def _counted(orders: DataFrame, clicks: DataFrame, within_ms: int) -> DataFrame:
+    """``orders`` (with ``who`` and ``event_ms``) with the number of ``clicks`` of their user from ``within_ms`` before
+    up to them, and of the different products of these.
+
+    A click adds one at its time and takes it back after ``within_ms``, and so does its product unless it is clicked
+    again before. The numbers are running sums of these steps, so no order is paired with its clicks. Users are cut into
+    slots of ``within_ms``; a click stands in its own slot and the next, so each slot is summed up by itself.
+    """
+    slot = floor_to("at_ms", within_ms)
+    rows = clicks.select("who", "at_ms", "seq", "product_id", F.explode(F.array(slot, slot + within_ms)).alias("slot")).unionByName(
+        orders.select("who", F.col("event_ms").alias("at_ms"), floor_to("event_ms", within_ms).alias("slot"),
+                      F.struct(*orders.columns).alias("order")), allowMissingColumns=True).repartition("who", "slot")
+
+    same = Window.partitionBy("who", "slot", "product_id").orderBy("at_ms", "seq")
+    copy = F.coalesce(F.lag("seq").over(same) == F.col("seq"), F.lit(False))
+    known = rows.withColumn("click", F.when(copy, 0).otherwise(1)).withColumn("next_ms", F.lead("at_ms").over(same)).withColumn(
+        "product", F.col("product_id").isNotNull().cast("int"))
+
+    def step(at_ms, clicks, products):
+        return F.struct(at_ms.alias("at_ms"), clicks.alias("clicks"), products.alias("products"))
+
+    none, over = F.lit(0), F.col("at_ms") + within_ms + 1
+    steps = F.when(F.col("order").isNotNull(), F.array(step(F.col("at_ms"), none, none))).otherwise(F.array(
+        step(F.col("at_ms"), F.col("click"), F.col("product")), step(over, -F.col("click"), none),
+        step(F.least(over, "next_ms"), none, -F.col("product"))))
+    timeline = known.select("who", "slot", "order", F.explode(steps).alias("step")).select("who", "slot", "order", "step.*").filter(
+        F.col("at_ms") < F.col("slot") + within_ms)
+    so_far = Window.partitionBy("who", "slot").orderBy("at_ms", F.col("order").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return timeline.select("order", F.sum("clicks").over(so_far).alias("clicks"), F.sum("products").over(so_far).alias("products")).filter(
+        "order IS NOT NULL").select("order.*", "clicks", "products")
 
 
 def clicks_before_order_batch(spark: SparkSession, root: str, within_ms: int = 600_000):
@@ -61,29 +85,30 @@ def clicks_before_order_batch(spark: SparkSession, root: str, within_ms: int = 6
     ledger, counts = BatchLedger(root), _counts(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        given = store(batch, "clicks-and-orders")
-        clicks = given.filter("at_ms IS NOT NULL").select("seq", "who", "product_id", "at_ms")
         hour = F.expr(f"at_ms div {HOUR}").alias("hour")
-        clicks.select("*", hour).write.mode("overwrite").partitionBy("hour").parquet(ledger.path("clicks", batch_id))
+        batch.filter("at_ms IS NOT NULL").select("seq", "who", "product_id", "at_ms", hour).write.mode("overwrite").partitionBy(
+            "hour").parquet(ledger.path("clicks", batch_id))
+        clicks = ledger.read(spark, "clicks", batch_id, _CLICKS)
 
-        first = given.filter("order_id IS NOT NULL").groupBy("order_id").agg(
+        first = batch.filter("order_id IS NOT NULL").groupBy("order_id").agg(
             F.min_by(F.struct("seq", "user_id", "money", "event_ms", "who"), "seq").alias("new"))
-        known = counts.before(spark, batch_id, first).select("order_id", F.col("seq").alias("known_seq"))
+        known = counts.before(spark, batch_id).select("order_id", F.col("seq").alias("known_seq"))
         changed = store(first.join(known, "order_id", "left").filter("known_seq IS NULL OR new.seq < known_seq").select(
             "order_id", "new.*"), "changed-orders")
         timed = changed.filter("who IS NOT NULL AND event_ms IS NOT NULL").select("order_id", "who", "event_ms")
         timed.withColumn("hour", F.expr(f"event_ms div {HOUR}")).write.mode("overwrite").partitionBy("hour").parquet(ledger.path("times", batch_id))
 
         nearby = _stored(spark, ledger, "times", _TIMES, clicks.select(F.col("at_ms").alias("event_ms")), 0, within_ms, batch_id - 1)
-        called = _pairs(nearby.select("order_id", "who", "event_ms"), clicks, within_ms).select("order_id").distinct()
-        again = counts.before(spark, batch_id, called).drop("clicks", "products").join(changed, "order_id", "left_anti")
-        touched = store(changed.drop("who").unionByName(again), "touched-orders")
+        called = _counted(nearby.select("order_id", "who", "event_ms"), clicks, within_ms).filter("clicks > 0").select("order_id")
+        again = store(counts.before(spark, batch_id, called.join(changed, "order_id", "left_anti")).drop("clicks", "products").withColumn(
+            "who", F.concat(F.lit("user_"), F.col("user_id").cast("string"))), "called-orders")
+        touched = changed.unionByName(again)
 
-        orders = touched.withColumn("who", F.concat(F.lit("user_"), F.col("user_id").cast("string")))
         around = _stored(spark, ledger, "clicks", _CLICKS, touched, within_ms, 0, batch_id)
-        found = _pairs(orders.select("order_id", "who", "event_ms"), around, within_ms).groupBy("order_id").agg(
-            F.count_distinct("click").alias("clicks"), F.count_distinct("product_id").alias("products"))
-        counts.write(touched.join(found, "order_id", "left").fillna(0, ["clicks", "products"]), batch_id)
+        placed = F.col("who").isNotNull() & F.col("event_ms").isNotNull()
+        found = _counted(touched.filter(placed), around, within_ms)
+        alone = touched.filter(~placed).withColumns({"clicks": F.lit(0), "products": F.lit(0)})
+        counts.write(found.unionByName(alone), batch_id)
 
     return process
 

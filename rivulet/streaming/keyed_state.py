@@ -46,17 +46,21 @@ class KeyedState:
         paths = [self.ledger.path(f"{self.name}/size={k}", last) for k, last in parts]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
+        if parts < 2:  # a part holds each key once
+            return rows
         others = [c for c in rows.columns if c not in self.keys]
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "changed_in").alias("row")).select(*self.keys, "row.*")
+        return rows.groupBy(F.struct(*self.keys).alias("key_")).agg(F.max_by(F.struct(*others), "changed_in").alias("row")).select(
+            "key_.*", "row.*")
 
     def before(self, spark: SparkSession, batch_id: int, of: DataFrame | None = None) -> DataFrame:
         """The state that batch ``batch_id`` starts from; with ``of``, only the rows of keys that occur in it."""
-        rows = self._read(spark, self.parts(batch_id))
+        parts = self.parts(batch_id)
+        rows = self._read(spark, parts)
         if of is not None:
             key = F.struct(*self.keys).alias("key_")
             rows = rows.withColumn("key_", key).join(of.select(key).distinct(), "key_", "left_semi").drop("key_")
-        return self._newest(rows).drop("changed_in")
+        return self._newest(rows, len(parts)).drop("changed_in")
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new rows of the keys that this batch changed, and merge the parts that it completes."""
@@ -66,7 +70,7 @@ class KeyedState:
         k, spark = 1, changed.sparkSession
         while (batch_id + 1) % FAN**k == 0:
             smaller = [(k - 1, batch_id - i * FAN ** (k - 1)) for i in range(FAN)]
-            self.ledger.write(self._newest(self._read(spark, smaller)), f"{self.name}/size={k}", batch_id)
+            self.ledger.write(self._newest(self._read(spark, smaller), FAN), f"{self.name}/size={k}", batch_id)
             k += 1
 
     def current(self, spark: SparkSession) -> DataFrame:
