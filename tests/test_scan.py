@@ -75,3 +75,10 @@ def test_only_keys_beyond_one_task_are_split(spark):
     pieces = scan._whole_small_keys(keyed, 200).groupBy("k").agg(F.count_distinct(scan._BUCKET).alias("n")).collect()
     assert {r["k"]: r["n"] for r in pieces if r["n"] > 1}.keys() == {-1}
     assert sum(r["n"] for r in pieces) < 4000 / 4
+
+
+def test_a_busy_key_is_cut_into_ranges_one_task_can_sort(spark):
+    from rivulet.operators import scan
+
+    rows = scan.add_order_bucket(spark.range(2_500_000).withColumnRenamed("id", "seq"), "seq", "bucket", spread=False)
+    assert max(r["count"] for r in rows.groupBy("bucket").count().collect()) < 1_300_000
