@@ -1,6 +1,8 @@
 import os
+import pickle
 import random
 
+import numpy as np
 import pytest
 import rows
 from rivulet.llm import bpe
@@ -52,3 +54,28 @@ def test_shared_chunks_keep_to_their_bytes(spark):
     some = bpe.shared_chunks(docs, definition, most_bytes=50_000)
     assert sum(map(len, every)) > 500_000
     assert 30_000 < sum(map(len, some)) <= 50_000 and some.keys() <= every.keys()
+
+
+def test_known_ids_take_less_than_their_texts(library):
+    own = bpe.ByteBpe(open(FILE, encoding="utf-8").read())
+    texts = [c for i in range(40) for c in bpe.chunks(rows.prose(3000, i).encode())]
+    encoded = {c: np.array(own.encode(c), dtype=np.uint32) for c in texts}
+    known = bpe.KnownIds(encoded)
+    assert all(known.get(c).tolist() == ids.tolist() for c, ids in encoded.items()) and known.get(b"another") is None
+    assert len(pickle.dumps(known)) < sum(map(len, encoded))
+    assert bpe.KnownIds({}).get(b"a") is None
+
+
+def test_ids_of_another_text_are_not_taken(library):
+    """Two chunks may have the same hash."""
+    own = bpe.ByteBpe(open(FILE, encoding="utf-8").read())
+    wrong = {b"one text": np.array(own.encode(b"and another"), dtype=np.uint32)}
+    assert bpe.encode_text(own, b"one text", wrong) == library.encode("one text", add_special_tokens=False).ids
+
+
+def test_long_texts_are_decoded_a_few_at_a_time(spark):
+    """A batch of ids gives several batches of texts, each text in its row."""
+    texts = [*(rows.prose(60_000, i) for i in range(12)), None, ""]
+    encoded = bpe.encode_documents(rows.documents(spark, texts).coalesce(1), FILE)
+    back = bpe.decode_documents(encoded, FILE).collect()
+    assert {r["doc_id"]: r["text"] for r in back} == {i: t or "" for i, t in enumerate(texts)}
