@@ -74,7 +74,7 @@ def test_ids_of_another_text_are_not_taken(library):
 
 
 def test_long_texts_are_decoded_a_few_at_a_time(spark):
-    """A batch of ids gives several batches of texts, each text in its row."""
+    """Each text comes back in its own row; how many are decoded at once is not checked."""
     texts = [*(rows.prose(60_000, i) for i in range(12)), None, ""]
     encoded = bpe.encode_documents(rows.documents(spark, texts).coalesce(1), FILE)
     back = bpe.decode_documents(encoded, FILE).collect()
