@@ -1,10 +1,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import rows
 from rivulet.llm import ngram_quality
+from rivulet.session import ensure_checkpoint_dir
 
 
 def kneser_ney_by_hand(texts, order):
@@ -80,3 +82,26 @@ def test_texts_are_scored_on_their_own_where_ids_are_missing_or_repeated(spark):
     docs = spark.createDataFrame(list(zip((None, None, 1, 1), texts, "abcd")), "doc_id bigint, text string, lang string")
     got = {r["lang"]: r["perplexity"] for r in ngram_quality.perplexities(docs, trusted).collect()}
     assert got == pytest.approx({"abcd"[i]: p for i, p in alone.items()})
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt_out(spark, monkeypatch):
+    texts = [*rows.ODD_TEXTS, *(rows.prose(50, i % 7) for i in range(40))]
+    docs, trusted = rows.documents(spark, texts), spark.createDataFrame([(rows.prose(60, i),) for i in range(9)], "text string")
+    want = {r["doc_id"]: r["perplexity"] for r in ngram_quality.perplexities(docs.coalesce(1), trusted).collect()}
+    monkeypatch.setattr(ngram_quality, "BLOCK_CHARS", 50_000)
+    monkeypatch.setattr(ngram_quality, "SHARD_CHARS", 30_000)
+    got = {r["doc_id"]: r["perplexity"] for r in ngram_quality.perplexities(docs.repartition(3, "doc_id"), trusted).collect()}
+    assert got == pytest.approx(want) and len(got) == len(texts)
+
+
+def test_the_counts_take_less_room_than_the_texts(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(f"{rnd.randrange(30_000):x}".translate(str.maketrans("0123456789", "ghijklmnop")) for _ in range(300)) for _ in range(1500)]
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    before, ids = stored(), spark.createDataFrame([(i,) for i in range(1500)], "doc_id bigint")
+    assert ngram_quality.classify(rows.documents(spark, texts), ids).count() == 1500
+    assert stored() - before < sum(map(len, texts))
