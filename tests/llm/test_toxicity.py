@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import rows
@@ -46,6 +47,22 @@ def test_nearest_examples_equal_brute_force_over_all_terms(spark, monkeypatch):
         assert own not in places and np.allclose(near, want[want > 0], atol=1e-5)
 
 
+def test_search_reads_each_posting_once(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 12)
+    texts, labels = examples(300, 4)
+    texts = [f"{a} {b}" for a, b in zip(texts, texts[1:] + texts[:1])]
+    counts = [toxicity.term_counts(t, set()) for t in texts]
+    index = toxicity.ExampleIndex(set(), list(range(300)), labels, counts)
+    read, spans = [], toxicity._spans
+    monkeypatch.setattr(toxicity, "_spans", lambda *given: read.append(len(found := spans(*given))) or found)
+    held_by = Counter(term for terms, _ in counts for term in terms.tolist())
+    common = set(index.terms[index.row >= 0].tolist())
+    for terms, times in counts[:20]:
+        read.clear()
+        assert len(index.nearest([index.vector(terms, times)])[0][0]) == 15
+        assert sum(read) == sum(held_by[t] for t in terms.tolist() if t not in common)
+
+
 def test_texts_without_indicative_terms_have_neighbours(spark):
     texts, labels = examples(200, 3)
     docs = rows.documents(spark, [*texts, " ".join(texts[labels.index(0)].split()[:9]), "zzzunknown"])
