clicks_before_order: read each batch once and leave stored counts alone

Symptom: A batch was read from its source twice, and its orders and clicks were read again up to four times. Every batch also read and shuffled the counts of all orders so far.
Evidence: Over 0.04 GB the job read 24,526,178 rows, shuffled 694 MB in 29 exchanges and took 2127 CPU seconds a GB.
Fix: A batch is stored once, by side and hour, and one pass counts the orders of the hours around it. The lowest seq of an order is found when the counts are read or merged, not in each batch. A stream that is already running has to start again with empty folders, as its records are stored in another layout.
Effect: at 1 GB of input CPU 1211 -> 1011 s, shuffle 6.94 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 5758 -> 3892 s, shuffle 41.89 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 49.06 -> 24.45 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1360 -> 871 s, shuffle 6.86 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -1,29 +1,30 @@
 """Live join of orders with the clicks of their users in the minutes before.
 
-Both streams arrive in one series of micro-batches. A batch finds the orders that it changes: new ones, and
-stored ones that its clicks belong to, however late either side comes. Only these are counted over the stored
-clicks again, and their new counts replace the old ones. Clicks and orders are stored by hour of event time, so a
-batch reads the few hours around its own rows; older hours rest untouched until something late calls for them.
+Both streams arrive in one series of micro-batches. A batch is stored first, by side and by hour of event time. Then
+the orders of the hours around its records are counted over the stored clicks, and the numbers of those that are new
+or have a new click are written, however late either side comes. Older hours rest untouched until something late calls
+for them, and a batch never reads the numbers written before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import floor_to, strict_utc_datetime
 from rivulet.plans.orders import ASCII_LOWER, ASCII_UPPER
-from rivulet.session import store
 from rivulet.streaming.keyed_state import KeyedState
 from rivulet.streaming.ledger import BatchLedger
 
 HOUR = 3_600_000
 _ORDER = "seq bigint, user_id int, money int, event_ms bigint"
-_CLICKS, _TIMES = "seq bigint, who string, product_id int, at_ms bigint", "order_id string, who string, event_ms bigint"
+_RECORDS = f"order_id string, {_ORDER}, who string, product_id int, at_ms bigint, side string, hour bigint"
 
 
 def _counts(root: str) -> KeyedState:
-    return KeyedState(root, "orders", ["order_id"], f"order_id string, {_ORDER}, clicks bigint, products bigint")
+    """The numbers of each order. Of records with one order id that with the lowest ``seq`` counts."""
+    return KeyedState(root, "orders", ["order_id"], f"order_id string, {_ORDER}, clicks bigint, products bigint",
+                      best="struct(-seq, changed_in)")
 
 
 def both_streams(orders: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -39,26 +40,29 @@ def both_streams(orders: DataFrame, clicks: DataFrame) -> DataFrame:
     return ordered.unionByName(clicked.filter("who IS NOT NULL AND at_ms IS NOT NULL"))
 
 
-def _stored(spark: SparkSession, ledger: BatchLedger, name: str, schema: str, near: DataFrame, before: int, after: int, upto: int) -> DataFrame:
-    """Rows of ``name`` written by batches up to ``upto``, from the hours that lie within ``before`` and ``after``
-    ms of an ``event_ms`` in ``near``. At most as many hours are collected as the times span."""
-    hours = F.sequence(F.expr(f"(event_ms - {before}) div {HOUR}"), F.expr(f"(event_ms + {after}) div {HOUR}"))
-    wanted = [r[0] for r in near.filter("event_ms IS NOT NULL").select(F.explode(hours)).distinct().collect()]
-    return ledger.read_all(spark, name, f"{schema}, hour bigint").filter(F.col("hour").isin(wanted) & (F.col("batch_id") <= upto))
+def _nearby(spark: SparkSession, ledger: BatchLedger, batch_id: int, within_ms: int) -> DataFrame:
+    """The records stored up to ``batch_id``, from the hours that lie within ``within_ms`` of one of its own.
+    At most as many hours are collected as the times span."""
+    at = "coalesce(at_ms, event_ms)"
+    hours = F.sequence(F.expr(f"({at} - {within_ms}) div {HOUR}"), F.expr(f"({at} + {within_ms}) div {HOUR}"))
+    own = ledger.read(spark, "records", batch_id, _RECORDS).filter("hour IS NOT NULL")
+    wanted = [r[0] for r in own.select(F.explode(hours)).distinct().collect()]
+    return ledger.read_all(spark, "records", _RECORDS).filter(F.col("hour").isin(wanted) & (F.col("batch_id") <= batch_id))
 
 
-def _counted(orders: DataFrame, clicks: DataFrame, within_ms: int) -> DataFrame:
+def _counted(orders: DataFrame, clicks: DataFrame, within_ms: int, new: Column | None = None) -> DataFrame:
     """``orders`` (with ``who`` and ``event_ms``) with the number of ``clicks`` of their user from ``within_ms`` before
-    up to them, and of the different products of these.
+    up to them, and of the different products of these. ``called`` tells whether one of these clicks is ``new``.
 
     A click adds one at its time and takes it back after ``within_ms``, and so does its product unless it is clicked
     again before. The numbers are running sums of these steps, so no order is paired with its clicks. Users are cut into
     slots of ``within_ms``; a click stands in its own slot and the next, so each slot is summed up by itself.
     """
     slot = floor_to("at_ms", within_ms)
-    rows = clicks.select("who", "at_ms", "seq", "product_id", F.explode(F.array(slot, slot + within_ms)).alias("slot")).unionByName(
+    new_ms = F.when(F.lit(True) if new is None else new, F.col("at_ms")).alias("new_ms")
+    rows = clicks.select("who", "at_ms", "seq", "product_id", new_ms, F.explode(F.array(slot, slot + within_ms)).alias("slot")).unionByName(
         orders.select("who", F.col("event_ms").alias("at_ms"), floor_to("event_ms", within_ms).alias("slot"),
-                      F.struct(*orders.columns).alias("order")), allowMissingColumns=True).repartition("who", "slot")
+                      F.struct(*[c for c in orders.columns if c != "who"]).alias("order")), allowMissingColumns=True).repartition("who", "slot")
 
     same = Window.partitionBy("who", "slot", "product_id").orderBy("at_ms", "seq")
     copy = F.coalesce(F.lag("seq").over(same) == F.col("seq"), F.lit(False))
@@ -69,46 +73,35 @@ def _counted(orders: DataFrame, clicks: DataFrame, within_ms: int) -> DataFrame:
         return F.struct(at_ms.alias("at_ms"), clicks.alias("clicks"), products.alias("products"))
 
     none, over = F.lit(0), F.col("at_ms") + within_ms + 1
-    steps = F.when(F.col("order").isNotNull(), F.array(step(F.col("at_ms"), none, none))).otherwise(F.array(
-        step(F.col("at_ms"), F.col("click"), F.col("product")), step(over, -F.col("click"), none),
-        step(F.least(over, "next_ms"), none, -F.col("product"))))
-    timeline = known.select("who", "slot", "order", F.explode(steps).alias("step")).select("who", "slot", "order", "step.*").filter(
-        F.col("at_ms") < F.col("slot") + within_ms)
+    comes = step(F.col("at_ms"), F.col("click"), F.col("product"))
+    steps = F.when(F.col("order").isNotNull(), F.array(step(F.col("at_ms"), none, none))).when(
+        F.col("next_ms") < over, F.array(comes, step(F.col("next_ms"), none, -F.col("product")), step(over, -F.col("click"), none))
+    ).otherwise(F.array(comes, step(over, -F.col("click"), -F.col("product"))))
+    timeline = known.select("who", "slot", "order", "new_ms", F.explode(steps).alias("step")).select(
+        "who", "slot", "order", "new_ms", "step.*").filter(F.col("at_ms") < F.col("slot") + within_ms)
     so_far = Window.partitionBy("who", "slot").orderBy("at_ms", F.col("order").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    return timeline.select("order", F.sum("clicks").over(so_far).alias("clicks"), F.sum("products").over(so_far).alias("products")).filter(
-        "order IS NOT NULL").select("order.*", "clicks", "products")
+    called = F.coalesce(F.col("at_ms") - F.max("new_ms").over(so_far) <= within_ms, F.lit(False))
+    return timeline.select("order", F.sum("clicks").over(so_far).alias("clicks"), F.sum("products").over(so_far).alias("products"),
+                           called.alias("called")).filter("order IS NOT NULL").select("order.*", "clicks", "products", "called")
 
 
 def clicks_before_order_batch(spark: SparkSession, root: str, within_ms: int = 600_000):
-    """The ``foreachBatch`` function over :func:`both_streams`. Of records with one order id that with the lowest
-    ``seq`` counts, and records repeated with their ``seq`` count once."""
+    """The ``foreachBatch`` function over :func:`both_streams`. Records repeated with their ``seq`` count once."""
     ledger, counts = BatchLedger(root), _counts(root)
+    order = ["order_id", *(f.split()[0] for f in _ORDER.split(", "))]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hour = F.expr(f"at_ms div {HOUR}").alias("hour")
-        batch.filter("at_ms IS NOT NULL").select("seq", "who", "product_id", "at_ms", hour).write.mode("overwrite").partitionBy(
-            "hour").parquet(ledger.path("clicks", batch_id))
-        clicks = ledger.read(spark, "clicks", batch_id, _CLICKS)
-
-        first = batch.filter("order_id IS NOT NULL").groupBy("order_id").agg(
-            F.min_by(F.struct("seq", "user_id", "money", "event_ms", "who"), "seq").alias("new"))
-        known = counts.before(spark, batch_id).select("order_id", F.col("seq").alias("known_seq"))
-        changed = store(first.join(known, "order_id", "left").filter("known_seq IS NULL OR new.seq < known_seq").select(
-            "order_id", "new.*"), "changed-orders")
-        timed = changed.filter("who IS NOT NULL AND event_ms IS NOT NULL").select("order_id", "who", "event_ms")
-        timed.withColumn("hour", F.expr(f"event_ms div {HOUR}")).write.mode("overwrite").partitionBy("hour").parquet(ledger.path("times", batch_id))
-
-        nearby = _stored(spark, ledger, "times", _TIMES, clicks.select(F.col("at_ms").alias("event_ms")), 0, within_ms, batch_id - 1)
-        called = _counted(nearby.select("order_id", "who", "event_ms"), clicks, within_ms).filter("clicks > 0").select("order_id")
-        again = store(counts.before(spark, batch_id, called.join(changed, "order_id", "left_anti")).drop("clicks", "products").withColumn(
-            "who", F.concat(F.lit("user_"), F.col("user_id").cast("string"))), "called-orders")
-        touched = changed.unionByName(again)
-
-        around = _stored(spark, ledger, "clicks", _CLICKS, touched, within_ms, 0, batch_id)
-        placed = F.col("who").isNotNull() & F.col("event_ms").isNotNull()
-        found = _counted(touched.filter(placed), around, within_ms)
-        alone = touched.filter(~placed).withColumns({"clicks": F.lit(0), "products": F.lit(0)})
-        counts.write(found.unionByName(alone), batch_id)
+        # Orders without a user or a time have no hour: no click belongs to them.
+        batch.filter("order_id IS NOT NULL OR at_ms IS NOT NULL").withColumns({
+            "side": F.when(F.col("at_ms").isNull(), "order").otherwise("click"),
+            "hour": F.when(F.col("who").isNotNull(), F.expr(f"coalesce(at_ms, event_ms) div {HOUR}")),
+        }).write.mode("overwrite").partitionBy("side", "hour").parquet(ledger.path("records", batch_id))
+
+        nearby, own = _nearby(spark, ledger, batch_id, within_ms), F.col("batch_id") == batch_id
+        counted = _counted(nearby.filter("side = 'order'").select(*order, "who", own.alias("own")), nearby.filter("side = 'click'"), within_ms, own)
+        alone = ledger.read(spark, "records", batch_id, _RECORDS).filter("side = 'order' AND hour IS NULL").select(
+            *order, F.lit(0).alias("clicks"), F.lit(0).alias("products"))
+        counts.write(counted.filter("own OR called").drop("own", "called").unionByName(alone), batch_id)
 
     return process
 

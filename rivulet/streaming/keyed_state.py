@@ -24,10 +24,14 @@ FAN = 8
 
 
 class KeyedState:
-    """At most one row for each value of ``keys`` (NULLs included), stored under ``root/name``."""
+    """At most one row for each value of ``keys`` (NULLs included), stored under ``root/name``.
 
-    def __init__(self, root: str, name: str, keys: Sequence[str], schema: str) -> None:
-        self.ledger, self.name, self.keys = BatchLedger(root), name, list(keys)
+    With ``best``, an expression, the row with its greatest value stays instead of the newest. Batches may then write
+    several rows of a key, and need not know the earlier ones.
+    """
+
+    def __init__(self, root: str, name: str, keys: Sequence[str], schema: str, best: str | None = None) -> None:
+        self.ledger, self.name, self.keys, self.best = BatchLedger(root), name, list(keys), best
         self.schema = f"{schema}, changed_in bigint"
 
     def parts(self, batches: int) -> list[tuple[int, int]]:
@@ -47,11 +51,11 @@ class KeyedState:
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
     def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
-        if parts < 2:  # a part holds each key once
+        if parts < 2 and self.best is None:  # a part holds each key once
             return rows
         others = [c for c in rows.columns if c not in self.keys]
-        return rows.groupBy(F.struct(*self.keys).alias("key_")).agg(F.max_by(F.struct(*others), "changed_in").alias("row")).select(
-            "key_.*", "row.*")
+        kept = F.max_by(F.struct(*others), F.expr(self.best or "changed_in")).alias("row")
+        return rows.groupBy(F.struct(*self.keys).alias("key_")).agg(kept).select("key_.*", "row.*")
 
     def before(self, spark: SparkSession, batch_id: int, of: DataFrame | None = None) -> DataFrame:
         """The state that batch ``batch_id`` starts from; with ``of``, only the rows of keys that occur in it."""

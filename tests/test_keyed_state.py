@@ -35,6 +35,13 @@ def test_state_is_the_newest_row_of_each_key(spark, tmp_path, small_fan):
     assert max(len(state.parts(n)) for n in range(200)) <= 2 * 5
 
 
+def test_the_best_row_of_each_key_stays(spark, tmp_path, small_fan):
+    state = KeyedState(str(tmp_path), "s", ["word"], SCHEMA, best="struct(-total, changed_in)")
+    for batch, totals in enumerate([[5, 4, 4], [7], [6], [3, 8]]):
+        state.write(spark.createDataFrame([("a", t) for t in totals], SCHEMA), batch)
+        assert [tuple(r) for r in state.current(spark).collect()] == [("a", 3 if batch == 3 else 4)]
+
+
 def test_a_batch_writes_what_it_changes(spark, tmp_path):
     state = KeyedState(str(tmp_path), "s", ["word"], SCHEMA)
     state.write(spark.range(50_000).selectExpr("string(id) word", "id total"), 0)
