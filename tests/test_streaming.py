@@ -75,6 +75,33 @@ def test_word_count_stream_equals_batch(spark, odd_dir, tmp_path):
     assert compare.same_bag(got, want)
 
 
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 3])
+def test_word_count_reads_a_batch_once(spark, tmp_path, monkeypatch, rows_per_range):
+    from rivulet.streaming import word_count
+
+    # With small ranges, words are cut into several.
+    monkeypatch.setattr(word_count, "DEFAULT_ROWS_PER_BUCKET", rows_per_range)
+    read, process = spark.sparkContext.accumulator(0), word_count_batch(spark, str(tmp_path))
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    want, total = [], {}
+    for batch_id, lines in enumerate([["a b a", "", None, "  "], ["a a", " a", "c b a a"], [None]]):
+        rows = [(10 * batch_id + i, line) for i, line in enumerate(lines)]
+        for seq, line in rows:
+            for i, word in enumerate([] if line in (None, "  ") else line.split(" ")):
+                total[word] = total.get(word, 0) + 1
+                want.append((seq, i + 1, word, total[word], f"{word}:{total[word]}"))
+        for _ in range(2):  # as after a crash
+            read.value = 0
+            process(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), "seq bigint, line string"), batch_id)
+            assert read.value == len(rows)
+    assert sorted(tuple(r) for r in word_count_messages(spark, str(tmp_path)).collect()) == sorted(want)
+    assert {r["word"]: r["count"] for r in word_count.word_totals(spark, str(tmp_path)).collect()} == total
+
+
 def test_offset_ingest_lands_each_offset_once(spark, odd_dir, tmp_path):
     records = spark.read.parquet(os.path.join(odd_dir, "topic_messages.parquet"))
     landing = land_in_order(spark, records, "offset", 4, tmp_path, "records")
