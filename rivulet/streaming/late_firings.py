@@ -41,10 +41,6 @@ _MERGED_T = f"{_MERGED}, ot_items {_ITEMS}, late_items {_ITEMS}, b_late_items {_
 _FIRINGS_T = f"{_FIRINGS}, event_times array<string>"
 
 
-def _items_or_empty(name: str):
-    return F.coalesce(F.col(name), F.array().cast(_ITEMS)).alias(name)
-
-
 def _times(items):
     """The times of ``(seq, t)`` items in arrival order."""
     return F.transform(F.array_sort(items), lambda x: x["t"])
@@ -70,49 +66,42 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
         usable = F.col("user_id").isNotNull() & F.col("event_ms").isNotNull()
         if last_seq is not None:
             usable = usable & (F.col("seq") > F.lit(last_seq))
-        stats = batch.agg(F.max(F.when(usable, F.col("event_ms"))).alias("hi"), F.max("seq").alias("s")).first()
+        batch.persist()  # the classification passes over it several times
+        try:
+            stats = batch.agg(F.max(F.when(usable, F.col("event_ms"))).alias("hi"), F.max("seq").alias("s")).first()
+            # The classified rows feed three outputs; they are written once as a table of this batch
+            # and read back (a written table also survives the loss of an executor).
+            labelled = classify_lateness(batch.filter(usable), window_ms, delay_ms, lateness_ms, carry_in_hi=hi)
+            ledger.write(labelled.select(*ORDER_SCHEMA_COLS, "window_start_ms", "window_end_ms", "class",
+                                         *([utc_hhmmss("event_ms").alias("t")] if with_times else [])), "classified", batch_id)
+        finally:
+            batch.unpersist()
         new_hi = max([v for v in (hi, stats["hi"]) if v is not None], default=None)
         new_last = max([v for v in (last_seq, stats["s"]) if v is not None], default=None)
 
-        rows = batch.filter(usable)
-        # The classified rows feed three outputs; they are written once as a table of this batch
-        # and read back (a written table also survives the loss of an executor).
-        labelled = classify_lateness(rows, window_ms, delay_ms, lateness_ms, carry_in_hi=hi)
-        ledger.write(labelled.select(*ORDER_SCHEMA_COLS, "window_start_ms", "window_end_ms", "class",
-                                     utc_hhmmss("event_ms").alias("t")), "classified", batch_id)
         classified = ledger.read(spark, "classified", batch_id, _CLASSIFIED)
         ledger.write(classified.filter(F.col("class") == TOO_LATE).select(*ORDER_SCHEMA_COLS), f"label={LATE_LABEL}", batch_id)
 
         previous = ledger.read(spark, "state", batch_id - 1, state_schema)
-        item = F.struct("seq", "t")
-        ot_aggs = [F.count(F.lit(1)).alias("ot_count"), F.sum("money").cast("bigint").alias("ot_sum")]
-        late_aggs = [F.count(F.lit(1)).alias("b_late_count"), F.sum("money").cast("bigint").alias("b_late_sum")]
-        if with_times:
-            ot_aggs.append(F.collect_list(item).alias("ot_items"))
-            late_aggs.append(F.collect_list(item).alias("b_late_items"))
-        on_time = classified.filter(F.col("class") == ON_TIME).groupBy(*_WIN).agg(*ot_aggs)
-        late = classified.filter(F.col("class") == ALLOWED_LATE).select(*_WIN, "seq", "money", "t")
-        late_totals = late.groupBy(*_WIN).agg(*late_aggs)
-        merged = (
-            previous.unionByName(on_time, allowMissingColumns=True)
-            .groupBy(*_WIN)
-            .agg(
-                F.sum("ot_count").cast("bigint").alias("ot_count"),
-                F.sum("ot_sum").cast("bigint").alias("ot_sum"),
-                F.max(F.coalesce("fired", F.lit(False))).alias("fired"),
-                F.coalesce(F.sum("late_count"), F.lit(0)).cast("bigint").alias("late_count"),
-                F.sum("late_sum").cast("bigint").alias("late_sum"),
-                *([F.flatten(F.collect_list("ot_items")).alias("ot_items"),
-                   F.flatten(F.collect_list("late_items")).alias("late_items")] if with_times else []),
-            )
-            .join(late_totals, on=_WIN, how="full_outer")
-            .select(
-                *_WIN, F.coalesce("ot_count", F.lit(0)).cast("bigint").alias("ot_count"), "ot_sum",
-                F.coalesce("fired", F.lit(False)).alias("fired"), "late_count", "late_sum",
-                "b_late_count", "b_late_sum",
-                *([_items_or_empty("ot_items"), _items_or_empty("late_items"), _items_or_empty("b_late_items")]
-                  if with_times else []),
-            )
+        item, on_time, is_late = F.struct("seq", "t"), F.col("class") == ON_TIME, F.col("class") == ALLOWED_LATE
+        late = classified.filter(is_late).select(*_WIN, "seq", "money", *(["t"] if with_times else []))
+        # Each accepted row adds to its window's totals like one more earlier state.
+        added = classified.filter(on_time | is_late).select(
+            *_WIN, on_time.cast("bigint").alias("ot_count"), F.when(on_time, F.col("money")).alias("ot_sum"),
+            is_late.cast("bigint").alias("b_late_count"), F.when(is_late, F.col("money")).alias("b_late_sum"),
+            *([F.when(on_time, item).alias("ot_item"), F.when(is_late, item).alias("b_late_item")] if with_times else []),
+        )
+        merged = previous.unionByName(added, allowMissingColumns=True).groupBy(*_WIN).agg(
+            F.sum("ot_count").cast("bigint").alias("ot_count"),
+            F.sum("ot_sum").cast("bigint").alias("ot_sum"),
+            F.max(F.coalesce("fired", F.lit(False))).alias("fired"),
+            F.coalesce(F.sum("late_count"), F.lit(0)).cast("bigint").alias("late_count"),
+            F.sum("late_sum").cast("bigint").alias("late_sum"),
+            F.coalesce(F.sum("b_late_count"), F.lit(0)).cast("bigint").alias("b_late_count"),
+            F.sum("b_late_sum").cast("bigint").alias("b_late_sum"),
+            *([F.concat(F.flatten(F.collect_list("ot_items")), F.collect_list("ot_item")).alias("ot_items"),
+               F.flatten(F.collect_list("late_items")).alias("late_items"),
+               F.collect_list("b_late_item").alias("b_late_items")] if with_times else []),
         )
         ledger.write(merged, "merged", batch_id)
         merged = ledger.read(spark, "merged", batch_id, merged_schema)
@@ -124,7 +113,7 @@ def late_firings_batch(spark: SparkSession, root: str, window_ms: int, delay_ms:
         w = Window.partitionBy(*_WIN).orderBy("seq")
         upto = w.rowsBetween(Window.unboundedPreceding, 0)
         carried = ["ot_count", "ot_sum", "late_count", "late_sum", *(["ot_items", "late_items"] if with_times else [])]
-        again = late.join(merged.select(*_WIN, *carried), on=_WIN).select(
+        again = late.join(merged.filter("b_late_count > 0").select(*_WIN, *carried), on=_WIN).select(
             *_WIN,
             (F.when(F.col("ot_count") > 0, 1).otherwise(0) + F.coalesce("late_count", F.lit(0))
              + F.row_number().over(w)).alias("firing_no"),

@@ -197,6 +197,34 @@ def test_native_watermark_windows(spark, tmp_path):
     assert got == {(0, 0): 41, (1, 0): 20, (0, 5000): 40, (1, 5000): 55, (0, 10000): 60}
 
 
+def test_late_spend_reads_a_batch_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.streaming.late_firings import corrected_spend, late_firings_batch
+    from rivulet.streaming.window_spend import ORDER_SCHEMA
+
+    read, process = spark.sparkContext.accumulator(0), late_firings_batch(spark, str(tmp_path), 3000, 5000, 3000)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    # (seq, user_id, money, event_ms): with a copy, rows without user, time or money, and windows with late rows only.
+    batches = [[(1, 1, 10, 1000), (1, 1, 10, 1000), (2, 1, None, 2000), (3, None, 5, 90_000), (4, 1, 5, None), (5, 2, 7, 9000), (6, 1, 4, 500)],
+               [(6, 1, 4, 500), (7, 3, None, 1500), (8, 2, 1, 12_000), (9, 1, 2, 100), (10, 3, 6, 4000), (11, 2, 3, 9500)],
+               [(12, None, 1, 1)]]
+    for batch_id, rows in enumerate(batches):
+        full = [(seq, str(seq), user_id, money, event_ms, seq) for seq, user_id, money, event_ms in rows]
+        for _ in range(2):  # as after a crash
+            read.value = 0
+            process(spark.createDataFrame(spark.sparkContext.parallelize(full, 2).map(seen), ORDER_SCHEMA), batch_id)
+            assert read.value == len(rows)
+    spend = corrected_spend(spark, str(tmp_path)).withColumn("window_start", F.unix_seconds("window_start"))
+    got = {(r.user_id, r.window_start): tuple(r)[3:] for r in spend.collect()}
+    assert got == {(1, 0): (3, 1, 14, 2, 16), (2, 9): (2, 0, 10, None, 10), (3, 0): (1, 0, None, None, None),
+                   (2, 12): (1, 0, 1, None, 1), (3, 3): (1, 0, 6, None, 6)}
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_late_firings_stream_equals_batch(spark, sf001, tmp_path, n_files):
     from rivulet.streaming.late_firings import (late_firing_results, late_firings_batch, late_rows,
